@@ -1,0 +1,18 @@
+"""Size-checked broadcast: hint a join side only when it is proven small."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_MAX_ROWS = 200_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
+    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unhinted.
+
+    The count reads at most ``max_rows + 1`` rows. Beyond the bound the join
+    falls back to a shuffle join that Spark (and AQE) plans on its own.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
