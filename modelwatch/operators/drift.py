@@ -21,6 +21,7 @@ from collections.abc import Iterable, Sequence
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from modelwatch.functions.binning import baseline_bin
 from modelwatch.operators.sizing import broadcast_if_small
@@ -159,7 +160,7 @@ def chi2_sf(x: float, k: int) -> float:
     return min(1.0, math.exp(log_front) * h)
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(T.DoubleType())
 def chi2_upper_tail(x: pd.Series, k: pd.Series) -> pd.Series:
     """Vectorised p-value of a chi-square statistic (one call per small batch of results)."""
     return pd.Series([chi2_sf(float(a), int(b)) if pd.notna(a) and pd.notna(b) else None
