@@ -70,8 +70,15 @@ def accepted_inferences(inferences: DataFrame, columns: Sequence[str] | None = N
         payload.append(c)
     if "day" in wanted and "inference_timestamp" not in payload:
         payload.append("inference_timestamp")
+    # Copies tied on arrival and score are told apart by the carried columns in
+    # table order, non-null values first, so every query keeps the same copy.
+    position = {c: i for i, c in enumerate(clean.columns)}
+    payload.sort(key=lambda c: position.get(c, len(position)))
     order = [F.col(arrival_col).alias("_arrival"), (-F.col(score_col)).alias("_neg_score")]
-    best = valid.groupBy(id_col).agg(F.min(F.struct(*order, *[F.col(c) for c in payload])).alias("_b"))
+    ties = []
+    for c in payload:
+        ties += [F.col(c).isNull().alias(f"_null_{c}"), F.col(c)]
+    best = valid.groupBy(id_col).agg(F.min(F.struct(*order, *ties)).alias("_b"))
     out = best.select(F.col(id_col), *[F.col(f"_b.{c}").alias(c) for c in payload])
     if "day" in wanted:
         out = out.withColumn("day", utc_date("inference_timestamp"))

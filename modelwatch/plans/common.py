@@ -58,11 +58,14 @@ _CLEAN_SELECT = ", ".join(
     + [_nan_free(c) if c in CREDIT_DOUBLE_COLUMNS else c for c in (*CREDIT_FEATURES, "prediction_0", "prediction_1")]
 )
 
+_TIE_ORDER = ", ".join(f"{c} ASC NULLS LAST" for c in (
+    "inference_timestamp", "batch_id", "version_seq", "version_label", *CREDIT_FEATURES, "prediction_0"))
+
 # Accepted inferences: valid rows, first arrival per ID, ties to the larger prediction_1.
 ACCEPTED_CTE = f"""accepted AS (
   SELECT * EXCLUDE (_rn) FROM (
     SELECT *, row_number() OVER (PARTITION BY inference_id
-                                 ORDER BY received_at, prediction_1 DESC) AS _rn
+                                 ORDER BY received_at, prediction_1 DESC, {_TIE_ORDER}) AS _rn
     FROM (SELECT {_CLEAN_SELECT} FROM inferences) s
     WHERE inference_id IS NOT NULL AND prediction_0 IS NOT NULL AND prediction_1 IS NOT NULL) r
   WHERE _rn = 1)"""

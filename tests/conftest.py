@@ -59,7 +59,7 @@ def _norm(value):
     if isinstance(value, float):
         if math.isnan(value):
             return None
-        return round(value, 6)
+        return value
     if hasattr(value, "isoformat"):
         return pd.Timestamp(value).tz_localize(None) if getattr(value, "tzinfo", None) is None \
             else pd.Timestamp(value).tz_convert("UTC").tz_localize(None)
@@ -74,7 +74,7 @@ def rows_of(df: pd.DataFrame) -> list[tuple]:
     out = []
     for rec in df.itertuples(index=False):
         out.append(tuple(_norm(v) for v in rec))
-    return sorted(out, key=lambda r: tuple((v is None, str(v)) for v in r))
+    return sorted(out, key=lambda r: tuple((v is None, str(round(v, 5) if isinstance(v, float) else v)) for v in r))
 
 
 def assert_same_rows(spark_df, expected: pd.DataFrame, tol: float = 1e-6):
