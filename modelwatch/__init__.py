@@ -15,4 +15,12 @@ Layout:
                 alerts and enrichment
 """
 
+import sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Ship this package's functions to Python workers by value, so pandas UDFs
+# and mapInPandas steps run on executors that do not have it installed.
+_cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["session", "spec"]
