@@ -222,3 +222,66 @@ def average_precision(curve: DataFrame, n_labels: DataFrame, classes: Sequence[i
     mean = per.agg(F.lit(None).cast("int").alias("class_id"), F.sum("n_labels").cast("long").alias("n_labels"),
                    F.avg("ap").alias("ap"))
     return per.unionByName(mean)
+
+
+def rescale_boxes(net_boxes: DataFrame, sizes: DataFrame, net_w: int = 416, net_h: int = 416) -> DataFrame:
+    """Undo letterbox padding: corners given as fractions of the network input to image pixels.
+
+    ``net_boxes`` has image_id, box_index and fx_min, fy_min, fx_max, fy_max;
+    the image is scaled to fit the network keeping its aspect ratio, so the
+    padded side is removed and the rest stretched back. Corners are
+    truncated to integers; there is no clipping.
+    """
+    j = net_boxes.join(sizes.select("image_id", "width", "height"), "image_id", "inner")
+    W, H = F.col("width").cast("double"), F.col("height").cast("double")
+    fit_w = F.lit(net_w) / W < F.lit(net_h) / H
+    new_w = F.when(fit_w, F.lit(float(net_w))).otherwise(W * net_h / H)
+    new_h = F.when(fit_w, H * net_w / W).otherwise(F.lit(float(net_h)))
+    x_off, x_scale = (F.lit(net_w) - new_w) / 2 / net_w, new_w / net_w
+    y_off, y_scale = (F.lit(net_h) - new_h) / 2 / net_h, new_h / net_h
+    return j.select("image_id", "box_index",
+                    ((F.col("fx_min") - x_off) / x_scale * W).cast("int").alias("xmin"),
+                    ((F.col("fy_min") - y_off) / y_scale * H).cast("int").alias("ymin"),
+                    ((F.col("fx_max") - x_off) / x_scale * W).cast("int").alias("xmax"),
+                    ((F.col("fy_max") - y_off) / y_scale * H).cast("int").alias("ymax"))
+
+
+def augment_boxes(boxes: DataFrame, params: DataFrame, net_w: int = 416, net_h: int = 416) -> DataFrame:
+    """Boxes of a resized, shifted and possibly mirrored training image; boxes that vanish are dropped.
+
+    ``params`` has image_id, width, height, new_w, new_h, dx, dy, flip. Corners
+    are scaled, shifted, clamped to the network size and truncated; a flip
+    mirrors them horizontally.
+    """
+    j = boxes.join(params, "image_id", "inner")
+    sx = F.col("new_w").cast("double") / F.col("width")
+    sy = F.col("new_h").cast("double") / F.col("height")
+
+    def clamp(v, hi):
+        return F.least(F.lit(float(hi)), F.greatest(F.lit(0.0), v)).cast("int")
+
+    xmin = clamp(F.col("x") * sx + F.col("dx"), net_w)
+    xmax = clamp((F.col("x") + F.col("w")) * sx + F.col("dx"), net_w)
+    ymin = clamp(F.col("y") * sy + F.col("dy"), net_h)
+    ymax = clamp((F.col("y") + F.col("h")) * sy + F.col("dy"), net_h)
+    moved = j.select("image_id", "box_index", "flip", xmin.alias("xmin"), ymin.alias("ymin"),
+                     xmax.alias("xmax"), ymax.alias("ymax"))
+    kept = moved.where((F.col("xmax") > F.col("xmin")) & (F.col("ymax") > F.col("ymin")))
+    return kept.select("image_id", "box_index",
+                       F.when(F.col("flip"), F.lit(net_w) - F.col("xmax")).otherwise(F.col("xmin")).alias("xmin"),
+                       "ymin",
+                       F.when(F.col("flip"), F.lit(net_w) - F.col("xmin")).otherwise(F.col("xmax")).alias("xmax"),
+                       "ymax")
+
+
+def corners_to_xywh(corners: DataFrame) -> DataFrame:
+    """Corner boxes to integer [class, confidence, x, y, width, height] records.
+
+    ``corners`` has image_id, kind, box_index, class_id, confidence, xmin,
+    ymin, xmax, ymax; labels get confidence 1 and widths are truncated.
+    """
+    return corners.select(
+        "image_id", "kind", "box_index", "class_id",
+        F.when(F.col("kind") == "label", F.lit(1.0)).otherwise(F.col("confidence")).alias("confidence"),
+        F.col("xmin").cast("int").alias("x"), F.col("ymin").cast("int").alias("y"),
+        (F.col("xmax") - F.col("xmin")).cast("int").alias("w"), (F.col("ymax") - F.col("ymin")).cast("int").alias("h"))
