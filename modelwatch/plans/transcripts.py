@@ -184,3 +184,45 @@ CROSS_ENTROPY_SQL = f"""WITH {_TRUTH_CTE}
 SELECT CAST(inference_timestamp AT TIME ZONE 'UTC' AS DATE) AS day, count(*)::BIGINT AS n,
        avg(-ln(greatest(p_true, 1e-15))) AS loss, avg(CASE WHEN predicted = truth THEN 1.0 ELSE 0.0 END) AS accuracy
 FROM tp GROUP BY 1"""
+
+
+def text_classifier_training(spark: SparkSession, root: str, folds: int = 3, seed: int = 13) -> DataFrame:
+    """Train and tune a specialty forest on TF-IDF features of cleaned transcripts, then score them.
+
+    Writes the cleaned training table; saves the vocabulary, the label index
+    and the tuned model together. Labels are indexed alphabetically and
+    weighted n/(k*n_c); 10 settings are searched by 3-fold cross-validation
+    on accuracy.
+    """
+    from pyspark.ml import Pipeline
+    from pyspark.ml.classification import RandomForestClassifier
+    from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+    from pyspark.ml.feature import IndexToString, StringIndexer
+    from pyspark.ml.functions import vector_to_array
+    from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
+
+    from modelwatch.session import new_output_dir
+    out = new_output_dir(spark, "text-classifier")
+    docs = cleaned(spark, root)
+    docs.write.mode("overwrite").parquet(f"{out}/training")
+    docs = spark.read.parquet(f"{out}/training")
+    vocab = TX.tfidf_vocabulary(docs, "transcription")
+    vocab.write.mode("overwrite").parquet(f"{out}/model/vocabulary")
+    vocab = spark.read.parquet(f"{out}/model/vocabulary")
+    weights = encode_labels(spark, root).select("medical_specialty", F.col("weight").alias("class_weight"))
+    rows = (TX.tfidf_vectors(docs, "transcription", vocab).join(docs, "inference_id")
+            .join(F.broadcast(weights), "medical_specialty"))
+    indexer = StringIndexer(inputCol="medical_specialty", outputCol="label", stringOrderType="alphabetAsc").fit(rows)
+    indexer.write().overwrite().save(f"{out}/model/labels")
+    forest = RandomForestClassifier(featuresCol="features", labelCol="label", weightCol="class_weight", seed=seed)
+    grid = (ParamGridBuilder().addGrid(forest.maxDepth, [4, 6, 8, 10, 12]).addGrid(forest.numTrees, [20, 40])
+            .build())
+    search = CrossValidator(estimator=forest, estimatorParamMaps=grid, numFolds=folds, seed=seed, parallelism=4,
+                            evaluator=MulticlassClassificationEvaluator(metricName="accuracy"))
+    indexed = indexer.transform(rows)
+    best = search.fit(indexed).bestModel
+    best.write().overwrite().save(f"{out}/model/forest")
+    names = IndexToString(inputCol="prediction", outputCol="predicted_specialty", labels=indexer.labels)
+    scored = names.transform(best.transform(indexed))
+    return scored.select("inference_id", "predicted_specialty",
+                         F.array_max(vector_to_array("probability")).alias("probability"))

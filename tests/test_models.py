@@ -39,3 +39,24 @@ def test_lime_recovers_signs_of_a_linear_score(spark):
     assert len(got) == 40
     for r in got:
         assert r.explainer_score > 0 if r.explainer_attribute == "a" else r.explainer_score < 0
+
+
+def test_text_classifier_beats_majority_class(spark, medium):
+    from modelwatch.plans import transcripts
+    scored = transcripts.text_classifier_training(spark, medium)
+    truth = transcripts.cleaned(spark, medium).select("inference_id", "medical_specialty")
+    pdf = scored.join(truth, "inference_id").toPandas()
+    classes = sorted(set(pdf.medical_specialty))
+
+    def weighted_f1(pred):
+        total = 0.0
+        for c in classes:
+            tp = ((pred == c) & (pdf.medical_specialty == c)).sum()
+            fp = ((pred == c) & (pdf.medical_specialty != c)).sum()
+            fn = ((pred != c) & (pdf.medical_specialty == c)).sum()
+            f1 = 2 * tp / (2 * tp + fp + fn) if (2 * tp + fp + fn) else 0.0
+            total += f1 * (pdf.medical_specialty == c).sum()
+        return total / len(pdf)
+
+    majority = pdf.medical_specialty.value_counts().idxmax()
+    assert weighted_f1(pdf.predicted_specialty) > weighted_f1(pdf.medical_specialty.map(lambda _: majority))
