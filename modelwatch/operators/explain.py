@@ -87,3 +87,60 @@ def ridge_attributions(scored: DataFrame, features: Sequence[str], score_col: st
                 "explainer_predicted_attribute": predicted_attribute})
 
     return per_row.mapInPandas(fit, EXPLANATION_SCHEMA)
+
+
+TEXT_EXPLANATION_SCHEMA = T.StructType([
+    T.StructField("inference_id", T.StringType()), T.StructField("explainer_algo", T.StringType()),
+    T.StructField("explainer_attribute", T.StringType()), T.StructField("explainer_score", T.DoubleType()),
+    T.StructField("explainer_predicted_attribute", T.StringType()),
+])
+
+
+def explain_linear_text(doc_terms: DataFrame, coefficients: np.ndarray, intercepts: np.ndarray,
+                        idf: np.ndarray, terms: Sequence[str], classes: Sequence[str], n_samples: int = 1000,
+                        seed: int = 5, kernel_width: float = 0.25, alpha: float = 1.0) -> DataFrame:
+    """LIME over the vocabulary terms of each document, scored by a linear TF-IDF classifier.
+
+    ``doc_terms`` has inference_id, idx (array of vocabulary indices present)
+    and tf (their counts). Each masked variant drops a random subset of the
+    document's terms; its TF-IDF vector is L2-normalised and scored with
+    softmax(W x + b); the probability of the document's own predicted class is
+    fitted on the mask bits by a weighted ridge. Masks come from a generator
+    seeded by the document ID, so partitioning does not change results.
+    """
+    import zlib
+    W, b, w_idf = np.asarray(coefficients), np.asarray(intercepts), np.asarray(idf)
+    vocab, labels = list(terms), list(classes)
+
+    def softmax(z):
+        z = z - z.max(axis=-1, keepdims=True)
+        e = np.exp(z)
+        return e / e.sum(axis=-1, keepdims=True)
+
+    def run(batches):
+        for pdf in batches:
+            out = []
+            for doc, idx, tf in zip(pdf["inference_id"], pdf["idx"], pdf["tf"]):
+                idx = np.asarray(idx, dtype=int)
+                if idx.size == 0:
+                    continue
+                base = np.asarray(tf, dtype=float) * w_idf[idx]
+                rng = np.random.default_rng(zlib.crc32(f"{seed}:{doc}".encode()))
+                bits = rng.integers(0, 2, size=(n_samples, idx.size)).astype(float)
+                bits[0] = 1.0
+                x = bits * base
+                norm = np.linalg.norm(x, axis=1, keepdims=True)
+                x = np.divide(x, norm, out=np.zeros_like(x), where=norm > 0)
+                p = softmax(x @ W[:, idx].T + b)
+                target = int(np.argmax(p[0]))
+                y = p[:, target]
+                w = np.exp(-((1.0 - bits.mean(axis=1)) ** 2) / kernel_width ** 2)
+                xm = (w[:, None] * bits).sum(0) / w.sum()
+                ym = (w * y).sum() / w.sum()
+                xc = bits - xm
+                A = (xc * w[:, None]).T @ xc + alpha * np.eye(idx.size)
+                beta = np.linalg.solve(A, (xc * w[:, None]).T @ (y - ym))
+                out.extend((doc, "lime", vocab[i], float(s), labels[target]) for i, s in zip(idx, beta))
+            yield pd.DataFrame(out, columns=[f.name for f in TEXT_EXPLANATION_SCHEMA.fields])
+
+    return doc_terms.select("inference_id", "idx", "tf").mapInPandas(run, TEXT_EXPLANATION_SCHEMA)

@@ -49,7 +49,7 @@ _INT_COLUMNS = [c for c in CREDIT_FEATURES if c not in CREDIT_DOUBLE_COLUMNS]
 
 
 def _nan_free(col: str) -> str:
-    return f"CASE WHEN isnan({col}) THEN NULL ELSE {col} END AS {col}"
+    return f"CASE WHEN NOT (isfinite({col}) OR isinf({col})) THEN NULL ELSE {col} END AS {col}"
 
 
 _CLEAN_SELECT = ", ".join(
@@ -90,7 +90,7 @@ _ATTRS_SQL = ", ".join(DRIFT_ATTRIBUTES)
 
 
 def _double_select(source: str, extra: Sequence[str] = ()) -> str:
-    cols = [*extra, *[f"CASE WHEN isnan(CAST({a} AS DOUBLE)) THEN NULL ELSE CAST({a} AS DOUBLE) END AS {a}"
+    cols = [*extra, *[f"CASE WHEN NOT (isfinite(CAST({a} AS DOUBLE)) OR isinf(CAST({a} AS DOUBLE))) THEN NULL ELSE CAST({a} AS DOUBLE) END AS {a}"
                       for a in DRIFT_ATTRIBUTES]]
     return f"SELECT {', '.join(cols)} FROM {source}"
 

@@ -21,8 +21,8 @@ def anomaly_scores(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _anomaly_sql() -> str:
-    stats = ", ".join(f"avg(CASE WHEN isnan({f}::DOUBLE) THEN NULL ELSE {f}::DOUBLE END) AS m_{f}, "
-                      f"stddev_pop(CASE WHEN isnan({f}::DOUBLE) THEN NULL ELSE {f}::DOUBLE END) AS s_{f}"
+    stats = ", ".join(f"avg(CASE WHEN NOT (isfinite({f}::DOUBLE) OR isinf({f}::DOUBLE)) THEN NULL ELSE {f}::DOUBLE END) AS m_{f}, "
+                      f"stddev_pop(CASE WHEN NOT (isfinite({f}::DOUBLE) OR isinf({f}::DOUBLE)) THEN NULL ELSE {f}::DOUBLE END) AS s_{f}"
                       for f in CREDIT_FEATURES)
     sq = " + ".join(f"CASE WHEN {f} IS NOT NULL AND s_{f} > 0 THEN pow(({f} - m_{f}) / s_{f}, 2) ELSE 0 END"
                     for f in CREDIT_FEATURES)
@@ -75,7 +75,7 @@ def hotspots(spark: SparkSession, root: str, min_rows: int = 30, top: int = 20)
 def _hotspots_sql() -> str:
     cats = ", ".join(f"'{c}'" for c in sorted(CREDIT_CATEGORICAL))
     feats = ", ".join(CREDIT_FEATURES)
-    cast = ", ".join(f"CASE WHEN isnan({f}::DOUBLE) THEN NULL ELSE {f}::DOUBLE END AS {f}" for f in CREDIT_FEATURES)
+    cast = ", ".join(f"CASE WHEN NOT (isfinite({f}::DOUBLE) OR isinf({f}::DOUBLE)) THEN NULL ELSE {f}::DOUBLE END AS {f}" for f in CREDIT_FEATURES)
     return f"""{WITH_LABELLED},
 lab AS (SELECT inference_id, CASE WHEN predicted = label THEN 1 ELSE 0 END AS c, {cast}
         FROM labelled WHERE label IS NOT NULL),

@@ -43,9 +43,9 @@ perf AS (SELECT day, count(*) AS n, count(label) AS n_labelled,
                   / nullif(count(label), 0) AS accuracy
          FROM labelled GROUP BY day),
 edges AS (SELECT min(limit_bal) AS lo, max(limit_bal) AS hi
-          FROM (SELECT CASE WHEN isnan(limit_bal) THEN NULL ELSE limit_bal END AS limit_bal FROM reference_rows)),
+          FROM (SELECT CASE WHEN NOT (isfinite(limit_bal) OR isinf(limit_bal)) THEN NULL ELSE limit_bal END AS limit_bal FROM reference_rows)),
 binned_b AS (SELECT least(9, greatest(0, floor((r.limit_bal - e.lo) * 10 / (e.hi - e.lo)))) AS bin, count(*) AS c
-             FROM reference_rows r, edges e WHERE r.limit_bal IS NOT NULL AND NOT isnan(r.limit_bal) GROUP BY 1),
+             FROM reference_rows r, edges e WHERE r.limit_bal IS NOT NULL AND NOT NOT (isfinite(r.limit_bal) OR isinf(r.limit_bal)) GROUP BY 1),
 qb AS (SELECT bin, c / sum(c) OVER () AS q FROM binned_b),
 binned_t AS (SELECT day, least(9, greatest(0, floor((a.limit_bal - e.lo) * 10 / (e.hi - e.lo)))) AS bin,
                     count(*) AS c
@@ -362,5 +362,5 @@ REGRESSION_ERROR_SQL = f"""SELECT {utc_day_sql('inference_timestamp')} AS day, c
   avg(abs(medv_pred - medv_gt)) AS mae, sqrt(avg((medv_pred - medv_gt) * (medv_pred - medv_gt))) AS rmse,
   avg(medv_pred - medv_gt) AS bias
 FROM price_inferences
-WHERE medv_pred IS NOT NULL AND medv_gt IS NOT NULL AND NOT isnan(medv_pred) AND NOT isnan(medv_gt)
+WHERE medv_pred IS NOT NULL AND medv_gt IS NOT NULL AND NOT NOT (isfinite(medv_pred) OR isinf(medv_pred)) AND NOT NOT (isfinite(medv_gt) OR isinf(medv_gt))
 GROUP BY 1"""

@@ -226,3 +226,37 @@ def text_classifier_training(spark: SparkSession, root: str, folds: int = 3, see
     scored = names.transform(best.transform(indexed))
     return scored.select("inference_id", "predicted_specialty",
                          F.array_max(vector_to_array("probability")).alias("probability"))
+
+
+def explain_text(spark: SparkSession, root: str, n_samples: int = 1000) -> DataFrame:
+    """Token attributions for every cleaned transcript from masked variants scored by the text model.
+
+    The text model is a multinomial logistic regression on the transcripts'
+    TF-IDF vectors; its coefficients (classes x vocabulary, bounded by the
+    vocabulary cap) go to the executors, which score each document's masked
+    variants and fit the attributions.
+    """
+    import numpy as np
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.feature import StringIndexer
+
+    from modelwatch.operators.explain import explain_linear_text
+    docs = cleaned(spark, root)
+    vocab = TX.tfidf_vocabulary(docs, "transcription").orderBy("index")
+    vocab_rows = vocab.collect()
+    rows = TX.tfidf_vectors(docs, "transcription", vocab).join(docs, "inference_id")
+    indexer = StringIndexer(inputCol="medical_specialty", outputCol="label", stringOrderType="alphabetAsc").fit(rows)
+    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01,
+                               family="multinomial").fit(indexer.transform(rows))
+    W = model.coefficientMatrix.toArray()
+    b = model.interceptVector.toArray()
+    idf = np.array([r.idf for r in vocab_rows])
+    terms = [r.term for r in vocab_rows]
+    counts = (docs.select("inference_id", F.explode(drop_stop_words(F.filter(tokens("transcription"),
+                                                                             lambda t: F.length(t) >= 2)))
+                          .alias("term"))
+              .join(F.broadcast(vocab.select("term", "index")), "term")
+              .groupBy("inference_id", "index").agg(F.count(F.lit(1)).alias("tf")))
+    per_doc = counts.groupBy("inference_id").agg(F.array_sort(F.collect_list(F.struct("index", "tf"))).alias("e"))
+    per_doc = per_doc.select("inference_id", F.col("e.index").alias("idx"), F.col("e.tf").alias("tf"))
+    return explain_linear_text(per_doc, W, b, idf, terms, indexer.labels, n_samples)
