@@ -59,7 +59,10 @@ def bin_key(value: Column | None = None) -> Column:
 def binned_counts(long_df: DataFrame, edges: DataFrame, keys: Sequence[str],
                   edge_keys: Sequence[str] = ()) -> DataFrame:
     """(keys..., attribute, bin_key, count) of target values binned against ``edges``."""
-    e = broadcast_if_small(edges.select(*edge_keys, "attribute", "kind", "lo", "hi", "n_bins"))
+    e = edges.select(*edge_keys, "attribute", "kind", "lo", "hi", "n_bins")
+    # Without keys the edges table has one row per attribute, a bound known up front;
+    # per-key edges (e.g. one baseline per model version) are counted before broadcasting.
+    e = broadcast_if_small(e) if edge_keys else F.broadcast(e)
     joined = long_df.join(e, [*edge_keys, "attribute"], "inner")
     return (joined.select(*keys, "attribute", bin_key().alias("bin_key"))
             .where(F.col("bin_key").isNotNull())
