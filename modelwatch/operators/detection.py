@@ -285,3 +285,44 @@ def corners_to_xywh(corners: DataFrame) -> DataFrame:
         F.when(F.col("kind") == "label", F.lit(1.0)).otherwise(F.col("confidence")).alias("confidence"),
         F.col("xmin").cast("int").alias("x"), F.col("ymin").cast("int").alias("y"),
         (F.col("xmax") - F.col("xmin")).cast("int").alias("w"), (F.col("ymax") - F.col("ymin")).cast("int").alias("h"))
+
+
+# Anchor boxes (width, height in network pixels) of a three-scale YOLO detector, smallest first.
+YOLO_ANCHORS = ((10, 13), (16, 30), (33, 23), (30, 61), (62, 45), (59, 119), (116, 90), (156, 198), (373, 326))
+
+
+def decode_grid(cells: DataFrame, obj_threshold: float = 0.5, net_w: int = 416, net_h: int = 416,
+                anchors: Sequence[tuple[int, int]] = YOLO_ANCHORS) -> DataFrame:
+    """Decode detector grid cells into scored boxes.
+
+    ``cells`` has image_id, scale (0 is the coarsest grid), grid_h, grid_w,
+    row, col, anchor (0..2) and out = [tx, ty, tw, th, objectness logit, class
+    logits...]. Scale j uses anchor triple 2 - j. Centre offsets and
+    objectness pass a sigmoid, sizes are anchor * exp, and each class score is
+    objectness times the softmax of the class logits. Cells whose objectness is
+    at or below the threshold are dropped. Returns image_id, scale, row, col,
+    anchor, x, y, w, h (fractions of the network input, top-left corner),
+    objectness, class_id and score of the best class.
+    """
+    table = F.array(*[F.array(F.lit(float(w)), F.lit(float(h))) for w, h in anchors])
+    k = (F.lit(2) - F.col("scale")) * 3 + F.col("anchor")
+    anchor = F.element_at(table, (k + 1).cast("int"))
+
+    def sig(v):
+        return F.lit(1.0) / (F.lit(1.0) + F.exp(-v))
+
+    out = F.col("out")
+    obj = sig(out[4])
+    logits = F.slice(out, 6, F.size(out) - 5)
+    top = F.array_max(logits)
+    exps = F.transform(logits, lambda z: F.exp(z - top))
+    total = F.aggregate(exps, F.lit(0.0), lambda a, z: a + z)
+    best = F.array_position(logits, top) - 1
+    cx = (F.col("col") + sig(out[0])) / F.col("grid_w")
+    cy = (F.col("row") + sig(out[1])) / F.col("grid_h")
+    w = anchor[0] * F.exp(out[2]) / net_w
+    h = anchor[1] * F.exp(out[3]) / net_h
+    decoded = cells.select("image_id", "scale", "row", "col", "anchor", obj.alias("objectness"),
+                           (cx - w / 2).alias("x"), (cy - h / 2).alias("y"), w.alias("w"), h.alias("h"),
+                           best.cast("int").alias("class_id"), (obj / total).alias("score"))
+    return decoded.where(F.col("objectness") > obj_threshold)
