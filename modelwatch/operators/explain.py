@@ -144,3 +144,52 @@ def explain_linear_text(doc_terms: DataFrame, coefficients: np.ndarray, intercep
             yield pd.DataFrame(out, columns=[f.name for f in TEXT_EXPLANATION_SCHEMA.fields])
 
     return doc_terms.select("inference_id", "idx", "tf").mapInPandas(run, TEXT_EXPLANATION_SCHEMA)
+
+
+IMAGE_EXPLANATION_SCHEMA = T.StructType([
+    T.StructField("image_id", T.LongType()), T.StructField("region", T.IntegerType()),
+    T.StructField("row0", T.IntegerType()), T.StructField("col0", T.IntegerType()),
+    T.StructField("score", T.DoubleType()),
+])
+
+
+def explain_image_regions(masks: DataFrame, make_model, grid: int = 4, n_samples: int = 2000, seed: int = 5,
+                          fill: int = 255, kernel_width: float = 0.25, alpha: float = 1.0) -> DataFrame:
+    """LIME over a grid of image regions: each variant blanks a random subset of regions.
+
+    ``masks`` has image_id, height, width and pixels (row-major codes).
+    ``make_model()`` returns a function from a stack of images (n, h, w) to n
+    scores; it is built once per task. Each image is explained on its own
+    executor with its variants in one array; results do not depend on
+    partitioning (the generator is seeded by the image ID).
+    """
+    def run(batches):
+        model = make_model()
+        for pdf in batches:
+            out = []
+            for image_id, h, w, pixels in zip(pdf["image_id"], pdf["height"], pdf["width"], pdf["pixels"]):
+                h, w = int(h), int(w)
+                img = np.asarray(pixels, dtype=np.int32).reshape(h, w)
+                rows = np.linspace(0, h, grid + 1).astype(int)
+                cols = np.linspace(0, w, grid + 1).astype(int)
+                region = np.zeros((h, w), dtype=int)
+                for r in range(grid):
+                    for c in range(grid):
+                        region[rows[r]:rows[r + 1], cols[c]:cols[c + 1]] = r * grid + c
+                rng = np.random.default_rng(seed * 1_000_003 + int(image_id))
+                bits = rng.integers(0, 2, size=(n_samples, grid * grid)).astype(float)
+                bits[0] = 1.0
+                keep = bits[:, region]
+                variants = np.where(keep > 0, img[None], fill)
+                y = np.asarray(model(variants), dtype=float)
+                wgt = np.exp(-((1.0 - bits.mean(axis=1)) ** 2) / kernel_width ** 2)
+                xm = (wgt[:, None] * bits).sum(0) / wgt.sum()
+                ym = (wgt * y).sum() / wgt.sum()
+                xc = bits - xm
+                A = (xc * wgt[:, None]).T @ xc + alpha * np.eye(grid * grid)
+                beta = np.linalg.solve(A, (xc * wgt[:, None]).T @ (y - ym))
+                for k, s in enumerate(beta):
+                    out.append((int(image_id), k, int(rows[k // grid]), int(cols[k % grid]), float(s)))
+            yield pd.DataFrame(out, columns=[f.name for f in IMAGE_EXPLANATION_SCHEMA.fields])
+
+    return masks.select("image_id", "height", "width", "pixels").mapInPandas(run, IMAGE_EXPLANATION_SCHEMA)
