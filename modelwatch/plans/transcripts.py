@@ -194,7 +194,6 @@ def text_classifier_training(spark: SparkSession, root: str, folds: int = 3, see
     weighted n/(k*n_c); 10 settings are searched by 3-fold cross-validation
     on accuracy.
     """
-    from pyspark.ml import Pipeline
     from pyspark.ml.classification import RandomForestClassifier
     from pyspark.ml.evaluation import MulticlassClassificationEvaluator
     from pyspark.ml.feature import IndexToString, StringIndexer
