@@ -41,13 +41,22 @@ def label_pairs(ground_truths: DataFrame, id_col: str = ID, ts_col: str = TS,
             .dropDuplicates([id_col, ts_col, label_col]))
 
 
-def merge_labels(state: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """New label state after applying a batch: the union of distinct label events.
+def new_label_events(state: DataFrame | None, batch: DataFrame) -> DataFrame:
+    """Distinct label events of a batch that the state does not hold yet.
 
-    Applying a batch twice, in another order or split differently gives the
-    same state, because the state is a set.
+    Appending these to the state is a merge: applying a batch twice, in another
+    order or split differently adds nothing new, because the state is a set
+    and only missing events are appended.
     """
     new = label_pairs(batch)
+    if state is None:
+        return new
+    return new.join(state.select(ID, TS, LABEL), [ID, TS, LABEL], "left_anti")
+
+
+def merge_labels(state: DataFrame | None, batch: DataFrame) -> DataFrame:
+    """The whole label state after applying a batch (the union of distinct events)."""
+    new = label_pairs(batch)
     if state is None:
         return new
     return state.unionByName(new).dropDuplicates([ID, TS, LABEL])

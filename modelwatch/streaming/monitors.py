@@ -69,7 +69,10 @@ def labels_micro_batch(batch: DataFrame, epoch: int, out: str, accepted: DataFra
     ids = batch.select(F.col("partner_inference_id").alias("inference_id")).distinct()
     days = accepted.join(ids, "inference_id", "left_semi").select("day").distinct()
     rows = accepted.join(F.broadcast(days), "day", "left_semi")
-    lab = attach_labels(rows, current_labels(events)).withColumn("predicted", predicted_positive("prediction_1"))
+    # Only the label events of the touched days' inferences are aggregated.
+    relevant = events.join(rows.select(F.col("inference_id").alias("partner_inference_id")),
+                           "partner_inference_id", "left_semi")
+    lab = attach_labels(rows, current_labels(relevant)).withColumn("predicted", predicted_positive("prediction_1"))
     daily = (lab.where(F.col("label").isNotNull()).groupBy("day")
              .agg(F.count(F.lit(1)).cast("long").alias("n_labelled"),
                   F.avg((F.col("predicted") == F.col("label")).cast("double")).alias("accuracy")))
