@@ -26,7 +26,8 @@ from modelwatch.spec import CREDIT_INFERENCE_COLUMNS
 ORDER_COLUMNS = ("received_at", "prediction_1")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists on the cluster's file system."""
     jvm = spark._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
@@ -38,7 +39,7 @@ def candidate_columns(columns: Sequence[str] | None = None) -> list[str]:
 
 
 def read_candidates(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
-    if not _exists(spark, path):
+    if not exists(spark, path):
         return None
     reader = spark.read.schema(schema) if schema is not None else spark.read
     return reader.parquet(path)

@@ -20,7 +20,7 @@ from modelwatch.operators.enrich import anomaly_score
 from modelwatch.operators.ingest import accepted_inferences
 from modelwatch.operators.labels import attach_labels, current_labels, label_pairs
 from modelwatch.operators.metrics import predicted_positive, ratio
-from modelwatch.streaming.ingest import ingest_micro_batch
+from modelwatch.streaming.ingest import exists, ingest_micro_batch
 
 
 def _write_days(df: DataFrame, path: str, partitions: Sequence[str] = ("day",)) -> None:
@@ -122,24 +122,59 @@ def read_scores(spark: SparkSession, out: str) -> DataFrame:
 
 
 def alerts_micro_batch(batch: DataFrame, epoch: int, out: str, labels: DataFrame, base: DataFrame,
-                       rules: DataFrame) -> None:
-    """Ingest the batch, re-evaluate the rules over the accepted rows, and rewrite the alert table.
-
-    Cooldown is a fold over each rule's breach times, so the emitted alerts
-    are recomputed from all breaches and written whole: after a restart or
-    a replay no alert appears twice, and late rows that change a past
-    evaluation change its alerts.
+                                   rules: DataFrame) -> None:
+    """Ingest the batch and re-evaluate only what it can change, then re-fold the cooldown.
+
+    Threshold breaches are recomputed for the days the batch touched. A row
+    of day d can change trailing-window evaluations up to the longest
+    lookback after d, so lookback evaluations are recomputed for those
+    evaluation days only, from the rows their windows need. Both are written
+    with dynamic partition overwrite (a marker row per recomputed day clears a
+    day that no longer fires); the cooldown fold then runs over all breaches,
+    which are bounded by the evaluation grid, and the alert table is rewritten.
     """
+    from datetime import date, timedelta
+
     from modelwatch.operators.alerts import cooldown
-    from modelwatch.plans.alerts import alert_lookback_of, alert_threshold_of, breaches_of
+    from modelwatch.plans.alerts import (FIRST_EVALUATION, LAST_EVALUATION, alert_lookback_of, alert_threshold_of,
+                                         lookback_rules)
     from modelwatch.plans.common import DRIFT_ATTRIBUTES
-    from modelwatch.streaming.ingest import read_accepted
     spark = batch.sparkSession
-    ingest_micro_batch(batch, epoch, out)
-    rows = read_accepted(spark, out, ["inference_id", "day", "version_seq", "inference_timestamp",
-                                      *DRIFT_ATTRIBUTES])
-    lab = attach_labels(rows, labels).withColumn("predicted", predicted_positive("prediction_1"))
-    breaches = breaches_of(alert_lookback_of(rows, base, rules), alert_threshold_of(lab, rules))
-    breaches.write.mode("overwrite").parquet(f"{out}/breaches/epoch={epoch}")
-    stored = spark.read.parquet(f"{out}/breaches/epoch={epoch}")
-    cooldown(stored, rules).write.mode("overwrite").parquet(f"{out}/alerts/epoch={epoch}")
+    written = ingest_micro_batch(batch, epoch, out)
+    touched = sorted(r.day for r in touched_days(written).collect())
+    if touched:
+        cols = ["inference_id", "day", "version_seq", "inference_timestamp", *DRIFT_ATTRIBUTES]
+        days = spark.createDataFrame([(d,) for d in touched], "day date")
+        rows = accepted_for_days(spark, out, days, cols)
+        lab = attach_labels(rows, labels).withColumn("predicted", predicted_positive("prediction_1"))
+        thr = alert_threshold_of(lab, rules).select("rule_id", "day", "severity", "value")
+        markers = days.select(F.lit(None).cast("long").alias("rule_id"), "day",
+                              F.lit(None).cast("string").alias("severity"), F.lit(None).cast("double").alias("value"))
+        _write_days(thr.unionByName(markers), f"{out}/breaches_threshold")
+
+        longest = max([r.lookback_minutes for r in lookback_rules(rules).select("lookback_minutes").collect()] or [0])
+        reach = -(-int(longest) // (24 * 60))
+        first_day = date.fromisoformat(FIRST_EVALUATION[:10])
+        last_day = date.fromisoformat(LAST_EVALUATION[:10]) - timedelta(days=1)
+        eval_days = sorted({d + timedelta(days=k) for d in touched for k in range(reach + 1)
+                            if first_day <= d + timedelta(days=k) <= last_day})
+        if eval_days:
+            lo, hi = eval_days[0], eval_days[-1]
+            need = [lo - timedelta(days=k) for k in range(1, reach + 2)] + \
+                [lo + timedelta(days=k) for k in range((hi - lo).days + 1)]
+            need_df = spark.createDataFrame([(d,) for d in sorted(set(need))], "day date")
+            window_rows = accepted_for_days(spark, out, need_df, cols)
+            look = alert_lookback_of(window_rows, base, rules, f"{lo} 01:00:00",
+                                     f"{hi + timedelta(days=1)} 00:00:00")
+            eval_day = F.date_from_unix_date(F.floor((F.unix_seconds("evaluated_at") - 3600) / 86400).cast("int"))
+            fired = look.where(F.col("fired")).select("rule_id", "evaluated_at", eval_day.alias("day"))
+            marks = spark.createDataFrame([(d,) for d in eval_days], "day date").select(
+                F.lit(None).cast("long").alias("rule_id"), F.lit(None).cast("timestamp").alias("evaluated_at"), "day")
+            _write_days(fired.unionByName(marks), f"{out}/breaches_lookback")
+    thr_all = spark.read.parquet(f"{out}/breaches_threshold").where(F.col("rule_id").isNotNull())
+    breaches = thr_all.select("rule_id", F.timestamp_seconds((F.unix_date("day").cast("long") + 1) * 86400)
+                              .alias("alert_time"))
+    if exists(spark, f"{out}/breaches_lookback"):
+        look_all = spark.read.parquet(f"{out}/breaches_lookback").where(F.col("rule_id").isNotNull())
+        breaches = breaches.unionByName(look_all.select("rule_id", F.col("evaluated_at").alias("alert_time")))
+    cooldown(breaches, rules).write.mode("overwrite").parquet(f"{out}/alerts/epoch={epoch}")
