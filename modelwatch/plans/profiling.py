@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from modelwatch.operators.ingest import null_nan
-from modelwatch.operators.sampling import hash_fraction
+from modelwatch.operators.sampling import stratified_split
 from modelwatch.plans.common import DRIFT_ATTRIBUTES
 from modelwatch.session import new_output_dir
 from modelwatch.sources.tables import read_table
@@ -68,18 +68,16 @@ def export_training_csv(spark: SparkSession, root: str, test_fraction: float = 0
     """Write the baseline as headerless CSV (label first, then the 23 features) into train and test folders."""
     from modelwatch.sources.csv_io import csv_line
     base = read_table(spark, root, "reference_rows")
-    split = F.when(hash_fraction(seed, "row_index") < test_fraction, F.lit("test")).otherwise(F.lit("train"))
-    rows = base.select("row_index", split.alias("split"),
-                       csv_line(["default_next_month", *CREDIT_FEATURES]).alias("line"))
+    rows = stratified_split(base, seed, "row_index", test_fraction).select(
+        "row_index", "split", csv_line(["default_next_month", *CREDIT_FEATURES]).alias("line"))
     out = new_output_dir(spark, "training-csv")
     rows.select("split", F.col("line").alias("value")).write.mode("overwrite").partitionBy("split").text(out)
     return rows
 
 
 def train_test_split(spark: SparkSession, root: str, test_fraction: float = 0.3, seed: int = 42) -> DataFrame:
-    """Seeded split of labelled price inferences; the choice depends only on seed and inference_id."""
+    """Seeded split of labelled price inferences: exactly 30% test, fixed by the seed and the set of IDs."""
     rows = read_table(spark, root, "price_inferences")
     rows = null_nan(rows.select("inference_id", "medv_gt")).where(F.col("medv_gt").isNotNull())
-    split = F.when(hash_fraction(seed, "inference_id") < test_fraction, F.lit("test")).otherwise(F.lit("train"))
-    return rows.select("inference_id", split.alias("split"))
+    return stratified_split(rows, seed, "inference_id", test_fraction).select("inference_id", "split")
 
