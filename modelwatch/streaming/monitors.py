@@ -117,8 +117,7 @@ def enrich_micro_batch(batch: DataFrame, epoch: int, out: str, moments: Column,
 def read_scores(spark: SparkSession, out: str) -> DataFrame:
     """Anomaly score of each accepted inference (the score of its first-arriving row)."""
     scores = spark.read.parquet(f"{out}/scores").drop("epoch")
-    return accepted_inferences(scores.withColumn("prediction_0", F.lit(0.0)),
-                               ["inference_id", "anomaly_score"])
+    return accepted_inferences(scores, ["inference_id", "anomaly_score"], predictions=("prediction_1",))
 
 
 def alerts_micro_batch(batch: DataFrame, epoch: int, out: str, labels: DataFrame, base: DataFrame,
