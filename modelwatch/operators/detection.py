@@ -188,7 +188,7 @@ def precision_recall(matches: DataFrame, n_labels: DataFrame) -> DataFrame:
     """Running precision and recall per class by falling confidence (ties: image_id, box_index)."""
     m = matches.withColumn("_tp", F.col("tp").cast("long")).withColumn("_fp", (~F.col("tp")).cast("long"))
     run = running_sums(m, ["class_id"], "confidence", ["_tp", "_fp"], descending=True,
-                       tie_cols=["image_id", "box_index"], with_rank=True)
+                       tie_cols=["image_id", "box_index"], with_rank=True, value_range=(0.0, 1.0))
     run = run.join(n_labels, "class_id", "left").fillna(0, ["n_labels"])
     return run.select("class_id", "rank", "image_id", "box_index", F.col("cum__tp").cast("long").alias("cum_tp"),
                       F.col("cum__fp").cast("long").alias("cum_fp"), (F.col("cum__tp") / F.col("rank")).alias("precision"),

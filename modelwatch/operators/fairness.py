@@ -54,7 +54,7 @@ def equal_opportunity_curves(df: DataFrame, group: str, score: str = "prediction
     positives has a NULL threshold and predicts no positives.
     """
     counts = score_counts(df, [group], score, label)
-    run = running_sums(counts, [group], score, ["pos", "neg"], descending=True)
+    run = running_sums(counts, [group], score, ["pos", "neg"], descending=True, value_range=(0.0, 1.0))
     totals = counts.groupBy(group).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
     run = run.join(totals, group, "inner")
     correct = F.col("cum_pos") + (F.col("N") - F.col("cum_neg"))

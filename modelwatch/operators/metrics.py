@@ -76,12 +76,15 @@ def _quantile_buckets(df: DataFrame, group_cols: Sequence[str], score: str, n_bu
 
 def running_sums(df: DataFrame, group_cols: Sequence[str], order_col: str, sum_cols: Sequence[str],
                  descending: bool = False, tie_cols: Sequence[str] = (), n_buckets: int = 64,
-                 with_rank: bool = False) -> DataFrame:
+                 with_rank: bool = False, value_range: tuple[float, float] | None = None) -> DataFrame:
     """Inclusive running sums of ``sum_cols`` per group along ``order_col`` (then ``tie_cols``).
 
     Adds ``cum_<col>`` for each summed column (and ``rank`` = running row
     number when ``with_rank``). Rows with equal order keys are summed in the
     order of the tie columns; callers pass distinct keys when ties must share.
+    When the order values have a known range (probabilities, confidences),
+    ``value_range`` cuts fixed-width buckets and saves the quantile job;
+    values outside it fall in the end buckets, so results stay exact.
     """
     keys = list(group_cols)
     data = df.withColumn("_one", F.lit(1)) if with_rank else df
@@ -89,7 +92,12 @@ def running_sums(df: DataFrame, group_cols: Sequence[str], order_col: str, sum_c
     if not keys:
         data = data.withColumn("_g", F.lit(0))
         keys = ["_g"]
-    data = _quantile_buckets(data, keys, order_col, n_buckets)
+    if value_range is None:
+        data = _quantile_buckets(data, keys, order_col, n_buckets)
+    else:
+        lo, hi = value_range
+        raw = F.floor((F.col(order_col) - F.lit(lo)) * n_buckets / (hi - lo))
+        data = data.withColumn("_bucket", F.least(F.lit(n_buckets - 1), F.greatest(F.lit(0), raw)).cast("int"))
     bucket_dir = F.col("_bucket").desc() if descending else F.col("_bucket").asc()
     order_dir = F.col(order_col).desc() if descending else F.col(order_col).asc()
     totals = data.groupBy(*keys, "_bucket").agg(*[F.sum(c).alias(f"_bt_{c}") for c in cols])
@@ -114,14 +122,17 @@ def running_sums(df: DataFrame, group_cols: Sequence[str], order_col: str, sum_c
 
 
 def roc_auc(df: DataFrame, group_cols: Sequence[str], score: str = "prediction_1",
-            label: str = "label", n_buckets: int = 64) -> DataFrame:
+            label: str = "label", n_buckets: int = 64,
+            score_range: tuple[float, float] | None = (0.0, 1.0)) -> DataFrame:
     """Exact ROC AUC per group: sum over positives of (negatives below + half the tied) / (P*N).
 
+    Scores are probabilities by default (``score_range``); pass None for
+    unbounded scores, which are then bucketed at approximate quantiles.
     Returns group columns, n_pos, n_neg and auc (NULL with a single class).
     """
     keys = list(group_cols)
     counts = score_counts(df, keys, score, label)
-    run = running_sums(counts, keys, score, ["neg"], n_buckets=n_buckets)
+    run = running_sums(counts, keys, score, ["neg"], n_buckets=n_buckets, value_range=score_range)
     part = run.select(*keys, "pos", "neg",
                       (F.col("pos") * (F.col("cum_neg") - F.col("neg") + F.col("neg") / 2.0)).alias("_u"))
     agg = part.groupBy(*keys).agg(F.sum("pos").alias("n_pos"), F.sum("neg").alias("n_neg"),

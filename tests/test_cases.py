@@ -59,6 +59,7 @@ def test_auc_matches_pairwise_count_across_buckets(spark):
     neg = [s for s, y in pts if not y]
     exact = sum((n < p) + 0.5 * (n == p) for p in pos for n in neg) / (len(pos) * len(neg))
     assert roc_auc(df, [], n_buckets=8).first().auc == pytest.approx(exact)
+    assert roc_auc(df, [], n_buckets=8, score_range=None).first().auc == pytest.approx(exact)
 
 
 @pytest.mark.parametrize("metric,expected", [("psi", 0.274653), ("kl_divergence", 0.130812),
