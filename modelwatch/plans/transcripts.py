@@ -210,6 +210,7 @@ def text_classifier_training(spark: SparkSession, root: str, folds: int = 3, see
     vocab = spark.read.parquet(f"{out}/model/vocabulary")
     weights = encode_labels(spark, root).select("medical_specialty", F.col("weight").alias("class_weight"))
     rows = (TX.tfidf_vectors(docs, "transcription", vocab).join(docs, "inference_id")
+            # One weight per kept specialty: at most the ten listed classes.
             .join(F.broadcast(weights), "medical_specialty"))
     indexer = StringIndexer(inputCol="medical_specialty", outputCol="label", stringOrderType="alphabetAsc").fit(rows)
     indexer.write().overwrite().save(f"{out}/model/labels")

@@ -29,7 +29,10 @@ def _write_days(df: DataFrame, path: str, partitions: Sequence[str] = ("day",))
 
 
 def accepted_for_days(spark: SparkSession, out: str, days: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Accepted rows (first arrival per ID over all candidates) whose day is in ``days``."""
+    """Accepted rows (first arrival per ID over all candidates) whose day is in ``days``.
+
+    ``days`` lists calendar days touched by one micro-batch, a few hundred rows at most, so it is broadcast.
+    """
     cands = spark.read.parquet(f"{out}/candidates")
     ids = cands.join(F.broadcast(days), "day", "left_semi").select("inference_id").distinct()
     rows = cands.join(ids, "inference_id", "left_semi").drop("day", "epoch")
