@@ -76,18 +76,22 @@ def hotspots(rows: DataFrame, bins: dict[str, Column], correct: Column, min_rows
     """
     names = sorted(bins)
     binned = rows.select(correct.cast("int").alias("_c"), *[bins[n].alias(f"_b_{n}") for n in names])
-    present = F.filter(F.array(*[F.struct(F.lit(n).alias("f"), F.col(f"_b_{n}").cast("int").alias("b"))
-                                 for n in names]), lambda x: x["b"].isNotNull())
-    null_f, null_b = F.lit(None).cast("string"), F.lit(None).cast("int")
+    # Slices are keyed by feature position (integers hash faster than names); names come back after the aggregate.
+    present = F.filter(F.array(*[F.struct(F.lit(i).alias("f"), F.col(f"_b_{n}").cast("int").alias("b"))
+                                 for i, n in enumerate(names)]), lambda x: x["b"].isNotNull())
+    null_i = F.lit(None).cast("int")
     singles = F.transform(present, lambda x: F.struct(x["f"].alias("f1"), x["b"].alias("b1"),
-                                                      null_f.alias("f2"), null_b.alias("b2")))
+                                                      null_i.alias("f2"), null_i.alias("b2")))
     pairs = F.flatten(F.transform(present, lambda x, i: F.transform(
         F.slice(present, i + 2, len(names)),
         lambda y: F.struct(x["f"].alias("f1"), x["b"].alias("b1"), y["f"].alias("f2"), y["b"].alias("b2")))))
     exploded = binned.select("_c", F.explode(F.concat(singles, pairs)).alias("s"))
-    per = (exploded.groupBy(F.col("s.f1").alias("feature_1"), F.col("s.b1").alias("bin_1"),
-                            F.col("s.f2").alias("feature_2"), F.col("s.b2").alias("bin_2"))
-           .agg(F.count(F.lit(1)).alias("n"), F.sum("_c").alias("hits")))
+    counted = (exploded.groupBy(F.col("s.f1").alias("_f1"), F.col("s.b1").alias("bin_1"),
+                                F.col("s.f2").alias("_f2"), F.col("s.b2").alias("bin_2"))
+               .agg(F.count(F.lit(1)).alias("n"), F.sum("_c").alias("hits")))
+    name_of = F.array(*[F.lit(n) for n in names])
+    per = counted.select(F.element_at(name_of, F.col("_f1") + 1).alias("feature_1"), "bin_1",
+                         F.element_at(name_of, F.col("_f2") + 1).alias("feature_2"), "bin_2", "n", "hits")
     overall = binned.agg((F.sum("_c") / F.count(F.lit(1))).alias("acc")).select("acc").scalar()
     kept = per.where(F.col("n") >= min_rows).withColumn("accuracy", F.col("hits") / F.col("n"))
     ranked = kept.withColumn("deficit", overall - F.col("accuracy"))

@@ -28,9 +28,8 @@ def read_capture_logs(spark: SparkSession, folder: str) -> DataFrame:
 
 def capture_hour(path: Column) -> Column:
     """The UTC hour a capture file belongs to, from its yyyy/mm/dd/hh folder."""
-    parts = [F.regexp_extract(path, _HOUR_PATH, i) for i in range(1, 5)]
-    text = F.concat(parts[0], F.lit("-"), parts[1], F.lit("-"), parts[2], F.lit(" "), parts[3], F.lit(":00:00"))
-    return F.to_timestamp(text, "yyyy-MM-dd HH:mm:ss")
+    y, m, d, h = [F.regexp_extract(path, _HOUR_PATH, i).cast("int") for i in range(1, 5)]
+    return F.make_timestamp(y, m, d, h, F.lit(0), F.lit(0), F.lit("UTC"))
 
 
 def _parsed(records: DataFrame, width: int) -> DataFrame:
