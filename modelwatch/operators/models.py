@@ -85,3 +85,25 @@ def score_with(df: DataFrame, make_model: Callable[[], Callable[[pd.DataFrame],
             yield pd.concat([pdf[list(keep)].reset_index(drop=True), out], axis=1)
 
     return df.select(*cols).mapInPandas(run, schema)
+
+
+def logistic_score_column(model: PipelineModel, features: Sequence[str]) -> Column | None:
+    """The positive-class probability of a fitted imputer + assembler + binary logistic pipeline as a Column.
+
+    sigmoid(b + sum w_i * coalesce(x_i, median_i)) equals the pipeline's
+    probability but runs inside whole-stage codegen instead of row-wise
+    vector UDFs. Returns None for any other pipeline shape.
+    """
+    from pyspark.ml.classification import LogisticRegressionModel
+    from pyspark.ml.feature import ImputerModel
+    stages = model.stages
+    if len(stages) != 3 or not isinstance(stages[0], ImputerModel) \
+            or not isinstance(stages[2], LogisticRegressionModel) or stages[2].numClasses != 2:
+        return None
+    # One row of medians, one per feature.
+    medians = stages[0].surrogateDF.first().asDict()
+    w = stages[2].coefficients.toArray()
+    z = F.lit(float(stages[2].intercept))
+    for weight, f in zip(w, features):
+        z = z + F.lit(float(weight)) * F.coalesce(F.col(f).cast("double"), F.lit(float(medians[f])))
+    return F.lit(1.0) / (F.lit(1.0) + F.exp(-z))

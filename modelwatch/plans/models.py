@@ -145,5 +145,7 @@ def explain_tabular(spark: SparkSession, root: str, n_samples: int = 64, seed: i
     rows = M.as_doubles(accepted(spark, root, ["inference_id", *CREDIT_FEATURES]), CREDIT_FEATURES)
     copies = X.perturb(rows.withColumn("_off", off), CREDIT_FEATURES, F.col("_off"), n_samples, seed)
     copies = M.load_with(copies.drop("_off"), [M.log_feature("limit_bal")])
-    scored = model.transform(copies).withColumn("score", M.positive_probability())
+    as_column = M.logistic_score_column(model, CREDIT_FEATURES)
+    scored = (copies.withColumn("score", as_column) if as_column is not None
+              else model.transform(copies).withColumn("score", M.positive_probability()))
     return X.ridge_attributions(scored, CREDIT_FEATURES)
