@@ -90,8 +90,9 @@ def hotspots(rows: DataFrame, bins: dict[str, Column], correct: Column, min_rows
                                 F.col("s.f2").alias("_f2"), F.col("s.b2").alias("bin_2"))
                .agg(F.count(F.lit(1)).alias("n"), F.sum("_c").alias("hits")))
     name_of = F.array(*[F.lit(n) for n in names])
-    per = counted.select(F.element_at(name_of, F.col("_f1") + 1).alias("feature_1"), "bin_1",
-                         F.element_at(name_of, F.col("_f2") + 1).alias("feature_2"), "bin_2", "n", "hits")
+    # get() is 0-based and gives NULL for a NULL position (single-feature slices).
+    per = counted.select(F.get(name_of, F.col("_f1")).alias("feature_1"), "bin_1",
+                         F.get(name_of, F.col("_f2")).alias("feature_2"), "bin_2", "n", "hits")
     overall = binned.agg((F.sum("_c") / F.count(F.lit(1))).alias("acc")).select("acc").scalar()
     kept = per.where(F.col("n") >= min_rows).withColumn("accuracy", F.col("hits") / F.col("n"))
     ranked = kept.withColumn("deficit", overall - F.col("accuracy"))
