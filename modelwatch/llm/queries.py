@@ -3,11 +3,22 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from modelwatch.llm.minhash import near_duplicates
+from modelwatch.llm.quality import RULES, passes, quality_ledger
 from modelwatch.sources.tables import read_table
 
 
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Classes of documents that share 80% or more of their word pairs."""
     return near_duplicates(read_table(spark, root, "documents"), shingle_words=2, percent=80)
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Measurements, failed rules and the current policy's verdict for every document."""
+    failed = F.col("ledger.failed")
+    base = F.lit(RULES["few_words"] | RULES["repeated_windows"]).cast("long")
+    return quality_ledger(read_table(spark, root, "documents").select("doc_id", "text")).select(
+        "doc_id", "ledger.n_words", "ledger.word_chars", "ledger.n_symbols", "ledger.n_dup_lines", "ledger.n_repeat_words",
+        (failed.bitwiseAND(base) != 0).alias("base_failed"), passes(failed, 2).alias("kept"), failed.alias("failed_rules"))
