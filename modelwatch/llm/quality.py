@@ -16,7 +16,7 @@ SPACES = " \\t\\n\\x0B\\f\\r"
 RULES = {
     "few_words": 1 << 0,         # under 20 words
     "repeated_windows": 1 << 1,  # over 30% of words in 8-word windows that occur twice or more
-    "symbol_noise": 1 << 2,      # over one symbol of #*$%&|<> for every two words
+    "symbol_noise": 1 << 2,      # over one symbol of #*$%&|<> for every four words
     "repeated_lines": 1 << 3,    # over half of the lines with words repeat an earlier one
     "odd_word_length": 1 << 4,   # words of under 2 or over 20 characters on average
 }
@@ -86,7 +86,7 @@ def quality_ledger(docs: DataFrame) -> DataFrame:
         fails = {
             "few_words": x.n_words < 20,
             "repeated_windows": 100 * x.n_repeat_words > 30 * x.n_words,
-            "symbol_noise": 2 * x.n_symbols > x.n_words,
+            "symbol_noise": 4 * x.n_symbols > x.n_words,
             "repeated_lines": 2 * x.n_dup_lines > x.n_lines,
             "odd_word_length": (x.word_chars < 2 * x.n_words) | (x.word_chars > 20 * x.n_words),
         }

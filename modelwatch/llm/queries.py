@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from modelwatch.llm.minhash import near_duplicates
 from modelwatch.llm.quality import RULES, passes, quality_ledger
+from modelwatch.llm.toxicity import score_toxicity, train_toxicity
 from modelwatch.sources.tables import read_table
 
 
@@ -22,3 +23,13 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     return quality_ledger(read_table(spark, root, "documents").select("doc_id", "text")).select(
         "doc_id", "ledger.n_words", "ledger.word_chars", "ledger.n_symbols", "ledger.n_dup_lines", "ledger.n_repeat_words",
         (failed.bitwiseAND(base) != 0).alias("base_failed"), passes(failed, 2).alias("kept"), failed.alias("failed_rules"))
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document, with the fifth of the ids that training never sees marked as held out."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    labels = read_table(spark, root, "labels").where(~held_out).select("doc_id", "toxic")
+    scores = score_toxicity(docs, train_toxicity(docs.join(labels, "doc_id")))
+    return scores.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col("toxicity").alias("score"),
+                         (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
