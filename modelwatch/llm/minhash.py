@@ -64,9 +64,9 @@ def _features(size: int):
                 bands.append(key.view(np.int64))
                 signatures.append(least.astype(np.uint8).tobytes())
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(counts, pa.int64()), pa.array(nodes, pa.int64()),
+                [batch["doc_id"], batch["text_key"], pa.array(counts, pa.int64()), pa.array(nodes, pa.int64()),
                  pa.array(bands, pa.list_(pa.int64())), pa.array(signatures, pa.binary())],
-                ["doc_id", "n_shingles", "node", "bands", "signature"])
+                ["doc_id", "text_key", "n_shingles", "node", "bands", "signature"])
     return run
 
 
@@ -109,8 +109,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     """Group documents whose sets of word shingles have a Jaccard similarity of ``percent`` or more.
 
     ``docs`` has ``doc_id`` and ``text``; other columns are ignored. Returns ``doc_id``, ``n_shingles`` (size of
-    its set), ``component_id`` (smallest doc_id reachable over links, itself included) and ``kept`` (it is that
-    document), one row per row of ``docs``.
+    its set), ``component_id`` (smallest doc_id reachable over links, itself included), ``class_id`` (one value for
+    each group), ``text_key`` (hash of the text) and ``kept`` (it is the document that names the component), one row
+    per row of ``docs``.
 
     Null and empty texts and texts without words have an empty set and link with nothing. A text with fewer
     words than a shingle has one shingle, the whole sequence. Rows that repeat an id and a text get equal rows.
@@ -119,8 +120,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
 
     A pair at exactly 80% is missed by the banding with a probability of about 5 in a million, and less above.
     """
-    features = save(docs.select("doc_id", "text").mapInArrow(
-        _features(shingle_words), f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_shingles long, node long, bands array<long>, signature binary"), "minhash")
+    features = save(docs.select("doc_id", "text", F.xxhash64("text").alias("text_key")).mapInArrow(
+        _features(shingle_words), f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text_key long, n_shingles long, node long, bands array<long>, signature binary"), "minhash")
     texts = features.where("node is not null")
     nodes = save(texts.dropDuplicates(["node"]).select("node", "n_shingles", "bands", "signature"), "minhash-nodes")
     members = nodes.select("node", "n_shingles", F.explode("bands").alias("bucket"))
@@ -172,9 +173,24 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
 
     named = texts.select("doc_id", "node").join(classes, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = named.groupBy("component").agg(F.min("doc_id").alias("least"))
-    ids = classes.join(least, "component").select("node", "least")
+    ids = classes.join(least, "component").select("node", "component", "least")
     alone = texts.groupBy("node").agg(F.min("doc_id").alias("own"))
-    ids = alone.join(ids, "node", "left").select("node", F.coalesce("least", "own").alias("least"))
+    ids = alone.join(ids, "node", "left").select(
+        "node", F.coalesce("component", "node").alias("class_id"), F.coalesce("least", "own").alias("least"))
     return features.join(ids, "node", "left").select(
-        "doc_id", "n_shingles", F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("least")).alias("component_id")
+        "doc_id", "n_shingles", F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("least")).alias("component_id"), "class_id", "text_key"
     ).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
+def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one document of each group of near duplicates, the one with the smallest id.
+
+    All columns pass through. Texts without words are no duplicates of each other, but rows equal in id and text
+    stay once. Where several texts of a group share the smallest id, one of them stays.
+    """
+    kept = near_duplicates(docs, shingle_words, percent).where("kept")
+    one = kept.groupBy(F.coalesce("class_id", "text_key"), F.when(F.col("class_id").isNull(), F.col("doc_id"))).agg(
+        F.min(F.struct("doc_id", "text_key")).alias("_one")).select("_one")
+    keyed = docs.withColumn("_key", F.xxhash64("text"))
+    stay = keyed.join(one, F.col("doc_id").eqNullSafe(F.col("_one.doc_id")) & (F.col("_key") == F.col("_one.text_key")), "left_semi")
+    return stay.dropDuplicates(["doc_id", "_key"]).drop("_key")

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelwatch.llm.minhash import near_duplicates
+from modelwatch.llm.packing import pack_documents
+from modelwatch.llm.passages import repeated_passages
 from modelwatch.llm.quality import RULES, passes, quality_ledger
 from modelwatch.llm.toxicity import score_toxicity, train_toxicity
 from modelwatch.sources.tables import read_table
@@ -33,3 +37,14 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     scores = score_toxicity(docs, train_toxicity(docs.join(labels, "doc_id")))
     return scores.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col("toxicity").alias("score"),
                          (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
+
+
+def repeated_document_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Passages that a document shares with one of a smaller id."""
+    return repeated_passages(read_table(spark, root, "documents"))
+
+
+def packed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """All documents as token sequences of 2048, one row per piece."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return pack_documents(read_table(spark, root, "documents"), tokenizer, end_id=1, capacity=2048)
