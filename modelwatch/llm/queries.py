@@ -11,7 +11,10 @@ from modelwatch.llm.minhash import near_duplicates
 from modelwatch.llm.packing import pack_documents
 from modelwatch.llm.passages import repeated_passages
 from modelwatch.llm.quality import RULES, passes, quality_ledger
+from modelwatch.llm.sharding import interleave
+from modelwatch.llm.token_table import read_token_table, with_checksums, write_token_table
 from modelwatch.llm.toxicity import score_toxicity, train_toxicity
+from modelwatch.session import new_output_dir
 from modelwatch.sources.tables import read_table
 
 
@@ -48,3 +51,19 @@ def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     """All documents as token sequences of 2048, one row per piece."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return pack_documents(read_table(spark, root, "documents"), tokenizer, end_id=1, capacity=2048)
+
+
+def token_table(spark: SparkSession, root: str) -> DataFrame:
+    """Where the ids of every document lie in the written token table, with their checksums."""
+    path = new_output_dir(spark, "tokens")
+    write_token_table(read_table(spark, root, "documents"), path, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), end_id=0)
+    return with_checksums(read_token_table(spark, path))
+
+
+def sharded_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The place of every document in 40 shards of one mixture; shards differ by at most one row."""
+    text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
+    docs = read_table(spark, root, "documents").select(
+        "doc_id", "source", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
+    return interleave(docs, shards=40).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "source")
