@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from modelwatch.llm.embeddings import near_duplicate_embeddings
 from modelwatch.llm.minhash import near_duplicates
 from modelwatch.llm.packing import pack_documents
 from modelwatch.llm.passages import repeated_passages
 from modelwatch.llm.quality import RULES, passes, quality_ledger
+from modelwatch.llm.sentencepiece_codec import encode_documents
 from modelwatch.llm.sharding import interleave
 from modelwatch.llm.token_table import read_token_table, with_checksums, write_token_table
 from modelwatch.llm.toxicity import score_toxicity, train_toxicity
@@ -67,3 +70,14 @@ def sharded_documents(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", "source", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
     return interleave(docs, shards=40).select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "source")
+
+
+def sentencepiece_documents(spark: SparkSession, root: str) -> DataFrame:
+    """SentencePiece ids of every document, checked against the original library and decoded again."""
+    model = Path(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model").read_bytes()
+    return encode_documents(read_table(spark, root, "documents"), model, with_ids=False)
+
+
+def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Links and components of embeddings with a cosine similarity of 0.95 or more."""
+    return near_duplicate_embeddings(read_table(spark, root, "embeddings"), threshold=0.95)
