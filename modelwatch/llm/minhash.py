@@ -23,6 +23,7 @@ from modelwatch.llm.texthash import mix, shingle_set, words_by_row
 
 BANDS, ROWS = 40, 6
 _CHUNK = 512
+_SKETCH = 16  # longs of a set's parity bitmap
 
 
 def _hash_family() -> tuple[np.ndarray, np.ndarray]:
@@ -44,16 +45,24 @@ def _node_of(shingles: np.ndarray) -> int:
     return int(mix(mix(shingles).sum(keepdims=True) + np.uint64(len(shingles))).view(np.int64)[0])
 
 
+def _most_different(share: float) -> int:
+    """Places in which two signatures differ at most, if they differ in each with a probability of ``share``.
+
+    Six standard deviations above the mean: more happens once in a billion pairs.
+    """
+    return int(BANDS * ROWS * share + 6 * (BANDS * ROWS * share * (1 - share)) ** 0.5)
+
+
 def _features(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         factors, shifts = _hash_family()
         for batch in batches:
-            nodes, counts, bands, signatures = [], [], [], []
+            nodes, counts, bands, signatures, sketches = [], [], [], [], []
             for words in words_by_row(batch["text"]):
                 shingles = shingle_set(words, size)
                 counts.append(len(shingles))
                 if not len(shingles):
-                    nodes.append(None), bands.append(None), signatures.append(None)
+                    nodes.append(None), bands.append(None), signatures.append(None), sketches.append(None)
                     continue
                 least = mix(_minima(shingles, factors, shifts).astype(np.uint64) + np.uint64(1))
                 rows = least.reshape(BANDS, ROWS)
@@ -63,10 +72,13 @@ def _features(size: int):
                 nodes.append(_node_of(shingles))
                 bands.append(key.view(np.int64))
                 signatures.append(least.astype(np.uint8).tobytes())
+                places = (shingles & np.uint64(64 * _SKETCH - 1)).astype(np.int64)
+                sketches.append(np.packbits((np.bincount(places, minlength=64 * _SKETCH) & 1).astype(np.uint8)).view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], batch["text_key"], pa.array(counts, pa.int64()), pa.array(nodes, pa.int64()),
-                 pa.array(bands, pa.list_(pa.int64())), pa.array(signatures, pa.binary())],
-                ["doc_id", "text_key", "n_shingles", "node", "bands", "signature"])
+                 pa.array(bands, pa.list_(pa.int64())), pa.array(signatures, pa.binary()),
+                 pa.array(sketches, pa.list_(pa.int64()))],
+                ["doc_id", "text_key", "n_shingles", "node", "bands", "signature", "sketch"])
     return run
 
 
@@ -121,23 +133,25 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     A pair at exactly 80% is missed by the banding with a probability of about 5 in a million, and less above.
     """
     features = save(docs.select("doc_id", "text", F.xxhash64("text").alias("text_key")).mapInArrow(
-        _features(shingle_words), f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text_key long, n_shingles long, node long, bands array<long>, signature binary"), "minhash")
+        _features(shingle_words), f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text_key long, n_shingles long, node long, bands array<long>, signature binary, sketch array<long>"), "minhash")
     texts = features.where("node is not null")
-    nodes = save(texts.dropDuplicates(["node"]).select("node", "n_shingles", "bands", "signature"), "minhash-nodes")
+    nodes = save(texts.dropDuplicates(["node"]).select("node", "n_shingles", "bands", "signature", "sketch"), "minhash-nodes")
     members = nodes.select("node", "n_shingles", F.explode("bands").alias("bucket"))
     buckets = members.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
     members = save(members.join(buckets, "bucket"), "minhash-buckets")
 
-    alike = f"100 * least(n_shingles, other_n) >= {percent} * greatest(n_shingles, other_n)"
+    # A set's bitmap holds the parity of its members in each of 1024 places. Where two bitmaps differ, so do the sets: the
+    # count bounds their similarity from above. Asked inside the joins, it keeps most pairs below the limit from becoming rows.
+    differing = " + ".join(f"bit_count(sketch[{k}] ^ other_sketch[{k}])" for k in range(_SKETCH))
+    alike = (f"100 * least(n_shingles, other_n) >= {percent} * greatest(n_shingles, other_n) and "
+             f"{100 + percent} * (n_shingles + other_n - ({differing})) >= {2 * percent} * (n_shingles + other_n)")
 
     def agreeing(pairs: DataFrame) -> DataFrame:
         """Distinct pairs of alike size whose signatures agree."""
-        signed = nodes.select("node", "signature", "n_shingles")
+        signed = nodes.select("node", "signature", "n_shingles", "sketch")
         pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a < b").distinct()
-        pairs = pairs.join(signed.toDF("a", "sa", "n_shingles"), "a").join(signed.toDF("b", "sb", "other_n"), "b").where(alike)
-        # The estimate of a pair at the limit strays from it by six standard deviations once in a billion.
-        share = percent / 100
-        least_equal = int(BANDS * ROWS * share - 6 * (BANDS * ROWS * share * (1 - share)) ** 0.5)
+        pairs = pairs.join(signed.toDF("a", "sa", "n_shingles", "sketch"), "a").join(signed.toDF("b", "sb", "other_n", "other_sketch"), "b").where(alike)
+        least_equal = BANDS * ROWS - _most_different(1 - percent / 100)
         return save(pairs.select("a", "b", "sa", "sb").mapInArrow(_agreeing(least_equal), "a long, b long, equal int"), "minhash-pairs")
 
     def confirmed(pairs: DataFrame) -> DataFrame:
@@ -150,26 +164,30 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         pairs = pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
         return save(pairs.select("a", "b", "left", "right").mapInArrow(_confirmed(percent), "a long, b long"), "minhash-links")
 
-    # First the best candidate of each node among smaller ones, then what is left between components.
-    stars = agreeing(members.select(F.col("low").alias("a"), F.col("node").alias("b"))
-                     .union(members.select("node", "high")))
-    first = confirmed(stars.groupBy("b").agg(F.max(F.struct("equal", "a")).alias("best")).select("best.a", "b"))
-    found = save(connected_components(first), "minhash-found")
-
     def component(df: DataFrame, node: str, name: str) -> DataFrame:
         known = found.toDF(node, "found")
         return df.join(known, node, "left").withColumn(name, F.coalesce("found", node)).drop("found")
 
-    apart = component(component(stars, "a", "ca"), "b", "cb").where("ca <> cb").select("a", "b")
+    # First the best candidate of each node among smaller ones, then those between components, then what else the
+    # buckets hold between components. Each step leaves few pairs to the next.
+    stars = agreeing(members.select(F.col("low").alias("a"), F.col("node").alias("b"))
+                     .union(members.select("node", "high")))
+    links = confirmed(stars.groupBy("b").agg(F.max(F.struct("equal", "a")).alias("best")).select("best.a", "b"))
+    found = save(connected_components(links), "minhash-found")
+    apart = confirmed(component(component(stars, "a", "ca"), "b", "cb").where("ca <> cb").select("a", "b"))
+    links = links.union(apart)
+    found = save(connected_components(links), "minhash-found")
+
     members = component(members, "node", "part")
     parts = members.groupBy("bucket", "part").agg(F.count("*").alias("n"))
     mixed = parts.groupBy("bucket").agg(F.max(F.struct("n", "part")).alias("top"), F.count("*").alias("parts"))
-    members = save(members.join(mixed.where("parts > 1").select("bucket", F.col("top.part").alias("top")), "bucket"), "minhash-mixed")
-    others = members.where("part <> top").select("bucket", F.col("node").alias("other"), F.col("part").alias("other_part"), F.col("n_shingles").alias("other_n"))
+    members = save(members.join(mixed.where("parts > 1").select("bucket", F.col("top.part").alias("top")), "bucket")
+                   .join(nodes.select("node", "sketch"), "node"), "minhash-mixed")
+    others = members.where("part <> top").select("bucket", F.col("node").alias("other"), F.col("part").alias("other_part"), F.col("n_shingles").alias("other_n"), F.col("sketch").alias("other_sketch"))
     rest = members.join(others, "bucket").where(
         f"part <> other_part and (part = top or node < other) and node not in (low, high) and other not in (low, high) and {alike}")
-    more = confirmed(agreeing(apart.union(rest.select("node", "other"))))
-    classes = connected_components(first.union(more)) if not more.isEmpty() else found
+    rest = confirmed(agreeing(rest.select(F.col("node").alias("a"), F.col("other").alias("b"))))
+    classes = found if rest.isEmpty() else connected_components(links.union(rest))
 
     named = texts.select("doc_id", "node").join(classes, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = named.groupBy("component").agg(F.min("doc_id").alias("least"))
