@@ -81,7 +81,8 @@ def read_token_table(spark: SparkSession, path: str) -> DataFrame:
     table = spark.read.parquet(path)
     parts = table.groupBy("part").agg(F.sum("n_tokens").alias("size"))
     before = F.coalesce(F.sum("size").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    return table.join(parts.select("part", before.alias("before")), "part").select(
+    # One row for each task that wrote: small enough to send to every reader, so that the ids stay where they are.
+    return table.join(F.broadcast(parts.select("part", before.alias("before"))), "part").select(
         "doc_id", (F.col("before") + F.col("part_start")).alias("start"), "n_tokens", "ids")
 
 

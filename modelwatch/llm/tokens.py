@@ -17,6 +17,12 @@ _REMEMBERED = 400_000
 _LONG = 100
 
 
+def _hidden_bytes() -> dict[int, str]:
+    """The letters by which byte-level vocabularies write bytes that do not print, in the order of those bytes."""
+    shown = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    return {byte: chr(256 + n) for n, byte in enumerate(b for b in range(256) if b not in shown)}
+
+
 class WordTokenizer:
     """Encodes texts with the tokenizers library, each distinct word once.
 
@@ -35,16 +41,17 @@ class WordTokenizer:
         self._known: dict[str, bytes] = {}
         ids = lambda text: self._tokenizer.encode(text, add_special_tokens=False).ids
         self._lower = ids("A") == ids("a")
-        self._space = "" if ids(" a") == ids("a") else "\u0120"  # how byte-level vocabularies write a space
+        self._spaced = ids(" a") != ids("a")
+        self._plain, self._hidden = self._tokenizer.normalizer is None, _hidden_bytes()
 
     def _learn(self, words: set[str]) -> None:
         known, rest, model = self._known, [], self._model
         for word in words:
             letters = word[1:] if word[0] == " " else word
-            if letters.isascii() and letters.isalpha():  # one pre-token: the model alone gives its ids
-                spelled = letters.lower() if self._lower else letters
-                tokens = model.tokenize(spelled if letters is word else self._space + spelled)
-                known[word] = array("I", [t.id for t in tokens]).tobytes()
+            if letters.isalpha() and (letters.isascii() or self._plain):  # one pre-token: the model alone gives its ids
+                spelled = word if self._spaced else letters
+                spelled = (spelled.lower() if self._lower else spelled).encode().decode("latin-1").translate(self._hidden)
+                known[word] = array("I", [t.id for t in model.tokenize(spelled)]).tobytes()
             else:
                 rest.append(word)
         for at in range(0, len(rest), 4096):
