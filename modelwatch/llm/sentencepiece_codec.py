@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,7 +18,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 SPACE = "▁"
-_BATCH = 256
+_BATCH = 1024
+_WORD = re.compile(r" +[^ ]+(?: +\Z)?| +")
+_REMEMBERED = 300_000
+_LONG = 100
 
 
 def _merges(pieces: dict[str, int], scores: list[float]) -> list[tuple[str, str]]:
@@ -66,6 +70,53 @@ def build_tokenizer(model: bytes):
     return tokenizer
 
 
+class PieceEncoder:
+    """Encodes batches of texts on several threads, each distinct word once while it is remembered.
+
+    New words of a batch are strung together into texts; ids whose piece begins with the marker tell where each word
+    starts. Models that change characters or white space first, or whose pieces reach over a space, get the texts
+    themselves.
+    """
+
+    def __init__(self, model: bytes, threads: int):
+        os.environ["TOKENIZERS_PARALLELISM"] = "true"
+        os.environ["RAYON_NUM_THREADS"] = str(threads)
+        from sentencepiece import sentencepiece_model_pb2
+
+        self._tokenizer = build_tokenizer(model)
+        spec = sentencepiece_model_pb2.ModelProto.FromString(model).normalizer_spec
+        self._by_word = bool(spec.add_dummy_prefix and not spec.remove_extra_whitespaces and not spec.precompiled_charsmap and self._tokenizer.pre_tokenizer)
+        self._starts = np.array([(self._tokenizer.id_to_token(k) or "").startswith(SPACE) for k in range(self._tokenizer.get_vocab_size())])
+        self._known: dict[str, bytes] = {}
+
+    def _batch(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, "<u4") for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of each text as unsigned 32-bit integers."""
+        if not self._by_word:
+            return self._batch(texts)
+        known = self._known
+        if len(known) > _REMEMBERED:
+            known.clear()
+        # The model puts a space before a text, and every other word has one; only spaces at the end stay with theirs.
+        # A text that holds the marker itself is one word, as spaces next to it may join it.
+        split = [[" " + t] if SPACE in t else _WORD.findall(" " + t) if t else [] for t in texts]
+        new = list(set().union(*split).difference(known))
+        odd = [w for w in new if w[1:2] == " " or w[-1] == " " or SPACE in w]
+        known.update(zip(odd, (i.tobytes() for i in self._batch([w[1:] for w in odd]))))
+        new = [w for w in new if w not in known]
+        groups = [new[at:at + 1000] for at in range(0, len(new), 1000)]
+        for group, ids in zip(groups, self._batch(["".join(g)[1:] for g in groups])):
+            data, starts = ids.tobytes(), [*(4 * np.flatnonzero(self._starts[ids])).tolist(), 4 * len(ids)]
+            known.update(zip(group, (data[a:b] for a, b in zip(starts, starts[1:]))))
+        encoded = [np.frombuffer(b"".join(map(known.__getitem__, words)), "<u4") for words in split]
+        for word in odd + new:
+            if len(word) > _LONG:
+                del known[word]
+        return encoded
+
+
 class PieceDecoder:
     """Turns ids back into text: each piece as its bytes, the marker as a space, without the space put first."""
 
@@ -95,21 +146,20 @@ def encode_documents(docs: DataFrame, model: bytes, threads: int = 2, with_ids:
     names = ["doc_id", "n_tokens", "ids_crc32", "same_ids", "decodes_back", *["ids"] * with_ids]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "true"
-        os.environ["RAYON_NUM_THREADS"] = str(threads)
         from sentencepiece import SentencePieceProcessor
 
-        tokenizer, original, decoder = build_tokenizer(model), SentencePieceProcessor(model_proto=model), PieceDecoder(model)
+        encoder, original, decoder = PieceEncoder(model, threads), SentencePieceProcessor(model_proto=model), PieceDecoder(model)
         for batch in batches:
             for at in range(0, batch.num_rows, _BATCH):
                 part = batch.slice(at, _BATCH)
                 texts = [t or "" for t in part["text"].to_pylist()]
-                ids = [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-                same = [a == b for a, b in zip(ids, original.encode(texts, num_threads=threads))]
-                back = [decoder.decode(i) == t for i, t in zip(ids, texts)]
-                sums = [zlib.crc32(np.array(i, "<u4")) for i in ids]
-                columns = [part["doc_id"], pa.array([len(i) for i in ids], pa.int64()), pa.array(sums, pa.int64()), pa.array(same), pa.array(back)]
-                yield pa.RecordBatch.from_arrays([*columns, *[pa.array(ids, pa.list_(pa.int32()))] * with_ids], names)
+                encoded = encoder.encode(texts)
+                theirs = original.encode(texts, num_threads=threads)
+                same = [array("I", b).tobytes() == a.tobytes() for a, b in zip(encoded, theirs)]
+                back = [decoder.decode(b if s else a.tolist()) == t for a, b, s, t in zip(encoded, theirs, same, texts)]
+                sums = [zlib.crc32(e) for e in encoded]
+                columns = [part["doc_id"], pa.array([len(e) for e in encoded], pa.int64()), pa.array(sums, pa.int64()), pa.array(same), pa.array(back)]
+                yield pa.RecordBatch.from_arrays([*columns, *[pa.array([e.view(np.int32) for e in encoded], pa.list_(pa.int32()))] * with_ids], names)
 
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_tokens long, ids_crc32 long, same_ids boolean, decodes_back boolean"
     return docs.select("doc_id", "text").mapInArrow(run, schema + ", ids array<int>" * with_ids)
