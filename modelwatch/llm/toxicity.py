@@ -123,7 +123,7 @@ def train_toxicity(labelled: DataFrame, max_rows: int = 20_000, n_features: int
                 [batch["toxic"], pa.array([_features(t.as_py(), slots) for t in batch["text"]], pa.list_(pa.int32()))], ["toxic", "features"])
 
     rows = sample.select("text", "toxic").mapInArrow(present, "toxic int, features array<int>").toPandas()
-    weights, bias = _logistic([np.asarray(f) for f in rows.features], rows.toxic.to_numpy(), ratios, penalty)
+    weights, bias = _logistic([np.asarray(f, np.int64) for f in rows.features], rows.toxic.to_numpy(), ratios, penalty)
     return ToxicityModel(buckets, weights, bias)
 
 
