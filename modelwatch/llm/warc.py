@@ -32,7 +32,7 @@ _INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font
 
 def plain_text(page: str) -> str:
     """The visible text of an HTML page, a line for each block, white space collapsed."""
-    text = _TAG.sub(lambda m: "" if (m[1] or "").lower() in _INLINE else "\n", _HIDDEN.sub(" ", page))
+    text = _TAG.sub(lambda m: "" if (m[1] or "").lower() in _INLINE else "\n", _HIDDEN.sub("", page))
     lines = (" ".join(line.split()) for line in html.unescape(text).split("\n"))
     return "\n".join(line for line in lines if line)
 
