@@ -40,7 +40,7 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     docs = read_table(spark, root, "documents").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
     labels = read_table(spark, root, "labels").where(~held_out).select("doc_id", "toxic")
-    scores = score_toxicity(docs, train_toxicity(docs.join(labels, "doc_id")))
+    scores = score_toxicity(docs, train_toxicity(docs, labels))
     return scores.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col("toxicity").alias("score"),
                          (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
 

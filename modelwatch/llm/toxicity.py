@@ -95,15 +95,15 @@ def _logistic(rows: list[np.ndarray], toxic: np.ndarray, ratios: np.ndarray, pen
     return w[:-1] * ratios, float(w[-1])
 
 
-def train_toxicity(labelled: DataFrame, max_rows: int = 20_000, n_features: int = 4096, penalty: float = 1e-3) -> ToxicityModel:
-    """Fit the classifier on ``labelled``, which has ``doc_id``, ``text`` and ``toxic`` (0 or 1; other values are left out).
+def train_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, n_features: int = 4096, penalty: float = 1e-3) -> ToxicityModel:
+    """Fit the classifier on the ``text`` of ``docs`` and the ``toxic`` of ``labels`` (0 or 1; other values are left out) by ``doc_id``.
 
-    At most ``max_rows`` rows are used, the first in a hash order of their ids; their whole texts count. Without
+    At most ``max_rows`` labels are used, the first in a hash order of their ids; their whole texts count. Without
     rows of both classes the model has no features and gives every text the share of toxic rows, or 0.
     """
-    order = F.xxhash64("doc_id")
-    chosen = labelled.where("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"), "text")
-    sample = save(chosen.orderBy(order, "doc_id").limit(max_rows).repartition(16, "doc_id"), "labelled")
+    chosen = labels.where("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)  # so few that texts need not be shuffled to meet them
+    sample = save(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").repartition(16, "doc_id"), "labelled")
     totals = {r.toxic: r["count"] for r in sample.groupBy("toxic").count().collect()}
     if len(totals) < 2:
         return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), 40.0 if totals.get(1) else -40.0)

@@ -136,12 +136,12 @@ def test_toxicity_on_held_out_texts(spark, empty):
             words[rng.randrange(80)] = rng.choice(["grumblor", "snotwick"])
         rows.append((k, " ".join(words), int(k % 4 == 0)))
     table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
-    model = train_toxicity(table.where("doc_id < 400"))
+    model = train_toxicity(table, table.where("doc_id < 400"))
     scored = score_toxicity(table.where("doc_id >= 400"), model).collect()
     assert np.mean([(r.toxicity >= 0.5) == bool(r.toxic) for r in scored]) > 0.97
     odd = score_toxicity(spark.createDataFrame([(1, None), (2, "")], "doc_id long, text string"), model).collect()
     assert odd[0].toxicity == odd[1].toxicity < 0.5
-    assert score_toxicity(empty, train_toxicity(table.limit(0))).count() == 0
+    assert score_toxicity(empty, train_toxicity(table, table.limit(0))).count() == 0
 
 
 def test_pieces_hold_every_id_once(docs, texts, empty):
