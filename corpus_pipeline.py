@@ -22,8 +22,7 @@ from modelwatch.sources.tables import read_table
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that a classifier trained on ``labels`` finds more likely clean than toxic."""
-    labels = read_table(spark, sf_dir, "labels").select("doc_id", "toxic")
-    model = train_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = train_toxicity(docs, read_table(spark, sf_dir, "labels"))
     return score_toxicity(docs, model).where("toxicity < 0.5").select(docs.columns)
 
 
