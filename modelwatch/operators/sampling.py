@@ -20,18 +20,11 @@ def split_column(seed: int, key: str | Column, test_fraction: float) -> Column:
     return F.when(hash_fraction(seed, key) < test_fraction, F.lit("test")).otherwise(F.lit("train"))
 
 
-def stratified_split(df: DataFrame, seed: int, key: str, test_fraction: float, column: str = "split") -> DataFrame:
-    """Add 'train'/'test' so that exactly floor(N * test_fraction) rows are test, spread evenly in seeded-hash order.
-
-    Rows are ranked by a seeded hash of the key (ties by the key) with the
-    distributed running count, and row r is test when floor(r*f) > floor((r-1)*f).
-    The result depends only on the seed and the set of keys, so reruns,
-    partitionings and column choices agree, and the test share is within 1/N
-    of the fraction.
+def one_in_block_split(seed: int, index: str | Column, block: int) -> Column:
+    """'test' for one row of every ``block`` consecutive indices, picked by a seeded hash of the block, else 'train'.
+
+    The share is exact over gapless indices, and no row's side depends on which other rows there are.
     """
-    from modelwatch.operators.metrics import running_sums
-    hashed = df.withColumn("_h", F.xxhash64(F.lit(seed), F.col(key)))
-    ranked = running_sums(hashed, [], "_h", [], tie_cols=[key], with_rank=True)
-    r = F.col("rank").cast("double")
-    test = F.floor(r * test_fraction) > F.floor((r - 1) * test_fraction)
-    return ranked.withColumn(column, F.when(test, F.lit("test")).otherwise(F.lit("train"))).drop("_h", "rank")
+    col = F.col(index) if isinstance(index, str) else index
+    picked = F.pmod(F.xxhash64(F.lit(seed), F.floor(col / block)), F.lit(block))
+    return F.when(picked == F.pmod(col, F.lit(block)), F.lit("test")).otherwise(F.lit("train"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from modelwatch.operators.ingest import null_nan
-from modelwatch.operators.sampling import stratified_split
+from modelwatch.operators.sampling import one_in_block_split, split_column
 from modelwatch.plans.common import DRIFT_ATTRIBUTES
 from modelwatch.session import new_output_dir
 from modelwatch.sources.tables import read_table
@@ -64,20 +64,20 @@ def approx_profile(spark: SparkSession, root: str, rsd: float = 0.02, accuracy:
                        F.col("_q")[1].alias("q50"), F.col("_q")[2].alias("q75"), "min_value", "max_value")
 
 
-def export_training_csv(spark: SparkSession, root: str, test_fraction: float = 0.2, seed: int = 17) -> DataFrame:
+def export_training_csv(spark: SparkSession, root: str, one_in: int = 5, seed: int = 17) -> DataFrame:
     """Write the baseline as headerless CSV (label first, then the 23 features) into train and test folders."""
     from modelwatch.sources.csv_io import csv_line
     base = read_table(spark, root, "reference_rows")
-    rows = stratified_split(base, seed, "row_index", test_fraction).select(
-        "row_index", "split", csv_line(["default_next_month", *CREDIT_FEATURES]).alias("line"))
+    rows = base.select(
+        "row_index", one_in_block_split(seed, "row_index", one_in).alias("split"), csv_line(["default_next_month", *CREDIT_FEATURES]).alias("line"))
     out = new_output_dir(spark, "training-csv")
     rows.select("split", F.col("line").alias("value")).write.mode("overwrite").partitionBy("split").text(out)
     return rows
 
 
 def train_test_split(spark: SparkSession, root: str, test_fraction: float = 0.3, seed: int = 42) -> DataFrame:
-    """Seeded split of labelled price inferences: exactly 30% test, fixed by the seed and the set of IDs."""
+    """Seeded split of labelled price inferences: about 30% test, each ID's side fixed by the seed and the ID alone."""
     rows = read_table(spark, root, "price_inferences")
     rows = null_nan(rows.select("inference_id", "medv_gt")).where(F.col("medv_gt").isNotNull())
-    return stratified_split(rows, seed, "inference_id", test_fraction).select("inference_id", "split")
+    return rows.select("inference_id", split_column(seed, "inference_id", test_fraction).alias("split"))
 

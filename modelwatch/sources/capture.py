@@ -38,7 +38,7 @@ def _parsed(records: DataFrame, width: int) -> DataFrame:
     values = F.transform(lines, lambda ln: F.transform(F.split(ln, ","), lambda v: F.trim(v).try_cast("double")))
     good_lines = F.forall(values, lambda v: (F.size(v) == width) & F.forall(v, lambda x: x.isNotNull()))
     out = F.from_json(F.col("capture_data.endpoint_output.data"), "array<array<double>>", {"mode": "PERMISSIVE"})
-    reason = (F.when(inp["observed_content_type"] != "text/csv", F.lit(UNSUPPORTED_CONTENT_TYPE))
+    reason = (F.when(~inp["observed_content_type"].eqNullSafe("text/csv"), F.lit(UNSUPPORTED_CONTENT_TYPE))
               .when(inp["data"].isNull() | ~good_lines, F.lit(BAD_REQUEST_LINE))
               .when(out.isNull(), F.lit(UNPARSABLE_RESPONSE))
               .when(F.size(out) != F.size(values), F.lit(ROW_COUNT_MISMATCH)))
@@ -50,14 +50,14 @@ def capture_inferences(records: DataFrame, width: int = 10) -> DataFrame:
     parsed = _parsed(records, width).where(F.col("reason").isNull())
     meta = F.col("event_metadata")
     base_id = F.coalesce(meta["inference_id"], meta["event_id"])
-    ts = F.to_timestamp(meta["inference_time"], "yyyy-MM-dd'T'HH:mm:ss.SSSX")
+    ts = F.try_to_timestamp(meta["inference_time"], F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSX"))
     rows = parsed.select(base_id.alias("_id"), ts.alias("inference_timestamp"),
                          F.posexplode(F.arrays_zip(F.col("_values").alias("f"), F.col("_out").alias("p")))
                          .alias("line", "z"))
     return rows.select(F.concat_ws("-", "_id", F.col("line").cast("string")).alias("inference_id"),
                        "inference_timestamp",
                        *[F.col("z.f")[i].alias(f"feature_{i + 1}") for i in range(width)],
-                       F.col("z.p")[0].alias("prediction_0"), F.col("z.p")[1].alias("prediction_1"))
+                       F.get(F.col("z.p"), 0).alias("prediction_0"), F.get(F.col("z.p"), 1).alias("prediction_1"))
 
 
 def rejected_counts(records: DataFrame, width: int = 10) -> DataFrame:

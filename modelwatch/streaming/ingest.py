@@ -55,16 +55,18 @@ def ingest_micro_batch(batch: DataFrame, epoch: int, out: str, columns: Sequence
     clean.where(reason.isNotNull()).select(*raw, reason.alias("reason")) \
         .write.mode("overwrite").parquet(f"{out}/quarantine/epoch={epoch}")
     winners = accepted_inferences(batch, cols)
-    previous = read_candidates(spark, f"{out}/candidates")
+    # With a schema, batches that accepted nothing and so wrote no file can be read too.
+    stored = T.StructType([*winners.schema.fields]).add("epoch", "integer")
+    previous = read_candidates(spark, f"{out}/candidates", stored)
     if previous is not None:
         previous = previous.where(F.col("epoch") < epoch)
         prior = previous.select("inference_id", F.col("received_at").alias("_r0"),
-                                F.col("prediction_1").alias("_p0"))
+                                F.col("prediction_1").alias("_p0"), F.xxhash64(*raw).alias("_h0"))
         # Keep a winner only when no earlier batch holds an earlier (or equally early and
-        # at least as confident) row of its ID; the reader settles remaining ties.
-        beaten = winners.join(prior, "inference_id", "inner").where(
+        # more confident) row of its ID, or the same row; the reader settles remaining ties.
+        beaten = winners.withColumn("_h", F.xxhash64(*raw)).join(prior, "inference_id", "inner").where(
             (F.col("_r0") < F.col("received_at"))
-            | ((F.col("_r0") == F.col("received_at")) & (F.col("_p0") > F.col("prediction_1"))))
+            | ((F.col("_r0") == F.col("received_at")) & ((F.col("_p0") > F.col("prediction_1")) | (F.col("_h0") == F.col("_h")))))
         kept = winners.join(beaten.select("inference_id").distinct(), "inference_id", "left_anti")
         dups = winners.join(kept.select("inference_id"), "inference_id", "left_anti")
     else:
@@ -75,7 +77,7 @@ def ingest_micro_batch(batch: DataFrame, epoch: int, out: str, columns: Sequence
     lost = in_batch_dups if dups is None else in_batch_dups.unionByName(dups.select(*raw))
     lost.withColumn("reason", F.lit(DUPLICATE_ID)).write.mode("append").parquet(
         f"{out}/quarantine/epoch={epoch}")
-    return spark.read.parquet(f"{out}/candidates/epoch={epoch}")
+    return spark.read.schema(winners.schema).parquet(f"{out}/candidates/epoch={epoch}")
 
 
 def read_accepted(spark: SparkSession, out: str, columns: Sequence[str] | None = None) -> DataFrame:

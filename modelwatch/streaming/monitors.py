@@ -11,6 +11,7 @@ lateness, and may arrive before their inference.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -124,7 +125,7 @@ def read_scores(spark: SparkSession, out: str) -> DataFrame:
 
 
 def alerts_micro_batch(batch: DataFrame, epoch: int, out: str, labels: DataFrame, base: DataFrame,
-                                   rules: DataFrame) -> None:
+                       rules: DataFrame, first_day: date | None = None, last_day: date | None = None) -> None:
     """Ingest the batch and re-evaluate only what it can change, then re-fold the cooldown.
 
     Threshold breaches are recomputed for the days the batch touched. A row
@@ -134,12 +135,10 @@ def alerts_micro_batch(batch: DataFrame, epoch: int, out: str, labels: DataFrame
     with dynamic partition overwrite (a marker row per recomputed day clears a
     day that no longer fires); the cooldown fold then runs over all breaches,
     which are bounded by the evaluation grid, and the alert table is rewritten.
+    ``first_day`` and ``last_day`` limit the days that lookback rules are evaluated for; without them all are.
     """
-    from datetime import date, timedelta
-
     from modelwatch.operators.alerts import cooldown
-    from modelwatch.plans.alerts import (FIRST_EVALUATION, LAST_EVALUATION, alert_lookback_of, alert_threshold_of,
-                                         lookback_rules)
+    from modelwatch.plans.alerts import alert_lookback_of, alert_threshold_of, lookback_rules
     from modelwatch.plans.common import DRIFT_ATTRIBUTES
     spark = batch.sparkSession
     written = ingest_micro_batch(batch, epoch, out)
@@ -156,10 +155,8 @@ def alerts_micro_batch(batch: DataFrame, epoch: int, out: str, labels: DataFrame
 
         longest = max([r.lookback_minutes for r in lookback_rules(rules).select("lookback_minutes").collect()] or [0])
         reach = -(-int(longest) // (24 * 60))
-        first_day = date.fromisoformat(FIRST_EVALUATION[:10])
-        last_day = date.fromisoformat(LAST_EVALUATION[:10]) - timedelta(days=1)
         eval_days = sorted({d + timedelta(days=k) for d in touched for k in range(reach + 1)
-                            if first_day <= d + timedelta(days=k) <= last_day})
+                            if (first_day or date.min) <= d + timedelta(days=k) <= (last_day or date.max)})
         if eval_days:
             lo, hi = eval_days[0], eval_days[-1]
             need = [lo - timedelta(days=k) for k in range(1, reach + 2)] + \
