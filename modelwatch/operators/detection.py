@@ -9,6 +9,7 @@ of the top-left corner of their intersection).
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -117,7 +118,7 @@ def clean_annotations(labels: DataFrame, sizes: DataFrame, min_share: float = 0.
                       max_boxes: int = 7) -> tuple[DataFrame, DataFrame]:
     """Drop nested boxes, then tiny ones; reject sparse and crowded images.
 
-    Returns (kept boxes, rejected images with reason).
+    Returns (kept boxes, rejected images with reason). ``sizes`` lists the images; one without boxes is sparse.
     """
     kept = drop_nested(labels)
     sized = kept.join(sizes.select("image_id", "width", "height"), "image_id", "inner")
@@ -126,8 +127,7 @@ def clean_annotations(labels: DataFrame, sizes: DataFrame, min_share: float = 0.
     per_image = big.groupBy("image_id").agg(F.sum("share").alias("coverage"), F.count(F.lit(1)).alias("n"))
     verdict = per_image.select("image_id", F.when(F.col("coverage") < min_coverage, F.lit("low_coverage"))
                                .when(F.col("n") > max_boxes, F.lit("too_many_boxes")).alias("reason"))
-    with_boxes = labels.select("image_id").distinct()
-    emptied = with_boxes.join(per_image, "image_id", "left_anti").select(
+    emptied = sizes.select("image_id").join(per_image, "image_id", "left_anti").select(
         "image_id", F.lit("low_coverage").alias("reason"))
     rejected = verdict.where(F.col("reason").isNotNull()).unionByName(emptied)
     out = big.join(verdict.where(F.col("reason").isNull()).select("image_id"), "image_id", "left_semi")
@@ -224,15 +224,16 @@ def average_precision(curve: DataFrame, n_labels: DataFrame, classes: Sequence[i
     return per.unionByName(mean)
 
 
-def rescale_boxes(net_boxes: DataFrame, sizes: DataFrame, net_w: int = 416, net_h: int = 416) -> DataFrame:
+def rescale_boxes(net_boxes: DataFrame, sizes: DataFrame | None = None, net_w: int = 416, net_h: int = 416) -> DataFrame:
     """Undo letterbox padding: corners given as fractions of the network input to image pixels.
 
     ``net_boxes`` has image_id, box_index and fx_min, fy_min, fx_max, fy_max;
     the image is scaled to fit the network keeping its aspect ratio, so the
     padded side is removed and the rest stretched back. Corners are
-    truncated to integers; there is no clipping.
+    truncated to integers; there is no clipping. Without ``sizes``, the boxes
+    carry their image's width and height.
     """
-    j = net_boxes.join(sizes.select("image_id", "width", "height"), "image_id", "inner")
+    j = net_boxes if sizes is None else net_boxes.join(sizes.select("image_id", "width", "height"), "image_id", "inner")
     W, H = F.col("width").cast("double"), F.col("height").cast("double")
     fit_w = F.lit(net_w) / W < F.lit(net_h) / H
     new_w = F.when(fit_w, F.lit(float(net_w))).otherwise(W * net_h / H)
@@ -326,3 +327,38 @@ def decode_grid(cells: DataFrame, obj_threshold: float = 0.5, net_w: int = 416,
                            (cx - w / 2).alias("x"), (cy - h / 2).alias("y"), w.alias("w"), h.alias("h"),
                            best.cast("int").alias("class_id"), (obj / total).alias("score"))
     return decoded.where(F.col("objectness") > obj_threshold)
+
+
+def detect_objects(outputs: DataFrame, obj_threshold: float = 0.5, nms_threshold: float = 0.45, n_classes: int = 20,
+                   net: int = 416) -> DataFrame:
+    """Final boxes in image pixels from a detector's raw grids.
+
+    ``outputs`` has output_id, image_id, image_width, image_height, scale_index, grid_h, grid_w and grid_output (cells
+    row by row, each with 3 anchors of 5 + ``n_classes`` values). Background anchors are left out before a grid is
+    taken apart, so rows grow with the objects, not with the grids. Null grids have no boxes.
+    """
+    size = 5 + n_classes
+    floor = math.log(obj_threshold / (1 - obj_threshold)) - 1e-6  # decoding applies the exact threshold
+    anchors = F.sequence(F.lit(0), F.col("grid_h") * F.col("grid_w") * 3 - 1)
+    found = outputs.select("output_id", "image_id", F.col("image_width").alias("width"), F.col("image_height").alias("height"),
+                           F.col("scale_index").alias("scale"), "grid_h", "grid_w", "grid_output",
+                           F.explode(F.filter(anchors, lambda i: F.get("grid_output", i * size + 4) > floor)).alias("i"))
+    place = F.struct("output_id", F.floor(F.col("i") / (F.col("grid_w") * 3)).cast("int").alias("grid_row"),
+                     (F.floor(F.col("i") / 3) % F.col("grid_w")).cast("int").alias("grid_col"), (F.col("i") % 3).alias("anchor"),
+                     "width", "height")
+    cells = found.select(F.struct("image_id", place.alias("at")).alias("image_id"), "scale", "grid_h", "grid_w", place["grid_row"].alias("row"),
+                         place["grid_col"].alias("col"), place["anchor"].alias("anchor"),
+                         F.slice("grid_output", F.col("i") * size + 1, size).cast("array<double>").alias("out"))
+    boxes = decode_grid(cells, obj_threshold, net, net)
+    at = F.col("image_id.at")
+    index = F.struct(at["output_id"].alias("output_id"), at["grid_row"].alias("grid_row"), at["grid_col"].alias("grid_col"),
+                     at["anchor"].alias("anchor"), "class_id", "score")
+    pixels = rescale_boxes(boxes.select(F.col("image_id.image_id").alias("image_id"), at["width"].alias("width"), at["height"].alias("height"),
+                                        index.alias("box_index"), F.col("x").alias("fx_min"), F.col("y").alias("fy_min"),
+                                        (F.col("x") + F.col("w")).alias("fx_max"), (F.col("y") + F.col("h")).alias("fy_max")), None, net, net)
+    dets = pixels.select("image_id", "box_index", F.col("box_index.class_id").alias("class_id"), F.col("box_index.score").alias("confidence"),
+                         F.col("xmin").alias("x"), F.col("ymin").alias("y"), (F.col("xmax") - F.col("xmin")).alias("w"),
+                         (F.col("ymax") - F.col("ymin")).alias("h"))
+    return non_max_suppression(dets, nms_threshold).select(
+        "image_id", *[F.col(f"box_index.{c}").alias(c) for c in ("output_id", "grid_row", "grid_col", "anchor")],
+        "class_id", "confidence", "x", "y", "w", "h")

@@ -3,20 +3,17 @@
 Positive-class attribution rows feed the importance jobs. LIME explains one
 row at a time: binary masks switch features off (to a baseline value),
 the model scores every perturbed copy, and a weighted ridge regression of
-the score on the mask bits gives each feature's attribution. Masks come from
-a hash of (seed, id, sample, feature), so results do not depend on
-partitioning. Rows are perturbed in place: the copies of a row stay in the
-row's partition, and the per-row fit groups by the ID the rows are already
-partitioned by.
+the score on the mask bits gives each feature's attribution. Copies live
+only within an Arrow batch, so explaining a table moves no rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,67 +30,40 @@ def positive_class_rows(explanations: DataFrame, predicted_attribute: str = "pre
                               & F.col("explainer_score").isNotNull())
 
 
-def mask_bit(seed: int, row_id: Column, sample: Column, feature: int) -> Column:
-    """1 keeps the feature, 0 switches it off; sample 0 keeps everything."""
-    h = F.pmod(F.xxhash64(F.lit(seed), row_id, sample, F.lit(feature)), F.lit(2))
-    return F.when(sample == 0, F.lit(1)).otherwise(h.cast("int"))
+_ROWS = 8  # rows whose copies are scored together: few enough for a processor's cache
 
 
-def perturb(rows: DataFrame, features: Sequence[str], off_values: Column, n_samples: int, seed: int = 5,
-            id_col: str = "inference_id") -> DataFrame:
-    """``n_samples`` copies per row (sample 0 the original), with masked features set to their off value.
+def explain_rows(rows: DataFrame, features: Sequence[str], score: Callable[[np.ndarray], np.ndarray],
+                 off_values: Sequence[float], n_samples: int = 1000, seed: int = 5, id_col: str = "inference_id",
+                 predicted_attribute: str = "prediction_1", kernel_width: float = 0.75, alpha: float = 1.0) -> DataFrame:
+    """LIME for every row: one attribution per feature from ``n_samples`` perturbed copies.
 
-    ``off_values`` is a struct column with one field per feature. Adds
-    ``sample`` and ``bits`` (array of 0/1 in feature order).
+    ``score`` maps a matrix of copies (NaN for NULL) to one score each; a switched-off feature takes its value in
+    ``off_values``. Copies are made, scored and fitted within an Arrow batch and never become rows. All rows share
+    one set of masks, so the ridge regression is solved once per task and results do not depend on partitioning.
     """
-    copies = rows.withColumn("sample", F.explode(F.sequence(F.lit(0), F.lit(n_samples - 1))))
-    bits = F.array(*[mask_bit(seed, F.col(id_col), F.col("sample"), i) for i in range(len(features))])
-    copies = copies.withColumn("bits", bits)
-    return copies.withColumns({f: F.when(F.col("bits")[i] == 1, F.col(f)).otherwise(off_values.getField(f))
-                               for i, f in enumerate(features)})
+    names, k = list(features), len(features)
 
-
-def ridge_attributions(scored: DataFrame, features: Sequence[str], score_col: str = "score",
-                       id_col: str = "inference_id", predicted_attribute: str = "prediction_1",
-                       kernel_width: float = 0.75, alpha: float = 1.0) -> DataFrame:
-    """Per row: weighted ridge of the score on the mask bits; one attribution row per feature.
-
-    Each row's copies are gathered into arrays (a fixed number per row), and
-    every Arrow batch of rows is fitted with one stacked linear solve.
-    """
-    names = list(features)
-    k = len(names)
-    per_row = (scored.groupBy(id_col)
-               .agg(F.collect_list("bits").alias("X"), F.collect_list(F.col(score_col)).alias("y")))
-
-    def fit(batches):
+    def run(batches):
+        bits = np.random.default_rng(seed).integers(0, 2, size=(n_samples, k)).astype(bool)
+        bits[0] = True
+        w = np.exp(-((1.0 - bits.mean(axis=1)) ** 2) / kernel_width ** 2)
+        centred = bits - np.average(bits, axis=0, weights=w)
+        weighted = centred * w[:, None]
+        solve = np.linalg.solve(weighted.T @ centred + alpha * np.eye(k), weighted.T)
         for pdf in batches:
-            if pdf.empty:
-                continue
-            X = np.stack([np.vstack(x) for x in pdf["X"]]).astype(float)
-            y = np.stack([np.asarray(v, dtype=float) for v in pdf["y"]])
-            w = np.exp(-((1.0 - X.mean(axis=2)) ** 2) / kernel_width ** 2)
-            ws = w.sum(axis=1, keepdims=True)
-            xm = (w[:, :, None] * X).sum(axis=1) / ws
-            ym = (w * y).sum(axis=1, keepdims=True) / ws
-            Xc, yc = X - xm[:, None, :], y - ym
-            Xw = Xc * w[:, :, None]
-            A = np.einsum("nsi,nsj->nij", Xw, Xc) + alpha * np.eye(k)[None]
-            b = np.einsum("nsi,ns->ni", Xw, yc)
-            beta = np.linalg.solve(A, b[:, :, None])[:, :, 0]
-            yield pd.DataFrame({
-                "inference_id": np.repeat(pdf[id_col].to_numpy(), k), "explainer_algo": "lime",
-                "explainer_attribute": np.tile(names, len(pdf)), "explainer_score": beta.reshape(-1),
-                "explainer_predicted_attribute": predicted_attribute})
-
-    return per_row.mapInPandas(fit, EXPLANATION_SCHEMA)
-
-
-TEXT_EXPLANATION_SCHEMA = T.StructType([
-    T.StructField("inference_id", T.StringType()), T.StructField("explainer_algo", T.StringType()),
-    T.StructField("explainer_attribute", T.StringType()), T.StructField("explainer_score", T.DoubleType()),
-    T.StructField("explainer_predicted_attribute", T.StringType()),
-])
+            values = pdf[names].to_numpy(dtype=float)
+            for at in range(0, len(values), _ROWS):
+                part = values[at:at + _ROWS]
+                copies = np.where(bits, part[:, None, :], np.asarray(off_values, dtype=float))
+                y = score(copies.reshape(-1, k)).reshape(len(part), n_samples)
+                beta = (y - np.average(y, axis=1, weights=w)[:, None]) @ solve.T
+                yield pd.DataFrame({
+                    "inference_id": np.repeat(pdf[id_col].to_numpy()[at:at + _ROWS], k), "explainer_algo": "lime",
+                    "explainer_attribute": np.tile(names, len(part)), "explainer_score": beta.reshape(-1),
+                    "explainer_predicted_attribute": predicted_attribute})
+
+    return rows.select(id_col, *names).mapInPandas(run, EXPLANATION_SCHEMA)
 
 
 def explain_linear_text(doc_terms: DataFrame, coefficients: np.ndarray, intercepts: np.ndarray,
@@ -141,9 +111,9 @@ def explain_linear_text(doc_terms: DataFrame, coefficients: np.ndarray, intercep
                 A = (xc * w[:, None]).T @ xc + alpha * np.eye(idx.size)
                 beta = np.linalg.solve(A, (xc * w[:, None]).T @ (y - ym))
                 out.extend((doc, "lime", vocab[i], float(s), labels[target]) for i, s in zip(idx, beta))
-            yield pd.DataFrame(out, columns=[f.name for f in TEXT_EXPLANATION_SCHEMA.fields])
+            yield pd.DataFrame(out, columns=[f.name for f in EXPLANATION_SCHEMA.fields])
 
-    return doc_terms.select("inference_id", "idx", "tf").mapInPandas(run, TEXT_EXPLANATION_SCHEMA)
+    return doc_terms.select("inference_id", "idx", "tf").mapInPandas(run, EXPLANATION_SCHEMA)
 
 
 IMAGE_EXPLANATION_SCHEMA = T.StructType([

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
@@ -87,23 +88,14 @@ def score_with(df: DataFrame, make_model: Callable[[], Callable[[pd.DataFrame],
     return df.select(*cols).mapInPandas(run, schema)
 
 
-def logistic_score_column(model: PipelineModel, features: Sequence[str]) -> Column | None:
-    """The positive-class probability of a fitted imputer + assembler + binary logistic pipeline as a Column.
+def logistic_scorer(model: PipelineModel) -> Callable[[np.ndarray], np.ndarray]:
+    """The positive-class probability of a fitted imputer + assembler + logistic pipeline as a function of a matrix.
 
-    sigmoid(b + sum w_i * coalesce(x_i, median_i)) equals the pipeline's
-    probability but runs inside whole-stage codegen instead of row-wise
-    vector UDFs. Returns None for any other pipeline shape.
+    Columns follow the pipeline's features; NaN takes the imputer's median. It gives what the pipeline gives and
+    can be sent to executors, where perturbed copies are scored within a batch.
     """
-    from pyspark.ml.classification import LogisticRegressionModel
-    from pyspark.ml.feature import ImputerModel
-    stages = model.stages
-    if len(stages) != 3 or not isinstance(stages[0], ImputerModel) \
-            or not isinstance(stages[2], LogisticRegressionModel) or stages[2].numClasses != 2:
-        return None
-    # One row of medians, one per feature.
-    medians = stages[0].surrogateDF.first().asDict()
-    w = stages[2].coefficients.toArray()
-    z = F.lit(float(stages[2].intercept))
-    for weight, f in zip(w, features):
-        z = z + F.lit(float(weight)) * F.coalesce(F.col(f).cast("double"), F.lit(float(medians[f])))
-    return F.lit(1.0) / (F.lit(1.0) + F.exp(-z))
+    imputer, logistic = model.stages[0], model.stages[-1]
+    found = imputer.surrogateDF.first().asDict()  # one row: a median per feature
+    medians = np.array([found[c] for c in imputer.getInputCols()])
+    weights, intercept = logistic.coefficients.toArray(), float(logistic.intercept)
+    return lambda x: 1.0 / (1.0 + np.exp(-(np.where(np.isnan(x), medians, x) @ weights + intercept)))

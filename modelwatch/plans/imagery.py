@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from modelwatch.operators import detection as D
 from modelwatch.operators.masks import masks_to_boxes as _masks_to_boxes
+from modelwatch.operators.sampling import split_column
 from modelwatch.session import new_output_dir
 from modelwatch.sources.tables import read_table
+from modelwatch.sources.yolo import to_yolo, write_yolo
 
 
 def pending_assets(spark: SparkSession, root: str) -> DataFrame:
@@ -33,3 +36,26 @@ def masks_to_boxes(spark: SparkSession, root: str) -> DataFrame:
     (stored.repartitionByRange("image_id").sortWithinPartitions("image_id", "class_id", "y", "x")
      .write.mode("overwrite").json(f"{out}-json"))
     return stored
+
+
+def detector_training_set(spark: SparkSession, root: str, seed: int = 23, test_fraction: float = 0.25) -> DataFrame:
+    """Cleaned box labels of terrain masks, with each image in a train or test part, for training a detector.
+
+    Writes one label file per image under its part, the boxes as JSON annotation records and the rejected images
+    counted by reason. An image's part depends on the seed and its ID alone.
+    """
+    masks, out = read_table(spark, root, "terrain_masks"), new_output_dir(spark, "detector-training")
+    place = Window.partitionBy("image_id").orderBy("class_id", "x", "y", "w", "h")  # the regions of one image
+    regions = _masks_to_boxes(masks).withColumn("box_index", F.row_number().over(place)).drop("n_pixels")
+    regions.write.parquet(f"{out}/regions")
+    kept, rejected = D.clean_annotations(spark.read.schema(regions.schema).parquet(f"{out}/regions"), masks.select("image_id", "width", "height"))
+    rejected.groupBy("reason").agg(F.count(F.lit(1)).alias("n_images")).write.json(f"{out}/rejected")
+    relative = to_yolo(kept, masks).drop("class_id")
+    rows = kept.join(relative, ["image_id", "box_index"]).withColumn("part", split_column(seed, "image_id", test_fraction))
+    rows.write.parquet(f"{out}/boxes")
+    stored = spark.read.schema(rows.schema).parquet(f"{out}/boxes")
+    for part in ("train", "test"):
+        write_yolo(stored.where(F.col("part") == part), f"{out}/{part}")
+    record = F.struct("class_id", "x", "y", "w", "h")
+    stored.groupBy("image_id", "part").agg(F.array_sort(F.collect_list(record)).alias("boxes")).write.json(f"{out}/annotations")
+    return stored.select("image_id", "class_id", "x", "y", "w", "h", "cx", "cy", "rw", "rh", "part")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from modelwatch.operators import explain as X
 from modelwatch.operators import models as M
 from modelwatch.operators.ingest import null_nan
 from modelwatch.operators.sampling import split_column
@@ -122,30 +123,44 @@ def credit_scorecard():
     return predict
 
 
+def word_count_grader():
+    """A user's text model as plain Python: how long a transcript is, as a share of a long one."""
+    def predict(pdf: pd.DataFrame) -> pd.DataFrame:
+        words = pdf["transcription"].fillna("").str.split().str.len()
+        return pd.DataFrame({"detail": np.minimum(words / 1000, 1.0).astype(float)})
+    return predict
+
+
 def score_table(spark: SparkSession, root: str) -> DataFrame:
-    """Run a user-supplied Python model over every accepted credit inference and log its outputs beside them."""
-    rows = accepted(spark, root, ["inference_id", "inference_timestamp", "limit_bal", "pay_0", "bill_amt1"])
-    outputs = T.StructType([T.StructField("score_0", T.DoubleType()), T.StructField("score_1", T.DoubleType())])
-    return M.score_with(rows, credit_scorecard, ["limit_bal", "pay_0", "bill_amt1"], outputs,
-                        keep=["inference_id", "inference_timestamp", "limit_bal", "pay_0", "bill_amt1"])
+    """Run user-supplied Python models over every accepted credit inference and every transcript.
 
+    Both logs have the model's inputs as JSON beside its outputs, a map from output name to value.
+    """
+    def log(rows: DataFrame, name: str, model, inputs: list[str], outputs: list[str]) -> DataFrame:
+        schema = T.StructType([T.StructField(o, T.DoubleType()) for o in outputs])
+        scored = M.score_with(rows, model, inputs, schema, keep=["inference_id", "inference_timestamp", *inputs])
+        return scored.select("inference_id", "inference_timestamp", F.lit(name).alias("model"), F.to_json(F.struct(*inputs)).alias("inputs"),
+                             F.create_map(*[x for o in outputs for x in (F.lit(o), F.col(o))]).alias("outputs"))
 
-def explain_tabular(spark: SparkSession, root: str, n_samples: int = 64, seed: int = 5) -> DataFrame:
+    credit = ["limit_bal", "pay_0", "bill_amt1"]
+    scores = log(accepted(spark, root, ["inference_id", "inference_timestamp", *credit]), "credit", credit_scorecard, credit, ["score_0", "score_1"])
+    return scores.unionByName(log(read_table(spark, root, "transcript_inferences"), "transcripts", word_count_grader, ["transcription"], ["detail"]))
+
+
+def explain_tabular(spark: SparkSession, root: str, n_samples: int = 1000, seed: int = 5) -> DataFrame:
     """LIME attributions of the saved credit classifier for every accepted inference.
 
-    Switched-off features take the baseline median; every perturbed copy is
-    scored by the model and a weighted ridge per inference gives one
-    attribution per feature, in the shape of the explanations table.
+    Switched-off features take the baseline median; the result has the shape of the explanations table.
     """
-    from modelwatch.operators import explain as X
     model, _, _ = fit_credit_classifier(spark, root)
     base = M.as_doubles(null_nan(read_table(spark, root, "reference_rows")), CREDIT_FEATURES)
-    medians = base.agg(*[F.percentile_approx(c, 0.5, 10_000).alias(c) for c in CREDIT_FEATURES])
-    off = medians.select(F.struct(*CREDIT_FEATURES).alias("m")).scalar()
+    off = list(base.agg(*[F.percentile_approx(c, 0.5, 10_000) for c in CREDIT_FEATURES]).first())
     rows = M.as_doubles(accepted(spark, root, ["inference_id", *CREDIT_FEATURES]), CREDIT_FEATURES)
-    copies = X.perturb(rows.withColumn("_off", off), CREDIT_FEATURES, F.col("_off"), n_samples, seed)
-    copies = M.load_with(copies.drop("_off"), [M.log_feature("limit_bal")])
-    as_column = M.logistic_score_column(model, CREDIT_FEATURES)
-    scored = (copies.withColumn("score", as_column) if as_column is not None
-              else model.transform(copies).withColumn("score", M.positive_probability()))
-    return X.ridge_attributions(scored, CREDIT_FEATURES)
+    probability, limit = M.logistic_scorer(model), CREDIT_FEATURES.index("limit_bal")
+
+    def score(copies: np.ndarray) -> np.ndarray:
+        # The classifier was trained on the logarithm of the limit; limits without one are missing.
+        copies[:, limit] = np.log(copies[:, limit], out=np.full(len(copies), np.nan), where=copies[:, limit] > 0)
+        return probability(copies)
+
+    return X.explain_rows(rows, CREDIT_FEATURES, score, off, n_samples, seed)

@@ -9,7 +9,9 @@ from modelwatch.functions.codes import sanitize_class_name
 from modelwatch.functions.text import STOP_WORDS, drop_stop_words, tokens
 from modelwatch.functions.timecols import utc_date
 from modelwatch.operators import text as TX
+from modelwatch.operators import text_model as TM
 from modelwatch.operators.metrics import ratio
+from modelwatch.session import new_output_dir
 from modelwatch.sources.tables import read_table
 from modelwatch.spec import TRANSCRIPT_CLASS_COLUMNS, TRANSCRIPT_CLASS_NAMES
 
@@ -200,7 +202,6 @@ def text_classifier_training(spark: SparkSession, root: str, folds: int = 3, see
     from pyspark.ml.functions import vector_to_array
     from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 
-    from modelwatch.session import new_output_dir
     out = new_output_dir(spark, "text-classifier")
     docs = cleaned(spark, root)
     docs.write.mode("overwrite").parquet(f"{out}/training")
@@ -228,35 +229,30 @@ def text_classifier_training(spark: SparkSession, root: str, folds: int = 3, see
                          F.array_max(vector_to_array("probability")).alias("probability"))
 
 
-def explain_text(spark: SparkSession, root: str, n_samples: int = 1000) -> DataFrame:
-    """Token attributions for every cleaned transcript from masked variants scored by the text model.
+def _text_model(spark: SparkSession, root: str) -> TM.TextModel:
+    return TM.load_text_model(read_table(spark, root, "text_model"), [c.removeprefix("p_") for c in TRANSCRIPT_CLASS_COLUMNS])
 
-    The text model is a multinomial logistic regression on the transcripts'
-    TF-IDF vectors; its coefficients (classes x vocabulary, bounded by the
-    vocabulary cap) go to the executors, which score each document's masked
-    variants and fit the attributions.
-    """
-    import numpy as np
-    from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.feature import StringIndexer
 
-    from modelwatch.operators.explain import explain_linear_text
-    docs = cleaned(spark, root)
-    vocab = TX.tfidf_vocabulary(docs, "transcription").orderBy("index")
-    vocab_rows = vocab.collect()
-    rows = TX.tfidf_vectors(docs, "transcription", vocab).join(docs, "inference_id")
-    indexer = StringIndexer(inputCol="medical_specialty", outputCol="label", stringOrderType="alphabetAsc").fit(rows)
-    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01,
-                               family="multinomial").fit(indexer.transform(rows))
-    W = model.coefficientMatrix.toArray()
-    b = model.interceptVector.toArray()
-    idf = np.array([r.idf for r in vocab_rows])
-    terms = [r.term for r in vocab_rows]
-    counts = (docs.select("inference_id", F.explode(drop_stop_words(F.filter(tokens("transcription"),
-                                                                             lambda t: F.length(t) >= 2)))
-                          .alias("term"))
-              .join(F.broadcast(vocab.select("term", "index")), "term")
-              .groupBy("inference_id", "index").agg(F.count(F.lit(1)).alias("tf")))
-    per_doc = counts.groupBy("inference_id").agg(F.array_sort(F.collect_list(F.struct("index", "tf"))).alias("e"))
-    per_doc = per_doc.select("inference_id", F.col("e.index").alias("idx"), F.col("e.tf").alias("tf"))
-    return explain_linear_text(per_doc, W, b, idf, terms, indexer.labels, n_samples)
+def transcript_scoring(spark: SparkSession, root: str) -> DataFrame:
+    """Class probabilities of every transcript by the supplied text model, logged beside its true label."""
+    scored = TM.score_texts(_transcripts(spark, root), _text_model(spark, root), "transcription",
+                            ["inference_id", "inference_timestamp", "medical_specialty"])
+    return TM.log_scores(scored, new_output_dir(spark, "transcript-scores"), "medical_specialty")
+
+
+_TERM_WEIGHTS_SQL = ", ".join(f"sum(n * coalesce({c.replace('p_', 'w_', 1)}, 0)) / sqrt(sum(n * n)) AS {c}" for c in TRANSCRIPT_CLASS_COLUMNS)
+_EXP_SUM_SQL = " + ".join(f"exp(coalesce(s.{c}, 0))" for c in TRANSCRIPT_CLASS_COLUMNS)
+
+TRANSCRIPT_SCORING_SQL = f"""WITH words AS (
+  SELECT inference_id, unnest(regexp_extract_all(lower(transcription), '[\\p{{L}}\\p{{Nd}}_]+')) AS term FROM transcript_inferences),
+counts AS (SELECT inference_id, term, count(*) AS n FROM words GROUP BY ALL),
+s AS (SELECT inference_id, {_TERM_WEIGHTS_SQL} FROM counts JOIN text_model USING (term) GROUP BY 1),
+p AS (SELECT t.inference_id, t.inference_timestamp, {", ".join(f"exp(coalesce(s.{c}, 0)) / ({_EXP_SUM_SQL}) AS {c}" for c in TRANSCRIPT_CLASS_COLUMNS)},
+             replace(replace(replace(replace(medical_specialty, '/', ''), '-', ''), '.', ''), ' ', '_') AS truth
+      FROM transcript_inferences t LEFT JOIN s USING (inference_id) WHERE t.transcription IS NOT NULL)
+SELECT * EXCLUDE (truth), substr({_TOP_NAME_SQL}, 3) AS top_class, truth FROM p"""
+
+
+def explain_text(spark: SparkSession, root: str, n_samples: int = 1000) -> DataFrame:
+    """Attributions of the words of every transcript that the supplied text model knows, from masked variants."""
+    return TM.explain_texts(_transcripts(spark, root), _text_model(spark, root), "transcription", n_samples)

@@ -17,19 +17,23 @@ BAD_REQUEST_LINE = "bad_request_line"
 UNPARSABLE_RESPONSE = "unparsable_response"
 ROW_COUNT_MISMATCH = "row_count_mismatch"
 
-_HOUR_PATH = r"(\d{4})/(\d{2})/(\d{2})/(\d{2})/[^/]*$"
+# Folders may be named by their value alone (2024/03/09/17) or with their unit as well (year=2024/month=03/...).
+_HOUR_PATH = r"(?:^|[/=])(\d{4})/(?:\w+=)?(\d{2})/(?:\w+=)?(\d{2})/(?:\w+=)?(\d{2})/[^/]*$"
+_RECORD = """capture_data struct<endpoint_input: struct<observed_content_type: string, mode: string, data: string, encoding: string>,
+  endpoint_output: struct<observed_content_type: string, mode: string, data: string, encoding: string>>,
+  event_metadata struct<event_id: string, inference_id: string, inference_time: string>, event_version string"""
 
 
 def read_capture_logs(spark: SparkSession, folder: str) -> DataFrame:
-    """Capture records from ``folder/**/yyyy/mm/dd/hh/*.jsonl`` with the path as ``capture_file``."""
-    rows = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.jsonl").json(folder)
+    """Capture records from ``folder/**/yyyy/mm/dd/hh/*.json`` (or ``.jsonl``) with the path as ``capture_file``."""
+    rows = spark.read.schema(_RECORD).option("recursiveFileLookup", "true").option("pathGlobFilter", "*.json*").json(folder)
     return rows.withColumn("capture_file", F.col("_metadata.file_path"))
 
 
 def capture_hour(path: Column) -> Column:
     """The UTC hour a capture file belongs to, from its yyyy/mm/dd/hh folder."""
-    y, m, d, h = [F.regexp_extract(path, _HOUR_PATH, i).cast("int") for i in range(1, 5)]
-    return F.make_timestamp(y, m, d, h, F.lit(0), F.lit(0), F.lit("UTC"))
+    y, m, d, h = [F.regexp_extract(path, _HOUR_PATH, i).try_cast("int") for i in range(1, 5)]
+    return F.try_make_timestamp(y, m, d, h, F.lit(0), F.lit(0), F.lit("UTC"))
 
 
 def _parsed(records: DataFrame, width: int) -> DataFrame:
@@ -64,3 +68,22 @@ def rejected_counts(records: DataFrame, width: int = 10) -> DataFrame:
     """Rejected capture records counted by reason."""
     return (_parsed(records, width).where(F.col("reason").isNotNull())
             .groupBy("reason").agg(F.count(F.lit(1)).alias("n_records")))
+
+
+def hourly_traffic(records: DataFrame, first: str | None = None, last: str | None = None, width: int = 10) -> DataFrame:
+    """Calls, rejected calls, inferences and their mean positive score per hourly folder of ``capture_file``.
+
+    ``first`` and ``last`` (UTC timestamps, included) choose a range of hours. Each response row must be a pair of
+    numbers. Calls outside an hourly folder count under a null hour, which a range leaves out.
+    """
+    calls = _parsed(records, width).withColumn("hour", capture_hour(F.col("capture_file")))
+    if first is not None:
+        calls = calls.where(F.col("hour") >= F.lit(first).cast("timestamp"))
+    if last is not None:
+        calls = calls.where(F.col("hour") <= F.lit(last).cast("timestamp"))
+    pairs = F.forall("_out", lambda p: (F.size(p) == 2) & F.forall(p, lambda v: v.isNotNull()))
+    good = F.col("reason").isNull() & F.coalesce(pairs, F.lit(False))
+    scores = F.when(good, F.aggregate("_out", F.lit(0.0), lambda total, p: total + F.get(p, 1)))
+    lines = F.coalesce(F.sum(F.when(good, F.size("_out"))), F.lit(0))
+    return calls.groupBy("hour").agg(F.count(F.lit(1)).alias("n_calls"), F.count_if(~good).alias("n_rejected"),
+                                     lines.cast("long").alias("n_inferences"), F.try_divide(F.sum(scores), lines).alias("mean_prediction_1"))

@@ -10,7 +10,7 @@ lateness, and may arrive before their inference.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -177,3 +177,11 @@ def alerts_micro_batch(batch: DataFrame, epoch: int, out: str, labels: DataFrame
         look_all = spark.read.parquet(f"{out}/breaches_lookback").where(F.col("rule_id").isNotNull())
         breaches = breaches.unionByName(look_all.select("rule_id", F.col("evaluated_at").alias("alert_time")))
     cooldown(breaches, rules).write.mode("overwrite").parquet(f"{out}/alerts/epoch={epoch}")
+
+
+def explain_micro_batch(batch: DataFrame, epoch: int, out: str, explain: Callable[[DataFrame], DataFrame]) -> None:
+    """Explain the rows of one micro-batch and store the attributions in the batch's own folder.
+
+    Each row arrives in one batch, so it is explained once; a batch replayed after a failure writes its folder anew.
+    """
+    explain(batch).write.mode("overwrite").parquet(f"{out}/explanations/epoch={epoch}")

@@ -32,16 +32,38 @@ def test_credit_classifier_test_auc(spark, medium):
 def test_lime_recovers_signs_of_a_linear_score(spark):
     rows = spark.createDataFrame([(f"r{i}", float(i % 5 + 1), float(i % 7 + 1)) for i in range(20)],
                                  "inference_id string, a double, b double")
-    off = F.struct(F.lit(0.0).alias("a"), F.lit(0.0).alias("b"))
-    copies = X.perturb(rows, ["a", "b"], off, 200)
     # A known linear score: rises with a, falls with b.
-    scored = copies.withColumn("score", 0.01 * F.col("a") - 0.02 * F.col("b"))
-    got = X.ridge_attributions(scored, ["a", "b"]).collect()
+    got = X.explain_rows(rows, ["a", "b"], lambda x: 0.01 * x[:, 0] - 0.02 * x[:, 1], [0.0, 0.0], 200).collect()
     assert len(got) == 40
     for r in got:
         assert r.explainer_score > 0 if r.explainer_attribute == "a" else r.explainer_score < 0
 
 
+def test_credit_scorer_gives_what_the_pipeline_gives(spark, small):
+    import numpy as np
+    model, test, _ = models.fit_credit_classifier(spark, small)
+    pdf = model.transform(test).select(*models.CREDIT_FEATURES, models.M.positive_probability().alias("p")).toPandas()
+    got = models.M.logistic_scorer(model)(pdf[list(models.CREDIT_FEATURES)].to_numpy(dtype=float))
+    assert np.allclose(got, pdf["p"])
+
+
+def test_every_accepted_inference_is_explained(spark, odd):
+    rows = models.explain_tabular(spark, odd, 50)
+    ids = models.accepted(spark, odd, ["inference_id"]).count()
+    assert rows.count() == ids * len(models.CREDIT_FEATURES)
+    assert rows.where("explainer_score is null or isnan(explainer_score)").count() == 0
+
+
+def test_score_table_logs_both_models_beside_their_inputs(spark, small):
+    from modelwatch.sources.tables import read_table
+    rows = models.score_table(spark, small)
+    counts = {r["model"]: r["count"] for r in rows.groupBy("model").count().collect()}
+    assert counts == {"credit": models.accepted(spark, small, ["inference_id"]).count(),
+                      "transcripts": read_table(spark, small, "transcript_inferences").count()}
+    row = rows.where("model = 'credit'").first()
+    assert set(row.outputs) == {"score_0", "score_1"} and abs(sum(row.outputs.values()) - 1) < 1e-9
+
+
 @pytest.mark.xfail(strict=False, reason=(
     "With max_df 0.7 the transcripts keep 7 to 8 terms (nearly every word is in over 70% of documents) and fewer "
     "than 10% of documents have any of them, so no classifier on these features can beat the majority class."))

@@ -14,7 +14,8 @@ import pytest
 from conftest import assert_same_rows, run_duckdb
 
 MODULES = ("performance", "ingestion", "drift", "explain", "fairness", "enrichment", "alerts", "responses",
-           "transcripts", "detection", "profiling", "capture")
+           "transcripts", "detection", "profiling", "capture", "imagery",
+           "reports")
 
 
 def _cases():
