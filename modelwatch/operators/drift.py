@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from modelwatch.functions.binning import baseline_bin
-from modelwatch.operators.sizing import broadcast_if_small
 
 FLOOR = 1e-6
 METRICS = ("psi", "kl_divergence", "js_divergence", "hellinger")
@@ -62,7 +61,7 @@ def binned_counts(long_df: DataFrame, edges: DataFrame, keys: Sequence[str],
     e = edges.select(*edge_keys, "attribute", "kind", "lo", "hi", "n_bins")
     # Without keys the edges table has one row per attribute, a bound known up front;
     # per-key edges (e.g. one baseline per model version) are counted before broadcasting.
-    e = broadcast_if_small(e) if edge_keys else F.broadcast(e)
+    e = F.broadcast(e)  # a row for each model version at most, whatever the size of the log
     joined = long_df.join(e, [*edge_keys, "attribute"], "inner")
     return (joined.select(*keys, "attribute", bin_key().alias("bin_key"))
             .where(F.col("bin_key").isNotNull())

@@ -68,8 +68,7 @@ def _quantile_buckets(df: DataFrame, group_cols: Sequence[str], score: str, n_bu
     keys = list(group_cols)
     edges = df.groupBy(*keys).agg(F.percentile_approx(score, probs, 1000).alias("_edges"))
     # One row of at most n_buckets edges per group; broadcast only when the groups are few enough.
-    from modelwatch.operators.sizing import broadcast_if_small
-    joined = df.join(broadcast_if_small(edges), keys, "left")
+    joined = df.join(F.broadcast(edges), keys, "left")  # a row for each reported group
     bucket = F.size(F.filter(F.col("_edges"), lambda e: e < F.col(score)))
     return joined.withColumn("_bucket", bucket).drop("_edges")
 

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from modelwatch.functions.timecols import round_timestamp, utc
 from modelwatch.operators.explain import positive_class_rows
-from modelwatch.operators.sizing import broadcast_if_small
 from modelwatch.plans.common import WITH_ACCEPTED, accepted
 from modelwatch.sources.tables import read_table
 
@@ -87,7 +86,7 @@ def explanations_for_ids(spark: SparkSession, root: str, min_limit: float = 5000
     rows = read_table(spark, root, "explanations").where(
         (F.col("explainer_predicted_attribute") == "prediction_1")
         & F.col("explainer_attribute").isin(list(attributes)))
-    chosen = rows.join(broadcast_if_small(ids), "inference_id", "left_semi")
+    chosen = rows.join(ids, "inference_id", "left_semi")
     return chosen.select("inference_id", "explainer_algo", "explainer_attribute", "explainer_score").distinct()
 
 

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from modelwatch.functions.binning import cut_bins
 from modelwatch.operators import fairness as FA
-from modelwatch.operators.sizing import broadcast_if_small
 from modelwatch.plans.common import WITH_ACCEPTED, WITH_LABELLED, accepted, labelled
 
 # Sensitive groups: sex, education and the right-closed age bins (<=35, <=55, >55).
@@ -89,7 +88,7 @@ def mitigation_thresholds(spark: SparkSession, root: str, idx: int = 300, defaul
                   .select("sex", F.col("threshold").alias("_thr")))
     rows = accepted(spark, root, ["inference_id", "sex", "prediction_1"])
     # One threshold per group value; broadcast after checking that there are few.
-    joined = rows.join(broadcast_if_small(thresholds), "sex", "left")
+    joined = rows.join(F.broadcast(thresholds), "sex", "left")  # a row for each code of sex
     thr = F.coalesce(F.col("_thr"), F.lit(default))
     return joined.select("inference_id", "sex", thr.alias("threshold"),
                          (F.col("prediction_1") >= thr).cast("int").alias("predicted"))

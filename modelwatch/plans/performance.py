@@ -17,7 +17,6 @@ from modelwatch.functions.timecols import utc, utc_date
 from modelwatch.operators import drift as D
 from modelwatch.operators.ingest import null_nan
 from modelwatch.operators.metrics import confusion_cells, rates, ratio, roc_auc
-from modelwatch.operators.sizing import broadcast_if_small
 from modelwatch.plans.common import (WITH_ACCEPTED, WITH_LABELLED, accepted, baseline, drift_bins_sql,
                                      drift_grid_sql, drift_value_sql, labelled, utc_day_sql)
 from modelwatch.sources.tables import read_table
@@ -179,7 +178,7 @@ def timeline_categorical(spark: SparkSession, root: str, column: str = "educatio
     w = Window.partitionBy("day")
     known = (baseline(spark, root).where(F.col(column).isNotNull()).select(column).distinct()
              .withColumn("_known", F.lit(True)))
-    return (counts.join(broadcast_if_small(known), column, "left")
+    return (counts.join(known, column, "left")
             .select("day", F.col(column).cast("int"), F.col("count").cast("long"),
                     (F.col("count") / F.sum("count").over(w)).alias("share"),
                     F.col("_known").isNull().alias("is_new")))
