@@ -59,10 +59,8 @@ def binned_counts(long_df: DataFrame, edges: DataFrame, keys: Sequence[str],
                   edge_keys: Sequence[str] = ()) -> DataFrame:
     """(keys..., attribute, bin_key, count) of target values binned against ``edges``."""
     e = edges.select(*edge_keys, "attribute", "kind", "lo", "hi", "n_bins")
-    # Without keys the edges table has one row per attribute, a bound known up front;
-    # per-key edges (e.g. one baseline per model version) are counted before broadcasting.
-    e = F.broadcast(e)  # a row for each model version at most, whatever the size of the log
-    joined = long_df.join(e, [*edge_keys, "attribute"], "inner")
+    # One row per attribute and baseline (a model version has one), whatever the size of the log.
+    joined = long_df.join(F.broadcast(e), [*edge_keys, "attribute"], "inner")
     return (joined.select(*keys, "attribute", bin_key().alias("bin_key"))
             .where(F.col("bin_key").isNotNull())
             .groupBy(*keys, "attribute", "bin_key").agg(F.count(F.lit(1)).alias("count")))

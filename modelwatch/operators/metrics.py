@@ -67,8 +67,8 @@ def _quantile_buckets(df: DataFrame, group_cols: Sequence[str], score: str, n_bu
     probs = [i / n_buckets for i in range(1, n_buckets)]
     keys = list(group_cols)
     edges = df.groupBy(*keys).agg(F.percentile_approx(score, probs, 1000).alias("_edges"))
-    # One row of at most n_buckets edges per group; broadcast only when the groups are few enough.
-    joined = df.join(F.broadcast(edges), keys, "left")  # a row for each reported group
+    # One row of at most n_buckets edges for each group that a report shows.
+    joined = df.join(F.broadcast(edges), keys, "left")
     bucket = F.size(F.filter(F.col("_edges"), lambda e: e < F.col(score)))
     return joined.withColumn("_bucket", bucket).drop("_edges")
 
