@@ -1,11 +1,10 @@
 """Passages repeated across documents, found by content-defined chunking with a gear rolling hash.
 
-A text is cut where its gear hash is the largest within ``REACH`` bytes to either side, so a cut depends on the
-bytes around it alone: text inserted before a passage does not move the cuts inside. From each cut runs one
-variable chunk, to the first later cut that makes it ``LEAST_BYTES`` long. Chunks are deduplicated by digest: the
-document with the smallest id keeps a chunk, in all others it is a repeat. Chunks that overlap join into spans, and spans
-of under ``LEAST_SPAN`` bytes are left alone: single stock lines are no passages. A passage of over 50 words holds a
-longer span in all but about one case in two thousand.
+Of every ``WINDOW`` words in a row, the one with the largest gear hash starts a chunk of ``CHUNK_WORDS`` words. Both depend
+on the words from there on alone: text inserted before a passage does not move the chunks inside. So two texts that
+share ``WINDOW + CHUNK_WORDS - 1`` words in a row always share a chunk, however short the words are, and a single stock
+line is too short for one. Chunks are deduplicated by digest: the document with the smallest id keeps a chunk, in all
+others it is a repeat. Chunks that overlap join into spans.
 """
 
 from __future__ import annotations
@@ -18,56 +17,59 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-REACH = 16
-LEAST_BYTES = 80
-LEAST_SPAN = 128
+CHUNK_WORDS = 22
+WINDOW = 10
 _GEAR = np.random.default_rng(5).integers(0, 2**32, 256, dtype=np.uint32)
-_GEAR_WINDOW = 16
-_BLOCK = 1 << 20
-_CONTEXT = 128
-_SNAP = 64
-
-
-def _peaks(data: np.ndarray) -> np.ndarray:
-    """Positions whose gear hash is the largest within reach, the first of equal ones."""
-    h, span = _GEAR[data], 1
-    while span < _GEAR_WINDOW:  # h[i] covers span bytes up to i; join it with the span before
-        h[span:] = h[span:] + (h[:-span] << np.uint32(span))
-        span *= 2
-    h = h * np.uint32(0x9E3779B1)
-    top = np.concatenate([np.zeros(REACH, np.uint32), h, np.zeros(REACH + 1, np.uint32)])
-    span = 1
-    while span < REACH:
-        top = np.maximum(top[:-span], top[span:])
-        span *= 2
-    return np.flatnonzero((h > top[:len(h)]) & (h >= top[REACH + 1:REACH + 1 + len(h)]))
-
-
-def chunk_cuts(data: np.ndarray) -> np.ndarray:
-    """Ascending cuts of a UTF-8 text, each moved on to the next word, or in unspaced text to the next character."""
-    found = []
-    for at in range(0, len(data), _BLOCK):
-        lo = max(0, at - _CONTEXT)
-        part = data[lo:at + _BLOCK + _CONTEXT]
-        cuts = _peaks(part)
-        cuts = cuts[(cuts >= at - lo) & (cuts < at - lo + _BLOCK)]
-        space = part <= 0x20
-        words = np.append(np.flatnonzero(space[:-1] & ~space[1:]) + 1, len(part) + _SNAP + 1)
-        after = words[np.searchsorted(words, cuts)]
-        chars = np.append(np.flatnonzero((part & 0xC0) != 0x80), len(part))
-        found.append(lo + np.where(after - cuts <= _SNAP, after, chars[np.searchsorted(chars, cuts)]))
-    return np.unique(np.concatenate(found)) if found else np.zeros(0, np.int64)
+_GEAR_BYTES = 16
+_LONGEST_WORD = 64
+_UNSPACED_BYTES = 6
+
+
+def _gear(data: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Gear hashes of the bytes that follow some positions."""
+    padded, h = np.append(data, np.zeros(_GEAR_BYTES, np.uint8)), np.zeros(len(at), np.uint32)
+    for k in range(_GEAR_BYTES):
+        h = (h << np.uint32(1)) + _GEAR[padded[at + k]]
+    return h * np.uint32(0x9E3779B1)
+
+
+def _words(data: np.ndarray) -> np.ndarray:
+    """Where the words of a UTF-8 text start. Unspaced text is parted at characters, into about ``_UNSPACED_BYTES`` each."""
+    space = data <= 0x20
+    starts = np.flatnonzero(~space & np.append(True, space[:-1]))
+    lengths = np.diff(starts, append=len(data))
+    if not (lengths > _LONGEST_WORD).any():
+        return starts
+    unspaced = np.append(np.zeros(starts[0], bool), np.repeat(lengths > _LONGEST_WORD, lengths))
+    chars = np.flatnonzero(unspaced & ~space & ((data & 0xC0) != 0x80))
+    rank = np.zeros(len(data) + _UNSPACED_BYTES, np.uint32)
+    rank[chars] = _gear(data, chars)
+    top = np.logical_and.reduce([rank[chars] > rank[chars + k] for k in range(1, _UNSPACED_BYTES)])
+    return np.union1d(starts, chars[top])
+
+
+def text_chunks(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Ascending starts and ends of the chunks of a UTF-8 text."""
+    words = np.append(_words(data), len(data))
+    first = words[:-CHUNK_WORDS]
+    if len(first) < WINDOW:
+        return first[:0], first[:0]
+    top, span = _gear(data, first).astype(np.uint64) << np.uint64(32) | np.arange(len(first), dtype=np.uint64), 1
+    while span < WINDOW:
+        step = min(span, WINDOW - span)
+        top, span = np.maximum(top[:-step], top[step:]), span + step
+    chosen = np.unique(top & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    return first[chosen], words[chosen + CHUNK_WORDS]
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids, texts = batch["doc_id"], batch["text"]
-        row, keys, starts, ends, digests = [], [], [], [], []
+        row, keys, starts, ends, digests, held = [], [], [], [], [], 0
 
         def chunks() -> pa.RecordBatch:
             rows = pa.array(np.concatenate(row) if row else np.zeros(0, np.int64))
-            columns = [ids.take(rows), *(pa.array(np.concatenate(x) if x else np.zeros(0, np.int64), pa.int64()) for x in (keys, starts, ends)),
-                       pa.array(digests, pa.int64())]
+            columns = [ids.take(rows), *(pa.array(np.concatenate(x) if x else np.zeros(0, np.int64), pa.int64()) for x in (keys, starts, ends, digests))]
             for x in (row, keys, starts, ends, digests):
                 x.clear()
             return pa.RecordBatch.from_arrays(columns, ["doc_id", "text_key", "start", "end", "digest"])
@@ -75,18 +77,23 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for k in range(len(texts)):
             if not texts[k].is_valid or not (buffer := texts[k].as_buffer()).size:
                 continue
-            cuts = chunk_cuts(np.frombuffer(buffer, np.uint8))
-            last = np.searchsorted(cuts, cuts + LEAST_BYTES)
-            first = cuts[:np.searchsorted(last, len(cuts))]
-            stop = cuts[last[:len(first)]]
+            first, stop = text_chunks(np.frombuffer(buffer, np.uint8))
+            if not len(first):
+                continue
             view = memoryview(buffer)
+            digest = np.array([xxhash.xxh3_64_intdigest(view[a:b]) for a, b in zip(first.tolist(), stop.tolist())], np.uint64).view(np.int64)
+            # A phrase said over and over gives equal chunks that overlap: one row for all of them.
+            fresh = np.append(True, (digest[1:] != digest[:-1]) | (first[1:] > stop[:-1]))
+            first, stop, digest = first[fresh], stop[np.append(fresh[1:], True)], digest[fresh]
             row.append(np.full(len(first), k))
-            keys.append(np.full(len(first), xxhash.xxh3_64_intdigest(view)).astype(np.uint64).view(np.int64))
+            keys.append(np.full(len(first), xxhash.xxh3_64_intdigest(view), np.uint64).view(np.int64))
             starts.append(first)
             ends.append(stop)
-            digests.extend(xxhash.xxh3_64_intdigest(view[a:b]) - 2**63 for a, b in zip(first.tolist(), stop.tolist()))
-            if len(digests) > 100_000:
+            digests.append(digest)
+            held += len(first)
+            if held > 100_000:
                 yield chunks()
+                held = 0
         yield chunks()
 
 
@@ -99,9 +106,9 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     overlap or touch.
 
     Null and empty texts have no spans. Repeats within one document, or in rows that repeat its id, do not count.
-    Rows without an id never own a chunk: theirs is a repeat if any document with an id has it. Texts of under
-    ``LEAST_SPAN`` bytes are never reported, nor are passages that repeat a phrase of a few bytes over and over, in
-    which no place stands out. An empty table gives an empty result.
+    Rows without an id never own a chunk: theirs is a repeat if any document with an id has it. Every
+    passage of ``WINDOW + CHUNK_WORDS - 1`` words or more is found, less up to ``WINDOW`` words at either end; of shorter
+    ones those that hold a chunk. An empty table gives an empty result.
     """
     id_type = docs.schema["doc_id"].dataType.simpleString()
     chunks = docs.select("doc_id", "text").mapInArrow(_chunks, f"doc_id {id_type}, text_key long, start long, end long, digest long")
@@ -113,8 +120,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     reach = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
     fresh = repeats.withColumn("fresh", (F.coalesce(reach, F.lit(-1)) < F.col("start")).cast("int"))
     runs = fresh.withColumn("run", F.sum("fresh").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-    return runs.groupBy("doc_id", "text_key", "first_doc_id", "run").agg(F.min("start").alias("start"), F.max("end").alias("end")
-    ).drop("run").where(F.col("end") - F.col("start") >= LEAST_SPAN)
+    return runs.groupBy("doc_id", "text_key", "first_doc_id", "run").agg(F.min("start").alias("start"), F.max("end").alias("end")).drop("run")
 
 
 def _without(text: str, spans: list[dict]) -> str:

@@ -105,6 +105,20 @@ def test_shared_passage_is_found_and_cut(docs, empty):
     assert drop_repeated_passages(docs).count() == docs.count() and repeated_passages(empty).count() == 0
 
 
+def test_passages_of_51_words_are_found_however_short_the_words(spark):
+    rng = random.Random(4)
+    short = [" ".join("".join(rng.choices("abcdefghij", k=rng.randint(1, most))) for _ in range(51)) for most in (1, 3, 5) for _ in range(40)]
+    passages = [*short, "so it is " * 17, "".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(150))]
+    stock = prose(rng, 21)
+    rows = [(2 * k + side, f"{prose(rng, 20 + 9 * side)} {p} {prose(rng, 30)} {stock} {prose(rng, 9)}") for k, p in enumerate(passages) for side in (0, 1)]
+    texts, found = dict(rows), {}
+    for s in repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect():
+        found.setdefault(s.doc_id, []).append((s.first_doc_id, texts[s.doc_id].encode()[s.start:s.end].decode().strip()))
+    assert sorted(found) == [2 * k + 1 for k in range(len(passages))]
+    assert all(first == doc_id - 1 and part in passages[doc_id // 2] for doc_id, spans in found.items() for first, part in spans)
+    assert all(sum(len(part.split()) for _, part in found[2 * k + 1]) >= 51 - 2 * 10 for k in range(len(short)))
+
+
 def test_quality_ledger_matches_a_plain_count(docs, texts, empty):
     for row in quality_ledger(docs).collect():
         words, ledger = WORD.findall(row.text or ""), row.ledger
