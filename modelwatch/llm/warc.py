@@ -22,7 +22,9 @@ RECORDS_PER_FILE = 20_000
 SCHEMA = ("record_id string, warc_type string, refers_to string, target_uri string, warc_date string, content_type string, "
           "block_digest string, content_length long, block string")
 
-_HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|title|svg)\b[^>]*+>.*?(?:</\1\s*>|\Z)", re.S | re.I)
+#: An svg tag that ends in /> is an empty element; the others hide what follows even then.
+_HIDDEN = re.compile(r"""<!--.*?(?:-->|\Z)|<svg\b(?:[^<>"']|"[^"]*+"|'[^']*+')*+(?<=/)>|"""
+                     r"<(script|style|noscript|template|title|svg)\b[^>]*+>.*?(?:</\1\s*>|\Z)", re.S | re.I)
 _TITLE = re.compile(r"<title\b[^>]*+>(.*?)</title\s*>", re.S | re.I)
 _TAG = re.compile(r"""</?([a-zA-Z][\w:-]*+)(?:[^<>"']|"[^"]*+"|'[^']*+')*+>|<[!?/a-zA-Z][^>]*+>""")
 _LINK = re.compile(r"""<a\b[^>]*?\bhref\s*=\s*(?:"([^"]*+)"|'([^']*+)'|([^\s>"']++))""", re.I)

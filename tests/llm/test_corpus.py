@@ -245,6 +245,8 @@ def test_embedding_links_match_brute_force(spark):
 def test_derived_records_round_trip(spark, tmp_path):
     page = "<html><title>A &amp; b</title><script>var t='</p>'</script><p>One <b>t</b>wo<p a='>'>three<!-- no --><a href='/x'>l</a>"
     assert plain_text(page) == "One two\nthreel"
+    drawn = "<p>a<svg/></p><p>b<svg class='i' title='x>y' /></p><p>c<svg width='5'><text>no</text></svg></p><p>d<SVG\n/>"
+    assert plain_text(drawn) == "a\nb\nc\nd"
     schema = "record_id string, target_uri string, warc_date string, payload_digest string, http_headers string, payload string"
     rows = [("<urn:uuid:1>", "http://a.example/", "2024-03-01T00:00:00Z", "sha1:X", "HTTP/1.1 200 OK\r\nServer: s", page), (None, "u", "d", None, None, None)]
     records = derived_records(spark.createDataFrame(rows, schema))
