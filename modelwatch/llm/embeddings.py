@@ -1,7 +1,8 @@
 """Near-duplicate embeddings by a forest of random-projection trees with spill.
 
 A tree halves the vectors again and again by their projection on a random direction. Vectors close to a split go to both
-sides, so near ones part rarely, and several trees make up for where they do. Vectors are compared within leaves. A
+sides, so near ones part rarely, and several trees make up for where they do: the more splits and the more vectors close
+to them, the more trees. Vectors are compared within leaves. A
 pair counts in the first leaf that it shares, so links are counted without a list of pairs, and a leaf gives no more
 links to the components than it has vectors. Leaves too large for a task are compared in blocks.
 """
@@ -9,6 +10,7 @@ links to the components than it has vectors. Leaves too large for a task are com
 from __future__ import annotations
 
 from collections.abc import Iterator
+from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
@@ -20,15 +22,20 @@ from modelwatch.llm.tables import save
 
 LEAF = 1024
 MOST_SPILLED = 0.5
+MOST_MISSED = 1e-4
 
 
 class Tree:
-    """Splits of one tree, fitted on a sample: a direction for each level, a threshold for each inner node."""
+    """Splits of one tree, fitted on a sample: a direction for each level, a threshold for each inner node.
 
-    def __init__(self, sample: np.ndarray, depth: int, margin: float, rng: np.random.Generator):
+    ``parting`` is the chance that a split parts a pair at the threshold, for each share of vectors within the margin.
+    ``missed`` estimates from it, for each sampled vector, how often the tree parts such a pair around it.
+    """
+
+    def __init__(self, sample: np.ndarray, depth: int, margin: float, parting: float, rng: np.random.Generator):
         self.directions = rng.standard_normal((depth, sample.shape[1])) / np.sqrt(sample.shape[1])
         self.margin, self.splits = margin, {}
-        nodes = {1: np.arange(len(sample))}
+        nodes, together, self.missed = {1: np.arange(len(sample))}, {1: 1.0}, np.zeros(len(sample))
         for level in range(depth):
             along, below = sample @ self.directions[level], {}
             for node, rows in nodes.items():
@@ -41,6 +48,9 @@ class Tree:
                     continue
                 at = self.splits[node] = float(places[int(np.argmin(close))])
                 below[2 * node], below[2 * node + 1] = rows[along[rows] < at + margin], rows[along[rows] >= at - margin]
+                # The mean of all places: the smallest share of a few vectors is often small by chance.
+                together[2 * node] = together[2 * node + 1] = together[node] * (1 - parting * np.mean(close))
+                self.missed[rows] = np.maximum(self.missed[rows], 1 - together[2 * node])
             nodes = below
 
     def leaves(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -58,6 +68,18 @@ class Tree:
         return np.concatenate([r for r, _ in done]), np.concatenate([n for _, n in done])
 
 
+def fit_forest(sample: np.ndarray, depth: int, threshold: float, spill: float, least: int) -> list[Tree]:
+    """As many trees as it takes to miss no more than ``MOST_MISSED`` of the pairs at the threshold around any sampled vector."""
+    apart = np.sqrt((2 - 2 * threshold) / sample.shape[1])  # standard deviation of a pair's distance along a direction
+    normal, reach = NormalDist(), 2 * spill  # a pair parts where it reaches over both margins
+    parting = 2 * (normal.pdf(reach) - reach * normal.cdf(-reach)) / reach
+    forest, missed, rng = [], np.ones(len(sample)), np.random.default_rng(11)
+    while len(forest) < least or missed.max() > MOST_MISSED:
+        forest.append(Tree(sample, depth, spill * apart, parting, rng))
+        missed *= forest[-1].missed
+    return forest
+
+
 def _unit(vectors: pd.Series) -> np.ndarray:
     """Vectors of equal length scaled to length one, in double precision."""
     stacked = np.stack([np.asarray(v, float) for v in vectors])
@@ -131,8 +153,9 @@ def near_duplicate_embeddings(vectors: DataFrame, threshold: float = 0.95, trees
     id takes part, but never names a component. An empty table gives an empty result.
 
     The splits are fitted on the first ``sample_rows`` vectors in a hash order; all vectors are indexed. ``spill`` is the
-    overlap of a split to either side, in standard deviations of the projected distance of a pair at the threshold.
-    Every link found is exact; a pair at the threshold is missed by all five trees about once in 10,000 for a million vectors.
+    overlap of a split to either side, in standard deviations of the projected distance of a pair at the threshold; it is
+    above 0. Every link found is exact. There are at least ``trees`` trees, and more where depth and density ask for them:
+    a pair at the threshold is missed by all of them about once in 10,000 at most, estimated on the sample.
     """
     usable = F.expr("coalesce(forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('infinity')) and exists(embedding, x -> x <> 0), false)")
     keyed = vectors.select("vec_id", "embedding", F.when(usable, F.xxhash64("embedding")).alias("node"))
@@ -142,10 +165,7 @@ def near_duplicate_embeddings(vectors: DataFrame, threshold: float = 0.95, trees
     lengths = sample.embedding.map(len)
     dimension = int(lengths.mode().iloc[0]) if len(sample) else 0
     depth = max(0, int(np.ceil(np.log2(max(1, nodes.count()) / LEAF))))
-    forest = []
-    if len(sample):
-        unit, rng = _unit(sample.embedding[lengths == dimension]), np.random.default_rng(11)
-        forest = [Tree(unit, depth, spill * np.sqrt((2 - 2 * threshold) / dimension), rng) for _ in range(trees)]
+    forest = fit_forest(_unit(sample.embedding[lengths == dimension]), depth, threshold, spill, trees) if len(sample) else []
     kind = vectors.schema["embedding"].dataType.simpleString()
     placed = nodes.select("node", "copies", "embedding").mapInPandas(
         _leaves(forest, dimension), f"node long, copies long, embedding {kind}, leaves array<long>")

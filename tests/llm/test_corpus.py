@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 
 from modelwatch.llm.components import connected_components
-from modelwatch.llm.embeddings import near_duplicate_embeddings
+from modelwatch.llm.embeddings import fit_forest, near_duplicate_embeddings
 from modelwatch.llm.minhash import drop_near_duplicates, near_duplicates
 from modelwatch.llm.packing import cut_lengths, pack_documents
 from modelwatch.llm.passages import drop_repeated_passages, repeated_passages
@@ -242,6 +242,24 @@ def test_embedding_links_match_brute_force(spark):
     assert near_duplicate_embeddings(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
 
 
+def test_deep_trees_in_a_loose_group_miss_no_more_pairs():
+    rng = np.random.default_rng(0)
+
+    def around(centres: np.ndarray, cosine: float, n: int) -> np.ndarray:
+        aside = rng.standard_normal((n, 64))
+        aside -= (aside * centres).sum(axis=1, keepdims=True) * centres
+        return cosine * centres + np.sqrt(1 - cosine**2) * aside / np.linalg.norm(aside, axis=1, keepdims=True)
+
+    group = around(np.eye(1, 64), 0.965, 6000)  # cosines of about 0.93 between any two
+    near, forest = around(group, 0.95, len(group)), fit_forest(group, 8, 0.95, 0.5, 5)
+    parted, missed = np.ones(len(group), bool), []
+    for tree in forest:
+        first, second = (set(zip(*(x.tolist() for x in tree.leaves(v)))) for v in (group, near))
+        parted[[row for row, _ in first & second]] = False
+        missed.append(parted.mean())
+    assert missed[4] > 0.001 > missed[-1]
+
+
 def test_derived_records_round_trip(spark, tmp_path):
     page = "<html><title>A &amp; b</title><script>var t='</p>'</script><p>One <b>t</b>wo<p a='>'>three<!-- no --><a href='/x'>l</a>"
     assert plain_text(page) == "One two\nthreel"
