@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import os
+import string
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelwatch.llm.embeddings import near_duplicate_embeddings
+from modelwatch.llm.filter_audit import audit_orders, count_failures
+from modelwatch.llm.html_template import extract_pages
+from modelwatch.llm.manifest import build_manifest, prove_rows, row_digest
 from modelwatch.llm.minhash import near_duplicates
 from modelwatch.llm.packing import pack_documents
 from modelwatch.llm.passages import repeated_passages
@@ -81,3 +85,26 @@ def sentencepiece_documents(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
     """Links and components of embeddings with a cosine similarity of 0.95 or more."""
     return near_duplicate_embeddings(read_table(spark, root, "embeddings"), threshold=0.95)
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """What five filters remove from each language in each order: A short, B repetitive, C capitals, D symbols, E copies."""
+    docs = read_table(spark, root, "documents").select("doc_id", "lang", "text")
+    return audit_orders(count_failures(docs, read_table(spark, root, "labels"), part="lang"), "ABCDE")
+
+
+def manifest_proofs(spark: SparkSession, root: str) -> DataFrame:
+    """Every document checked against the root of the corpus, a fifth of them after their capitals were changed."""
+    def leaf(text: Column) -> Column:
+        return row_digest(F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text)
+
+    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    rows = read_table(spark, root, "documents").select("doc_id", "source", leaf(F.col("text")).alias("leaf"), F.when(changed, leaf(lowered)).alias("tampered"))
+    manifest = build_manifest(rows.withColumn("claimed", F.coalesce("tampered", "leaf")).drop("tampered"), source="source", order="doc_id")
+    return prove_rows(manifest, keep=["doc_id"], claimed="claimed")
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every web page."""
+    return extract_pages(read_table(spark, root, "pages"))
