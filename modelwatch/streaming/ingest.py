@@ -1,29 +1,35 @@
 """Streaming ingestion of logged inferences, exactly once across restarts.
 
-Each micro-batch (``foreachBatch``) writes
-    candidates/epoch=<batch id>/day=<day>/   first arrival per ID within the batch,
-                                             unless an earlier batch already holds
-                                             an equal-or-earlier row of that ID
-    quarantine/epoch=<batch id>/             rejects with their reason
-Both are written with overwrite of their own epoch folder, so replaying a
-batch after a failure rewrites the same files instead of doubling rows.
+Each micro-batch (``foreachBatch``) writes under one folder
+    accepted/day=<day>/epoch=<batch id>/      rows accepted by this batch
+    arrivals/bucket=<hash>/epoch=<batch id>/  when each accepted ID arrived, and where its row is
+    replaced/epoch=<batch id>/                rows of earlier batches that an earlier arrival took the place of
+    quarantine/epoch=<batch id>/              every other row received, with its reason, and the replaced rows
+A batch compares its IDs with the buckets of ``arrivals`` that they fall in, and reads no other history. All folders
+carry the batch's number and are overwritten when a batch is replayed after a failure, so nothing is doubled.
 No watermark is used: backdated rows are never dropped for being late.
-``read_accepted`` gives the accepted table: the first arrival per ID over
-all candidates, the same rows batch ingestion accepts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from modelwatch.operators.ingest import (DUPLICATE_ID, accepted_inferences, null_nan, reject_reason)
+from modelwatch.operators.ingest import DUPLICATE_ID, accepted_inferences, null_nan, reject_reason
 from modelwatch.spec import CREDIT_INFERENCE_COLUMNS
 
-ORDER_COLUMNS = ("received_at", "prediction_1")
+BUCKETS = 64
+ARRIVALS = "inference_id string, received_at timestamp, prediction_1 double, day date, version_seq int, bucket int, epoch int"
+
+
+class Changes(NamedTuple):
+    """What one micro-batch changed: rows it accepted, and rows of earlier batches that they replaced (None if none)."""
+    accepted: DataFrame
+    replaced: DataFrame | None
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -33,63 +39,96 @@ def exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
 
 
-def candidate_columns(columns: Sequence[str] | None = None) -> list[str]:
-    wanted = list(columns) if columns else list(CREDIT_INFERENCE_COLUMNS)
-    return list(dict.fromkeys([*wanted, "received_at"]))
+def bucket_of(id_col: str) -> Column:
+    return F.pmod(F.xxhash64(id_col), F.lit(BUCKETS)).cast("int")
+
+
+def write_partitions(df: DataFrame, path: str, *partitions: str) -> None:
+    """Overwrite the partitions that ``df`` has rows for, each with few files, and leave the others."""
+    (df.hint("rebalance", partitions[0]).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*partitions).parquet(path))
+
+
+def arrivals_of(spark: SparkSession, out: str, ids: DataFrame, before: int | None = None) -> DataFrame:
+    """The accepted arrival of each ID in ``ids`` (``inference_id``) that has one, from the buckets these IDs fall in.
 
+    Returns ``inference_id`` and ``held`` (epoch, received_at, prediction_1, day, version_seq). With ``before``, only
+    batches of a smaller number count.
+    """
+    buckets = [r.bucket for r in ids.select(bucket_of("inference_id").alias("bucket")).distinct().collect()]  # BUCKETS at most
+    known = spark.read.schema(ARRIVALS).parquet(f"{out}/arrivals").where(F.col("bucket").isin(buckets))
+    if before is not None:
+        known = known.where(F.col("epoch") < before)
+    held = F.struct("epoch", "received_at", "prediction_1", "day", "version_seq")
+    return ids.join(known.select("inference_id", held.alias("held")), "inference_id").groupBy("inference_id").agg(F.max("held").alias("held"))
 
-def read_candidates(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
-    if not exists(spark, path):
+
+def _challenge(spark: SparkSession, out: str, rivals: DataFrame, cols: list[str], stored: T.StructType) -> DataFrame | None:
+    """Stored rows that lose their place to ``rivals`` (new rows with ``held``) by the full order of arrivals."""
+    days = [r.day for r in rivals.select("held.day").distinct().collect()]
+    if not days:
         return None
-    reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(path)
+    old = spark.read.schema(stored).parquet(f"{out}/accepted").where(F.col("day").isin(days)).join(
+        rivals.select("inference_id", F.col("held.epoch").alias("epoch")), ["inference_id", "epoch"])
+    raw = [c for c in cols if c != "day"]
+    best = accepted_inferences(old.select(*raw).unionByName(rivals.select(*raw)), cols)
+    digest = F.xxhash64(*raw)
+    return old.withColumn("old", digest).join(best.select("inference_id", digest.alias("best")), "inference_id").where("old != best").select(*cols, "epoch")
 
 
-def ingest_micro_batch(batch: DataFrame, epoch: int, out: str, columns: Sequence[str] | None = None) -> DataFrame:
-    """Write one micro-batch's candidates and rejects under ``out``; returns the candidates written."""
+def ingest_micro_batch(batch: DataFrame, epoch: int, out: str, columns: Sequence[str] | None = None) -> Changes:
+    """Ingest one micro-batch under ``out`` and return what it changed, as stored."""
     spark = batch.sparkSession
-    cols = candidate_columns(columns)
+    cols = list(dict.fromkeys([*(columns or CREDIT_INFERENCE_COLUMNS), "received_at"]))
     raw = [c for c in cols if c != "day"]
-    clean = null_nan(batch)
-    reason = reject_reason()
-    clean.where(reason.isNotNull()).select(*raw, reason.alias("reason")) \
-        .write.mode("overwrite").parquet(f"{out}/quarantine/epoch={epoch}")
-    winners = accepted_inferences(batch, cols)
-    # With a schema, batches that accepted nothing and so wrote no file can be read too.
+    clean = null_nan(batch).persist()
+    winners = accepted_inferences(clean, cols).persist()
     stored = T.StructType([*winners.schema.fields]).add("epoch", "integer")
-    previous = read_candidates(spark, f"{out}/candidates", stored)
-    if previous is not None:
-        previous = previous.where(F.col("epoch") < epoch)
-        prior = previous.select("inference_id", F.col("received_at").alias("_r0"),
-                                F.col("prediction_1").alias("_p0"), F.xxhash64(*raw).alias("_h0"))
-        # Keep a winner only when no earlier batch holds an earlier (or equally early and
-        # more confident) row of its ID, or the same row; the reader settles remaining ties.
-        beaten = winners.withColumn("_h", F.xxhash64(*raw)).join(prior, "inference_id", "inner").where(
-            (F.col("_r0") < F.col("received_at"))
-            | ((F.col("_r0") == F.col("received_at")) & ((F.col("_p0") > F.col("prediction_1")) | (F.col("_h0") == F.col("_h")))))
-        kept = winners.join(beaten.select("inference_id").distinct(), "inference_id", "left_anti")
-        dups = winners.join(kept.select("inference_id"), "inference_id", "left_anti")
-    else:
-        kept, dups = winners, None
-    kept.write.mode("overwrite").partitionBy("day").parquet(f"{out}/candidates/epoch={epoch}")
+    taken, replaced = winners, None
+    if exists(spark, f"{out}/arrivals"):
+        met = winners.join(arrivals_of(spark, out, winners.select("inference_id"), before=epoch), "inference_id").persist()
+        later = (F.col("held.received_at") < F.col("received_at")) | (
+            (F.col("held.received_at") == F.col("received_at")) & (F.col("held.prediction_1") > F.col("prediction_1")))
+        replaced = _challenge(spark, out, met.where(~later), cols, stored)
+        beaten = met.select("inference_id")
+        if replaced is not None:
+            replaced.write.mode("overwrite").parquet(f"{out}/replaced/epoch={epoch}")
+            replaced = spark.read.schema(stored).parquet(f"{out}/replaced/epoch={epoch}")
+            beaten = beaten.join(replaced, "inference_id", "left_anti")
+        taken = winners.join(beaten, "inference_id", "left_anti")
+    write_partitions(taken.withColumn("epoch", F.lit(epoch)), f"{out}/accepted", "day", "epoch")
+    accepted = spark.read.schema(stored).parquet(f"{out}/accepted").where(F.col("epoch") == epoch)
+    index = accepted.select("inference_id", "received_at", "prediction_1", "day", "version_seq", bucket_of("inference_id").alias("bucket"), "epoch")
+    write_partitions(index, f"{out}/arrivals", "bucket", "epoch")
+
+    reason = reject_reason()
     valid = clean.where(reason.isNull()).select(*raw)
-    in_batch_dups = valid.exceptAll(winners.select(*raw))
-    lost = in_batch_dups if dups is None else in_batch_dups.unionByName(dups.select(*raw))
-    lost.withColumn("reason", F.lit(DUPLICATE_ID)).write.mode("append").parquet(
-        f"{out}/quarantine/epoch={epoch}")
-    return spark.read.schema(winners.schema).parquet(f"{out}/candidates/epoch={epoch}")
+    # Only rows whose ID came more than once in the batch, or was known before it, can be duplicates.
+    several = valid.groupBy("inference_id").agg(F.count("*").alias("n")).where("n > 1").select("inference_id")
+    doubtful = several if taken is winners else several.union(beaten).distinct()
+    lost = valid.join(doubtful, "inference_id", "left_semi").exceptAll(accepted.join(doubtful, "inference_id", "left_semi").select(*raw))
+    lost = lost if replaced is None else lost.unionByName(replaced.select(*raw))
+    clean.where(reason.isNotNull()).select(*raw, reason.alias("reason")).unionByName(
+        lost.withColumn("reason", F.lit(DUPLICATE_ID))).write.mode("overwrite").parquet(f"{out}/quarantine/epoch={epoch}")
+    for held in (clean, winners):
+        held.unpersist()
+    return Changes(accepted.drop("epoch"), None if replaced is None else replaced.drop("epoch"))
 
 
 def read_accepted(spark: SparkSession, out: str, columns: Sequence[str] | None = None) -> DataFrame:
-    """The accepted table: first arrival per ID over every batch's candidates."""
-    wanted = list(columns) if columns else list(CREDIT_INFERENCE_COLUMNS)
-    cands = spark.read.parquet(f"{out}/candidates")
-    return accepted_inferences(cands.drop("day", "epoch"), wanted)
+    """The accepted table: one row per ID. A filter on ``day`` reads the folders of those days alone."""
+    rows = spark.read.parquet(f"{out}/accepted")
+    if exists(spark, f"{out}/replaced"):
+        gone = spark.read.schema("inference_id string, epoch int").parquet(f"{out}/replaced/*")
+        rows = rows.join(gone, ["inference_id", "epoch"], "left_anti")
+    return rows.select(*(columns or CREDIT_INFERENCE_COLUMNS))
 
 
 def start_ingest(stream: DataFrame, out: str, checkpoint: str, available_now: bool = True):
     """Start the ingest stream; each micro-batch is ingested under ``out``."""
-    writer = (stream.writeStream.foreachBatch(lambda df, epoch: ingest_micro_batch(df, epoch, out))
-              .option("checkpointLocation", checkpoint))
+    def ingest(df: DataFrame, epoch: int) -> None:
+        ingest_micro_batch(df, epoch, out)
+
+    writer = stream.writeStream.foreachBatch(ingest).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()

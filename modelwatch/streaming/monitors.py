@@ -1,16 +1,15 @@
-"""Streaming monitors: daily metrics, late labels, drift windows and anomaly scores.
-
-Every stage runs inside ``foreachBatch`` after ingestion. A micro-batch
-touches a few UTC days; only those days (or the windows containing them)
-are recomputed from the accepted rows and written with dynamic partition
-overwrite, so replays and late or backdated rows update their own periods
-and nothing is counted twice. Labels are kept as a table, never dropped for
-lateness, and may arrive before their inference.
+"""Streaming monitors: daily metrics, late labels, drift windows, alerts and anomaly scores.
+
+Every stage runs inside ``foreachBatch`` after ingestion. Counts are kept as signed differences: each batch adds a small
+table of what it changed, per day, and the sum over all batches is the present state, so a late or backdated
+row costs no re-read of its day. Drift windows and alert rules read the accepted rows of the days that a batch touched.
+Every table a batch writes carries its number and is overwritten when the batch is replayed. Labels are never
+dropped for lateness, and may arrive before their inference.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,9 +18,9 @@ from pyspark.sql import functions as F
 from modelwatch.operators import drift as DR
 from modelwatch.operators.enrich import anomaly_score
 from modelwatch.operators.ingest import accepted_inferences
-from modelwatch.operators.labels import attach_labels, current_labels, label_pairs
+from modelwatch.operators.labels import ID, LABEL, TS, attach_labels, current_labels
 from modelwatch.operators.metrics import predicted_positive, ratio
-from modelwatch.streaming.ingest import exists, ingest_micro_batch
+from modelwatch.streaming.ingest import Changes, arrivals_of, bucket_of, exists, ingest_micro_batch, read_accepted, write_partitions
 
 
 def _write_days(df: DataFrame, path: str, partitions: Sequence[str] = ("day",)) -> None:
@@ -29,72 +28,97 @@ def _write_days(df: DataFrame, path: str, partitions: Sequence[str] = ("day",))
      .partitionBy(*partitions).parquet(path))
 
 
-def accepted_for_days(spark: SparkSession, out: str, days: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Accepted rows (first arrival per ID over all candidates) whose day is in ``days``.
+def accepted_for_days(spark: SparkSession, out: str, days: Iterable[date], columns: Sequence[str]) -> DataFrame:
+    """Accepted rows of some days, read from the folders of these days alone."""
+    return read_accepted(spark, out, list(dict.fromkeys([*columns, "day"]))).where(F.col("day").isin(list(days))).select(*columns)
 
-    ``days`` lists calendar days touched by one micro-batch, a few hundred rows at most, so it is broadcast.
-    """
-    cands = spark.read.parquet(f"{out}/candidates")
-    ids = cands.join(F.broadcast(days), "day", "left_semi").select("inference_id").distinct()
-    rows = cands.join(ids, "inference_id", "left_semi").drop("day", "epoch")
-    return accepted_inferences(rows, list(columns)).join(F.broadcast(days), "day", "left_semi")
 
+def touched_days(changes: Changes) -> list[date]:
+    """Days whose accepted rows a batch changed, in order; a batch spans few days, so their list is small."""
+    days = changes.accepted.select("day")
+    days = days if changes.replaced is None else days.union(changes.replaced.select("day"))
+    return sorted(r.day for r in days.distinct().collect())
 
-def touched_days(written: DataFrame) -> DataFrame:
-    """Distinct days of a micro-batch's written candidates (a handful of rows)."""
-    return written.select("day").distinct()
 
+def _current(events: DataFrame, ids: DataFrame) -> DataFrame:
+    """Current labels of the given inferences; only their events are aggregated."""
+    return current_labels(events.join(ids.select(F.col("inference_id").alias(ID)).distinct(), ID, "left_semi"))
 
-def daily_metrics(rows: DataFrame, labels: DataFrame) -> DataFrame:
-    """Per day and version: counts, mean score, positive rate, labelled rows and accuracy."""
-    lab = attach_labels(rows, labels).withColumn("predicted", predicted_positive("prediction_1"))
-    hit = F.col("label").isNotNull() & (F.col("predicted") == F.col("label"))
-    return lab.groupBy("day", "version_seq").agg(
-        F.count(F.lit(1)).cast("long").alias("n"), F.avg("prediction_1").alias("avg_prediction"),
-        F.avg((F.col("prediction_1") >= 0.5).cast("double")).alias("positive_rate"),
-        F.count("label").cast("long").alias("n_labelled"),
-        ratio(F.count_if(hit), F.count("label")).alias("accuracy"))
 
+def count_changes(changes: Changes, label_events: DataFrame) -> DataFrame:
+    """What a batch adds to the daily counters of each version, or takes from them where it replaced rows."""
+    cols = ["inference_id", "day", "version_seq", "prediction_1"]
+    rows = changes.accepted.select(*cols, F.lit(1).alias("sign"))
+    if changes.replaced is not None:
+        rows = rows.union(changes.replaced.select(*cols, F.lit(-1)))
+    rows = attach_labels(rows, _current(label_events, rows)).withColumn("predicted", predicted_positive("prediction_1"))
+    known = F.col("label").isNotNull()
+    amounts = {"n": F.lit(1), "score": F.col("prediction_1"), "positives": F.col("predicted"), "labelled": known.cast("int"),
+               "hits": F.coalesce((F.col("predicted") == F.col("label")).cast("int"), F.lit(0))}
+    return rows.groupBy("day", "version_seq").agg(*(F.sum(F.col("sign") * v).alias(k) for k, v in amounts.items()))
+
+
+def metrics_micro_batch(batch: DataFrame, epoch: int, out: str, label_events: DataFrame) -> None:
+    """Ingest the batch and store what it changes in the daily counters."""
+    count_changes(ingest_micro_batch(batch, epoch, out), label_events).write.mode("overwrite").parquet(f"{out}/counters/epoch={epoch}")
+
+
+def read_daily_metrics(spark: SparkSession, out: str) -> DataFrame:
+    """Per day and version: counts, mean score, positive rate, labelled rows and accuracy, summed over all batches."""
+    total = spark.read.parquet(f"{out}/counters").groupBy("day", "version_seq").agg(
+        *(F.sum(c).alias(c) for c in ("n", "score", "positives", "labelled", "hits"))).where("n > 0")
+    return total.select("day", "version_seq", F.col("n").cast("long").alias("n"), (F.col("score") / F.col("n")).alias("avg_prediction"),
+                        (F.col("positives") / F.col("n")).alias("positive_rate"), F.col("labelled").cast("long").alias("n_labelled"),
+                        ratio(F.col("hits"), F.col("labelled")).alias("accuracy"))
 
-def metrics_micro_batch(batch: DataFrame, epoch: int, out: str, labels: DataFrame) -> None:
-    """Ingest the batch, then recompute daily metrics of the days it touched."""
-    spark = batch.sparkSession
-    written = ingest_micro_batch(batch, epoch, out)
-    days = touched_days(written)
-    rows = accepted_for_days(spark, out, days, ["inference_id", "day", "version_seq", "prediction_1"])
-    _write_days(daily_metrics(rows, labels), f"{out}/daily_metrics")
 
+LABEL_INDEX = f"{ID} string, {LABEL} int, {TS} timestamp, bucket int, epoch int"
 
-def labels_micro_batch(batch: DataFrame, epoch: int, out: str, accepted: DataFrame) -> None:
-    """Store the batch's label events, then recompute daily accuracy of the days they touch."""
+
+def labels_micro_batch(batch: DataFrame, epoch: int, out: str, ingested: str) -> None:
+    """Apply one batch of label events: store the labels that changed, and what they change in the daily counters.
+
+    ``ingested`` is the folder of an ingest stream. Old labels and the inferences' days come from the buckets that the
+    batch's IDs fall in; no other row of those days is read.
+    """
     spark = batch.sparkSession
-    label_pairs(batch).write.mode("overwrite").parquet(f"{out}/labels/epoch={epoch}")
-    events = spark.read.parquet(f"{out}/labels").drop("epoch")
-    ids = batch.select(F.col("partner_inference_id").alias("inference_id")).distinct()
-    days = accepted.join(ids, "inference_id", "left_semi").select("day").distinct()
-    rows = accepted.join(F.broadcast(days), "day", "left_semi")
-    # Only the label events of the touched days' inferences are aggregated.
-    relevant = events.join(rows.select(F.col("inference_id").alias("partner_inference_id")),
-                           "partner_inference_id", "left_semi")
-    lab = attach_labels(rows, current_labels(relevant)).withColumn("predicted", predicted_positive("prediction_1"))
-    daily = (lab.where(F.col("label").isNotNull()).groupBy("day")
-             .agg(F.count(F.lit(1)).cast("long").alias("n_labelled"),
-                  F.avg((F.col("predicted") == F.col("label")).cast("double")).alias("accuracy")))
-    _write_days(daily, f"{out}/daily_accuracy")
+    new = current_labels(batch).withColumn("bucket", bucket_of(ID)).persist()
+    order = F.struct(F.col(TS).alias("ts"), F.col(LABEL).alias("label"))
+    old = spark.createDataFrame([], f"{ID} string, old struct<ts timestamp, label int>")
+    if exists(spark, f"{out}/labels"):
+        buckets = [r.bucket for r in new.select("bucket").distinct().collect()]
+        known = spark.read.schema(LABEL_INDEX).parquet(f"{out}/labels").where(F.col("bucket").isin(buckets) & (F.col("epoch") < epoch))
+        old = new.select(ID).join(known, ID).groupBy(ID).agg(F.max(order).alias("old"))
+    changed = new.join(old, ID, "left").where(F.col("old").isNull() | (order > F.col("old")))
+    write_partitions(changed.select(ID, LABEL, TS, "bucket", F.lit(epoch).alias("epoch")), f"{out}/labels", "bucket", "epoch")
+
+    moved = changed.select(F.col(ID).alias("inference_id"), F.col(LABEL).alias("label"), F.col("old.label").alias("was"))
+    held = arrivals_of(spark, ingested, moved.select("inference_id")).select("inference_id", "held.day", predicted_positive("held.prediction_1").alias("predicted"))
+    hit = lambda label: F.coalesce((F.col("predicted") == F.col(label)).cast("int"), F.lit(0))
+    moved.join(held, "inference_id").groupBy("day").agg(
+        F.sum(F.col("was").isNull().cast("int")).alias("labelled"), F.sum(hit("label") - hit("was")).alias("hits")
+    ).write.mode("overwrite").parquet(f"{out}/accuracy/epoch={epoch}")
+    new.unpersist()
+
+
+def read_daily_accuracy(spark: SparkSession, out: str) -> DataFrame:
+    """Labelled inferences and accuracy of each day, summed over all batches of labels."""
+    total = spark.read.parquet(f"{out}/accuracy").groupBy("day").agg(F.sum("labelled").alias("labelled"), F.sum("hits").alias("hits"))
+    return total.where("labelled > 0").select("day", F.col("labelled").cast("long").alias("n_labelled"), (F.col("hits") / F.col("labelled")).alias("accuracy"))
 
 
 def drift_micro_batch(batch: DataFrame, epoch: int, out: str, baseline: DataFrame, attributes: Sequence[str],
                       categorical: Sequence[str], first_day: str, last_day: str, week: int = 7) -> None:
     """Ingest the batch, then recompute PSI of the daily and trailing-week windows containing touched days."""
     spark = batch.sparkSession
-    written = ingest_micro_batch(batch, epoch, out)
-    touched = touched_days(written)
-    lo, hi = F.to_date(F.lit(first_day)), F.to_date(F.lit(last_day))
-    week_days = touched.select(F.explode(F.sequence(F.col("day"), F.date_add("day", week - 1))).alias("day"))
-    windows = (touched.select(F.lit("day").alias("window"), "day")
-               .unionByName(week_days.select(F.lit("week").alias("window"), "day"))
-               .where((F.col("day") >= lo) & (F.col("day") <= hi)).distinct())
-    need = windows.select(F.explode(F.sequence(F.date_sub("day", week - 1), F.col("day"))).alias("day")).distinct()
+    touched = touched_days(ingest_micro_batch(batch, epoch, out))
+    lo, hi = date.fromisoformat(first_day), date.fromisoformat(last_day)
+    ends = {("day", d) for d in touched} | {("week", d + timedelta(days=k)) for d in touched for k in range(week)}
+    ends = sorted((window, d) for window, d in ends if lo <= d <= hi)
+    if not ends:
+        return
+    windows = spark.createDataFrame(ends, "window string, day date")
+    need = {d - timedelta(days=k) for window, d in ends for k in range(week if window == "week" else 1)}
     rows = accepted_for_days(spark, out, need, ["inference_id", "day", *attributes])
     member = rows.withColumn("_w", F.explode(F.array(
         F.struct(F.lit("day").alias("window"), F.col("day").alias("wday")),
@@ -110,7 +134,7 @@ def drift_micro_batch(batch: DataFrame, epoch: int, out: str, baseline: DataFram
 def enrich_micro_batch(batch: DataFrame, epoch: int, out: str, moments: Column, features: Sequence[str],
                        explain=None) -> None:
     """Ingest the batch and score its new rows for anomaly on arrival (optionally explaining them)."""
-    written = ingest_micro_batch(batch, epoch, out)
+    written = ingest_micro_batch(batch, epoch, out).accepted
     scored = written.withColumn("_m", moments).select(
         "inference_id", "received_at", "prediction_1", anomaly_score(F.col("_m"), features).alias("anomaly_score"))
     scored.write.mode("overwrite").parquet(f"{out}/scores/epoch={epoch}")
@@ -124,9 +148,9 @@ def read_scores(spark: SparkSession, out: str) -> DataFrame:
     return accepted_inferences(scores, ["inference_id", "anomaly_score"], predictions=("prediction_1",))
 
 
-def alerts_micro_batch(batch: DataFrame, epoch: int, out: str, labels: DataFrame, base: DataFrame,
+def alerts_micro_batch(batch: DataFrame, epoch: int, out: str, label_events: DataFrame, base: DataFrame,
                        rules: DataFrame, first_day: date | None = None, last_day: date | None = None) -> None:
-    """Ingest the batch and re-evaluate only what it can change, then re-fold the cooldown.
+    """Ingest the batch, re-evaluate only what it can change, and log the alerts that it raised or withdrew.
 
     Threshold breaches are recomputed for the days the batch touched. A row
     of day d can change trailing-window evaluations up to the longest
@@ -134,20 +158,19 @@ def alerts_micro_batch(batch: DataFrame, epoch: int, out: str, labels: DataFrame
     evaluation days only, from the rows their windows need. Both are written
     with dynamic partition overwrite (a marker row per recomputed day clears a
     day that no longer fires); the cooldown fold then runs over all breaches,
-    which are bounded by the evaluation grid, and the alert table is rewritten.
+    which are bounded by the evaluation grid. Its result is compared with the log of the batches before, see :func:`read_alerts`.
     ``first_day`` and ``last_day`` limit the days that lookback rules are evaluated for; without them all are.
     """
     from modelwatch.operators.alerts import cooldown
     from modelwatch.plans.alerts import alert_lookback_of, alert_threshold_of, lookback_rules
     from modelwatch.plans.common import DRIFT_ATTRIBUTES
     spark = batch.sparkSession
-    written = ingest_micro_batch(batch, epoch, out)
-    touched = sorted(r.day for r in touched_days(written).collect())
+    touched = touched_days(ingest_micro_batch(batch, epoch, out))
     if touched:
         cols = ["inference_id", "day", "version_seq", "inference_timestamp", *DRIFT_ATTRIBUTES]
         days = spark.createDataFrame([(d,) for d in touched], "day date")
-        rows = accepted_for_days(spark, out, days, cols)
-        lab = attach_labels(rows, labels).withColumn("predicted", predicted_positive("prediction_1"))
+        rows = accepted_for_days(spark, out, touched, cols)
+        lab = attach_labels(rows, _current(label_events, rows)).withColumn("predicted", predicted_positive("prediction_1"))
         thr = alert_threshold_of(lab, rules).select("rule_id", "day", "severity", "value")
         markers = days.select(F.lit(None).cast("long").alias("rule_id"), "day",
                               F.lit(None).cast("string").alias("severity"), F.lit(None).cast("double").alias("value"))
@@ -159,24 +182,38 @@ def alerts_micro_batch(batch: DataFrame, epoch: int, out: str, labels: DataFrame
                             if (first_day or date.min) <= d + timedelta(days=k) <= (last_day or date.max)})
         if eval_days:
             lo, hi = eval_days[0], eval_days[-1]
-            need = [lo - timedelta(days=k) for k in range(1, reach + 2)] + \
-                [lo + timedelta(days=k) for k in range((hi - lo).days + 1)]
-            need_df = spark.createDataFrame([(d,) for d in sorted(set(need))], "day date")
-            window_rows = accepted_for_days(spark, out, need_df, cols)
+            need = {d - timedelta(days=k) for d in eval_days for k in range(reach + 2)}
+            window_rows = accepted_for_days(spark, out, need, cols)
             look = alert_lookback_of(window_rows, base, rules, f"{lo} 01:00:00",
                                      f"{hi + timedelta(days=1)} 00:00:00")
             eval_day = F.date_from_unix_date(F.floor((F.unix_seconds("evaluated_at") - 3600) / 86400).cast("int"))
-            fired = look.where(F.col("fired")).select("rule_id", "evaluated_at", eval_day.alias("day"))
+            fired = look.where(F.col("fired")).select("rule_id", "evaluated_at", eval_day.alias("day")).where(F.col("day").isin(eval_days))
             marks = spark.createDataFrame([(d,) for d in eval_days], "day date").select(
                 F.lit(None).cast("long").alias("rule_id"), F.lit(None).cast("timestamp").alias("evaluated_at"), "day")
             _write_days(fired.unionByName(marks), f"{out}/breaches_lookback")
-    thr_all = spark.read.parquet(f"{out}/breaches_threshold").where(F.col("rule_id").isNotNull())
-    breaches = thr_all.select("rule_id", F.timestamp_seconds((F.unix_date("day").cast("long") + 1) * 86400)
-                              .alias("alert_time"))
+    breaches = spark.createDataFrame([], "rule_id long, alert_time timestamp")
+    if exists(spark, f"{out}/breaches_threshold"):
+        daily = spark.read.parquet(f"{out}/breaches_threshold").where(F.col("rule_id").isNotNull())
+        breaches = breaches.union(daily.select("rule_id", F.timestamp_seconds((F.unix_date("day").cast("long") + 1) * 86400)))
     if exists(spark, f"{out}/breaches_lookback"):
-        look_all = spark.read.parquet(f"{out}/breaches_lookback").where(F.col("rule_id").isNotNull())
-        breaches = breaches.unionByName(look_all.select("rule_id", F.col("evaluated_at").alias("alert_time")))
-    cooldown(breaches, rules).write.mode("overwrite").parquet(f"{out}/alerts/epoch={epoch}")
+        hourly = spark.read.parquet(f"{out}/breaches_lookback").where(F.col("rule_id").isNotNull())
+        breaches = breaches.union(hourly.select("rule_id", "evaluated_at"))
+    now = cooldown(breaches, rules).withColumn("change", F.lit(1))
+    logged = read_alerts(spark, out, before=epoch).withColumn("change", F.lit(-1))
+    changes = now.unionByName(logged).groupBy("rule_id", "alert_time", "severity").agg(F.sum("change").alias("change")).where("change != 0")
+    changes.coalesce(1).write.mode("overwrite").parquet(f"{out}/alert_log/epoch={epoch}")
+
+
+ALERT_LOG = "rule_id long, alert_time timestamp, severity string, change long, epoch int"
+
+
+def read_alerts(spark: SparkSession, out: str, before: int | None = None) -> DataFrame:
+    """Alerts that stand: those that the log raised (change 1) and did not withdraw since (change -1)."""
+    if not exists(spark, f"{out}/alert_log"):
+        return spark.createDataFrame([], "rule_id long, alert_time timestamp, severity string")
+    log = spark.read.schema(ALERT_LOG).parquet(f"{out}/alert_log")
+    log = log if before is None else log.where(F.col("epoch") < before)
+    return log.groupBy("rule_id", "alert_time", "severity").agg(F.sum("change").alias("n")).where("n > 0").drop("n")
 
 
 def explain_micro_batch(batch: DataFrame, epoch: int, out: str, explain: Callable[[DataFrame], DataFrame]) -> None:
