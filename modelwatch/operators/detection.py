@@ -22,13 +22,17 @@ BOX_COLUMNS = ("image_id", "kind", "box_index", "class_id", "confidence", "x", "
 CELL = 128.0
 
 
-def parse_box_list(text: Column) -> Column:
-    """A JSON list of [class_id, confidence, x, y, w, h]; NULL when any entry is not six numbers."""
-    parsed = F.from_json(text, "array<array<double>>", {"mode": "PERMISSIVE"})
+def whole_boxes(parsed: Column) -> Column:
+    """A list of boxes, or NULL when any of them is not six numbers."""
     ok = F.forall(parsed, lambda b: b.isNotNull() & (F.size(b) == 6) & F.forall(b, lambda v: v.isNotNull()))
     return F.when(ok, parsed)
 
 
+def parse_box_list(text: Column) -> Column:
+    """A JSON list of [class_id, confidence, x, y, w, h]; NULL when any entry is not six numbers."""
+    return whole_boxes(F.from_json(text, "array<array<double>>", {"mode": "PERMISSIVE"}))
+
+
 def parse_boxes(annotations: DataFrame, text_col: str, kind: str, keep: Sequence[str] = ()) -> DataFrame:
     """One row per box of a list column; unparsable or empty text gives no rows."""
     rows = annotations.select("image_id", *keep, F.posexplode(parse_box_list(F.col(text_col))).alias("box_index", "b"))

@@ -9,7 +9,7 @@ batches, conform rows to a declared schema and build inference IDs.
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
-from datetime import timedelta
+from datetime import timedelta, timezone
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -60,7 +60,10 @@ def filter_compare(df: DataFrame, filters: Iterable[Mapping]) -> DataFrame:
 
 def time_slice(df: DataFrame, start: str | None = None, end: str | None = None, last_days: int | None = None,
                as_of: str | None = None, column: str = "inference_timestamp") -> DataFrame:
-    """Half-open [start, end) range, or the last N days before ``as_of`` (given explicitly, never 'now')."""
+    """Half-open [start, end) range, or the last N days before ``as_of`` (given explicitly, never 'now').
+
+    A table with a ``day`` of the inference is also filtered by it, so that stored days outside the range are not read.
+    """
     if last_days is not None:
         if as_of is None:
             raise ValueError("last_days needs an explicit as_of time")
@@ -70,10 +73,13 @@ def time_slice(df: DataFrame, start: str | None = None, end: str | None = None,
         start_t = utc(start) if start else None
         end_t = utc(end) if end else None
     cond = F.lit(True)
+    by_day = column == "inference_timestamp" and "day" in df.columns
     if start_t is not None:
         cond = cond & (F.col(column) >= F.lit(start_t))
+        cond = cond & (F.col("day") >= F.lit(start_t.astimezone(timezone.utc).date())) if by_day else cond
     if end_t is not None:
         cond = cond & (F.col(column) < F.lit(end_t))
+        cond = cond & (F.col("day") <= F.lit(end_t.astimezone(timezone.utc).date())) if by_day else cond
     return df.where(cond)
 
 

@@ -15,7 +15,7 @@ from conftest import assert_same_rows, run_duckdb
 
 MODULES = ("performance", "ingestion", "drift", "explain", "fairness", "enrichment", "alerts", "responses",
            "transcripts", "detection", "profiling", "capture", "imagery",
-           "reports")
+           "reports", "slices")
 
 
 def _cases():
