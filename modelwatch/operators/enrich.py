@@ -7,9 +7,11 @@ work inside whole-stage codegen, with no join.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from modelwatch.functions.binning import baseline_bin
@@ -66,36 +68,65 @@ def drift_bin_columns(edges: Column, features: Sequence[str], categorical: Itera
     return out
 
 
+def _cooccurrences(features: int):
+    """Counts rows and hits for each bin and each pair of bins: products of a batch's matrix of bin indicators with itself.
+
+    All rows together are counted as a bin of one more feature.
+    """
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        places: dict[tuple[int, int], int] = {}
+        n, hits, rows, correct = np.zeros((0, 0)), np.zeros((0, 0)), 0, 0
+        for frame in frames:
+            rows += len(frame)
+            correct += int(frame.iloc[:, 0].sum())
+            cells = []
+            for f in range(features):
+                bins = frame.iloc[:, f + 1]
+                known = np.flatnonzero(bins.notna())
+                values, at = np.unique(bins.iloc[known].to_numpy(np.int64), return_inverse=True)
+                own = np.array([places.setdefault((f, int(v)), len(places)) for v in values], np.int64)
+                cells.append((known, own[at]))
+            member = np.zeros((len(frame), len(places)), np.float32)
+            for known, at in cells:
+                member[known, at] = 1
+            grown = [np.zeros((len(places), len(places))) for _ in range(2)]
+            for total, old in zip(grown, (n, hits)):
+                total[:len(old), :len(old)] = old
+            n, hits = grown
+            n += member.T @ member
+            right = member[frame.iloc[:, 0].to_numpy() == 1]
+            hits += right.T @ right
+        keys = np.array(list(places), np.int64).reshape(-1, 2)
+        one, two = np.nonzero(n)
+        kept = (keys[one, 0] < keys[two, 0]) | (one == two)
+        one, two = one[kept], two[kept]
+        single = one == two
+        yield pd.DataFrame({"_f1": keys[one, 0], "bin_1": keys[one, 1], "_f2": pd.array(keys[two, 0], "Int32"), "bin_2": pd.array(keys[two, 1], "Int32"),
+                            "n": n[one, two].astype(np.int64), "hits": hits[one, two].astype(np.int64)}).assign(
+            _f2=lambda d: d["_f2"].mask(single), bin_2=lambda d: d["bin_2"].mask(single))
+        yield pd.DataFrame({"_f1": [features], "bin_1": 0, "_f2": None, "bin_2": None, "n": rows, "hits": correct})
+    return run
+
+
 def hotspots(rows: DataFrame, bins: dict[str, Column], correct: Column, min_rows: int = 30,
              top: int = 20) -> DataFrame:
     """Slices of one bin of one feature, or one bin each of two features, ranked by accuracy deficit.
 
-    Each row is expanded to the slices it belongs to (singles and feature
-    pairs, a fixed number per row) inside the partial aggregate, so only
-    per-slice counts are shuffled.
+    Each task adds up small matrices of how often bins occur together, in all rows and in correct ones, so rows are
+    never expanded to the slices they belong to. Batches are counted in single precision, which is exact for their size.
     """
     names = sorted(bins)
-    binned = rows.select(correct.cast("int").alias("_c"), *[bins[n].alias(f"_b_{n}") for n in names])
-    # Slices are keyed by feature position (integers hash faster than names); names come back after the aggregate.
-    present = F.filter(F.array(*[F.struct(F.lit(i).alias("f"), F.col(f"_b_{n}").cast("int").alias("b"))
-                                 for i, n in enumerate(names)]), lambda x: x["b"].isNotNull())
-    null_i = F.lit(None).cast("int")
-    singles = F.transform(present, lambda x: F.struct(x["f"].alias("f1"), x["b"].alias("b1"),
-                                                      null_i.alias("f2"), null_i.alias("b2")))
-    pairs = F.flatten(F.transform(present, lambda x, i: F.transform(
-        F.slice(present, i + 2, len(names)),
-        lambda y: F.struct(x["f"].alias("f1"), x["b"].alias("b1"), y["f"].alias("f2"), y["b"].alias("b2")))))
-    exploded = binned.select("_c", F.explode(F.concat(singles, pairs)).alias("s"))
-    counted = (exploded.groupBy(F.col("s.f1").alias("_f1"), F.col("s.b1").alias("bin_1"),
-                                F.col("s.f2").alias("_f2"), F.col("s.b2").alias("bin_2"))
-               .agg(F.count(F.lit(1)).alias("n"), F.sum("_c").alias("hits")))
+    binned = rows.select(correct.cast("int").alias("_c"), *[bins[n].cast("int").alias(f"_b_{n}") for n in names])
+    counted = binned.mapInPandas(_cooccurrences(len(names)), "_f1 int, bin_1 int, _f2 int, bin_2 int, n long, hits long").groupBy(
+        "_f1", "bin_1", "_f2", "bin_2").agg(F.sum("n").alias("n"), F.sum("hits").alias("hits"))
     name_of = F.array(*[F.lit(n) for n in names])
     # get() is 0-based and gives NULL for a NULL position (single-feature slices).
     per = counted.select(F.get(name_of, F.col("_f1")).alias("feature_1"), "bin_1",
                          F.get(name_of, F.col("_f2")).alias("feature_2"), "bin_2", "n", "hits")
-    overall = binned.agg((F.sum("_c") / F.count(F.lit(1))).alias("acc")).select("acc").scalar()
-    kept = per.where(F.col("n") >= min_rows).withColumn("accuracy", F.col("hits") / F.col("n"))
-    ranked = kept.withColumn("deficit", overall - F.col("accuracy"))
+    # Only counts of slices are left: a few thousand rows whatever the input.
+    overall = F.max(F.when(F.col("feature_1").isNull(), F.col("hits") / F.col("n"))).over(Window.partitionBy())
+    ranked = per.withColumn("accuracy", F.col("hits") / F.col("n")).withColumn("deficit", overall - F.col("accuracy")).where(
+        F.col("feature_1").isNotNull() & (F.col("n") >= min_rows))
     return (ranked.orderBy(F.col("deficit").desc(), F.col("n").desc(), F.col("feature_1").asc_nulls_first(),
                            F.col("bin_1"), F.col("feature_2").asc_nulls_first(), F.col("bin_2").asc_nulls_first())
             .limit(top)

@@ -74,7 +74,7 @@ def _quantile_buckets(df: DataFrame, group_cols: Sequence[str], score: str, n_bu
 
 
 def running_sums(df: DataFrame, group_cols: Sequence[str], order_col: str, sum_cols: Sequence[str],
-                 descending: bool = False, tie_cols: Sequence[str] = (), n_buckets: int = 64,
+                 descending: bool = False, tie_cols: Sequence[str] = (), n_buckets: int | None = None,
                  with_rank: bool = False, value_range: tuple[float, float] | None = None) -> DataFrame:
     """Inclusive running sums of ``sum_cols`` per group along ``order_col`` (then ``tie_cols``).
 
@@ -83,9 +83,12 @@ def running_sums(df: DataFrame, group_cols: Sequence[str], order_col: str, sum_c
     order of the tie columns; callers pass distinct keys when ties must share.
     When the order values have a known range (probabilities, confidences),
     ``value_range`` cuts fixed-width buckets and saves the quantile job;
-    values outside it fall in the end buckets, so results stay exact.
+    values outside it fall in the end buckets, so results stay exact. These buckets are narrow: only those with
+    values take part, so a group gets as many as its data fill, and scores crowded into a hundredth of the range
+    still spread over many tasks.
     """
     keys = list(group_cols)
+    n_buckets = n_buckets or (64 if value_range is None else 1 << 12)
     data = df.withColumn("_one", F.lit(1)) if with_rank else df
     cols = list(sum_cols) + (["_one"] if with_rank else [])
     if not keys:
@@ -121,7 +124,7 @@ def running_sums(df: DataFrame, group_cols: Sequence[str], order_col: str, sum_c
 
 
 def roc_auc(df: DataFrame, group_cols: Sequence[str], score: str = "prediction_1",
-            label: str = "label", n_buckets: int = 64,
+            label: str = "label", n_buckets: int | None = None,
             score_range: tuple[float, float] | None = (0.0, 1.0)) -> DataFrame:
     """Exact ROC AUC per group: sum over positives of (negatives below + half the tied) / (P*N).
 
