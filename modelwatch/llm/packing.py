@@ -21,7 +21,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from modelwatch.llm.tables import save
-from modelwatch.llm.tokens import WordTokenizer
+from modelwatch.llm.tokens import word_tokenizer
+
+
+#: Tokens after which a worker hands on its pieces.
+BATCH_TOKENS = 1 << 20
 
 
 def cut_lengths(total: int, capacity: int, waste: float = 0.04) -> list[int]:
@@ -39,26 +43,40 @@ def cut_lengths(total: int, capacity: int, waste: float = 0.04) -> list[int]:
 
 
 def _pieces(path: str, end_id: int, capacity: int, with_ids: bool):
+    names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "fit", "nth", "worker"]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        tokenizer, seen, worker = WordTokenizer(path), Counter(), TaskContext.get().partitionId()
+        tokenizer, seen, worker = word_tokenizer(path), Counter(), TaskContext.get().partitionId()
+        docs, rows, ids, held = [], [], [], 0
+
+        def pieces(doc_ids: pa.Array) -> pa.RecordBatch:
+            nonlocal docs, rows, ids, held
+            table = np.array(rows, np.int64).reshape(-1, 6)
+            columns = [doc_ids.take(pa.array(docs, pa.int64())), *map(pa.array, table.T.copy()), pa.array(np.full(len(rows), worker, np.int64))]
+            if with_ids:
+                ends = np.cumsum([0, *(len(x) for x in ids)], dtype=np.int32)
+                columns.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*ids, np.empty(0, np.uint32)]).view(np.int32))))
+            docs, rows, ids, held = [], [], [], 0
+            return pa.RecordBatch.from_arrays(columns, [*names, "ids"] if with_ids else names)
+
         for batch in batches:
-            docs, columns, ids = [], [[] for _ in range(6)], []
             for k, tokens in enumerate(tokenizer.encode(batch["text"], end_id)):
                 at = 0
                 for length in cut_lengths(len(tokens), capacity):
                     fit, piece = capacity // length, tokens[at:at + length]
                     docs.append(k)
-                    for column, value in zip(columns, (at, length, zlib.crc32(piece), len(tokens), fit, seen[fit])):
-                        column.append(value)
+                    rows.append((at, length, zlib.crc32(piece), len(tokens), fit, seen[fit]))
                     if with_ids:
                         ids.append(piece)
                     seen[fit] += 1
                     at += length
-            arrays = [batch["doc_id"].take(pa.array(docs, pa.int64())), *(pa.array(c, pa.int64()) for c in columns), pa.array([worker] * len(docs), pa.int64())]
-            names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "fit", "nth", "worker"]
-            yield pa.RecordBatch.from_arrays([*arrays, pa.array(ids, pa.list_(pa.uint32())).cast(pa.list_(pa.int32()))] if with_ids else arrays, [*names, "ids"] if with_ids else names)
+                held += len(tokens)
+                if held >= BATCH_TOKENS:
+                    yield pieces(batch["doc_id"])
+            if docs:
+                yield pieces(batch["doc_id"])
     return run
 
 

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from modelwatch.llm.tokens import WordTokenizer
+from modelwatch.llm.tokens import word_tokenizer
 
 LAYOUT = {
     "compression": "zstd",
@@ -44,7 +44,7 @@ def write_token_table(docs: DataFrame, path: str, tokenizer_path: str | os.PathL
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        tokenizer, part, at = WordTokenizer(tokenizer_path), TaskContext.get().partitionId(), 0
+        tokenizer, part, at = word_tokenizer(tokenizer_path), TaskContext.get().partitionId(), 0
         for batch in batches:
             first, ids = 0, []
 
