@@ -1,8 +1,9 @@
 """Passages repeated across documents, found by content-defined chunking with a gear rolling hash.
 
-Of every ``WINDOW`` words in a row, the one with the largest gear hash starts a chunk of ``CHUNK_WORDS`` words. Both depend
-on the words from there on alone: text inserted before a passage does not move the chunks inside. So two texts that
-share ``WINDOW + CHUNK_WORDS - 1`` words in a row always share a chunk, however short the words are, and a single stock
+Of every ``WINDOW`` words in a row, the one with the largest gear hash is a cut. From each cut a chunk runs to the first cut at
+least ``CHUNK_WORDS`` words later, and through the bytes that this one was hashed from, so chunks vary in length. Cuts depend
+on the words around them alone: text inserted before a passage does not move the chunks inside. So two texts that
+share 51 words in a row share a chunk, however short the words are, and a single stock
 line is too short for one. Chunks are deduplicated by digest: the document with the smallest id keeps a chunk, in all
 others it is a repeat. Chunks that overlap join into spans.
 """
@@ -18,10 +19,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 CHUNK_WORDS = 22
-WINDOW = 10
+WINDOW = 8
 _GEAR = np.random.default_rng(5).integers(0, 2**32, 256, dtype=np.uint32)
 _GEAR_BYTES = 16
 _LONGEST_WORD = 64
+#: First bytes of characters from U+3000 to U+9FFF, scripts written without spaces.
+_UNSPACED = (0xE3, 0xE9)
 _UNSPACED_BYTES = 6
 
 
@@ -38,9 +41,12 @@ def _words(data: np.ndarray) -> np.ndarray:
     space = data <= 0x20
     starts = np.flatnonzero(~space & np.append(True, space[:-1]))
     lengths = np.diff(starts, append=len(data))
-    if not (lengths > _LONGEST_WORD).any():
+    parted, marks = lengths > _LONGEST_WORD, (data >= _UNSPACED[0]) & (data <= _UNSPACED[1])
+    if len(starts) and marks.any():
+        parted |= np.logical_or.reduceat(marks, starts)
+    if not parted.any():
         return starts
-    unspaced = np.append(np.zeros(starts[0], bool), np.repeat(lengths > _LONGEST_WORD, lengths))
+    unspaced = np.append(np.zeros(starts[0], bool), np.repeat(parted, lengths))
     chars = np.flatnonzero(unspaced & ~space & ((data & 0xC0) != 0x80))
     rank = np.zeros(len(data) + _UNSPACED_BYTES, np.uint32)
     rank[chars] = _gear(data, chars)
@@ -50,16 +56,18 @@ def _words(data: np.ndarray) -> np.ndarray:
 
 def text_chunks(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Ascending starts and ends of the chunks of a UTF-8 text."""
-    words = np.append(_words(data), len(data))
-    first = words[:-CHUNK_WORDS]
-    if len(first) < WINDOW:
-        return first[:0], first[:0]
-    top, span = _gear(data, first).astype(np.uint64) << np.uint64(32) | np.arange(len(first), dtype=np.uint64), 1
+    words = _words(data)
+    if len(words) <= CHUNK_WORDS:
+        return words[:0], words[:0]
+    top, span = _gear(data, words).astype(np.uint64) << np.uint64(32) | np.arange(len(words), dtype=np.uint64), 1
     while span < WINDOW:
         step = min(span, WINDOW - span)
         top, span = np.maximum(top[:-step], top[step:]), span + step
-    chosen = np.unique(top & np.uint64(0xFFFFFFFF)).astype(np.int64)
-    return first[chosen], words[chosen + CHUNK_WORDS]
+    cuts = np.unique(top & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    nxt = np.searchsorted(cuts, cuts + CHUNK_WORDS)
+    cuts, last = cuts[nxt < len(cuts)], cuts[nxt[nxt < len(cuts)]]
+    bounds = np.append(words, len(data))
+    return words[cuts], bounds[np.searchsorted(bounds, words[last] + _GEAR_BYTES, side="right") - 1]
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,8 +115,8 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
 
     Null and empty texts have no spans. Repeats within one document, or in rows that repeat its id, do not count.
     Rows without an id never own a chunk: theirs is a repeat if any document with an id has it. Every
-    passage of ``WINDOW + CHUNK_WORDS - 1`` words or more is found, less up to ``WINDOW`` words at either end; of shorter
-    ones those that hold a chunk. An empty table gives an empty result.
+    passage of 51 words or more is found, less up to 21 words at its ends; of shorter ones those that hold a
+    chunk. A text of any length is cut whole. An empty table gives an empty result.
     """
     id_type = docs.schema["doc_id"].dataType.simpleString()
     chunks = docs.select("doc_id", "text").mapInArrow(_chunks, f"doc_id {id_type}, text_key long, start long, end long, digest long")

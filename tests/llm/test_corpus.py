@@ -15,7 +15,7 @@ from modelwatch.llm.components import connected_components
 from modelwatch.llm.embeddings import fit_forest, near_duplicate_embeddings
 from modelwatch.llm.minhash import drop_near_duplicates, near_duplicates
 from modelwatch.llm.packing import cut_lengths, pack_documents
-from modelwatch.llm.passages import drop_repeated_passages, repeated_passages
+from modelwatch.llm.passages import drop_repeated_passages, repeated_passages, text_chunks
 from modelwatch.llm.quality import RULES, passes, quality_ledger, rule_ablation
 from modelwatch.llm.sentencepiece_codec import decode_documents, encode_documents
 from modelwatch.llm.sharding import interleave, write_shards
@@ -119,6 +119,23 @@ def test_passages_of_51_words_are_found_however_short_the_words(spark):
     assert all(sum(len(part.split()) for _, part in found[2 * k + 1]) >= 51 - 2 * 10 for k in range(len(short)))
 
 
+def test_chunks_end_at_cuts_and_survive_insertions():
+    rng = random.Random(8)
+    text = prose(rng, 3000)
+    first, stop = text_chunks(np.frombuffer(text.encode(), np.uint8))
+    sizes = {len(text[a:b].split()) for a, b in zip(first, stop)}
+    assert len(sizes) > 5 and min(sizes) >= 22 and max(sizes) <= 22 + 8 + 8
+
+    def chunks(value: str) -> set[bytes]:
+        data = value.encode()
+        return {data[a:b] for a, b in zip(*text_chunks(np.frombuffer(data, np.uint8)))}
+
+    changed = text[:5000] + prose(rng, 7) + text[5000:]
+    assert len(chunks(text) - chunks(changed)) <= 2 * 32
+    lines = "\n".join("".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(15)) for _ in range(20))  # 45 bytes a line
+    assert chunks(prose(rng, 40) + lines + prose(rng, 40)) & chunks(lines)
+
+
 def test_quality_ledger_matches_a_plain_count(docs, texts, empty):
     for row in quality_ledger(docs).collect():
         words, ledger = WORD.findall(row.text or ""), row.ledger
