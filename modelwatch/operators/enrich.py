@@ -7,7 +7,7 @@ work inside whole-stage codegen, with no join.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -46,6 +46,35 @@ def anomaly_score(moments: Column, features: Sequence[str]) -> Column:
     return F.when(count > 0, d / (1 + d)).otherwise(F.lit(None).cast("double"))
 
 
+def cell_means(cells: int) -> Callable:
+    """Mean grey value of each of ``cells`` x ``cells`` equal cells of an image, row by row, from (height, width, pixels).
+
+    NULL for an image whose pixels are missing, in part or in all, or do not fill its height and width, or whose sides the
+    cells do not divide.
+    """
+    def means(height: pd.Series, width: pd.Series, pixels: pd.Series) -> pd.Series:
+        out = []
+        for h, w, grey in zip(height, width, pixels):
+            fits = grey is not None and h > 0 and w > 0 and len(grey) == h * w and h % cells == 0 and w % cells == 0
+            grey = np.asarray(grey, dtype=float) if fits else None  # a missing pixel becomes NaN
+            usable = fits and not np.isnan(grey).any()
+            out.append(grey.reshape(cells, int(h) // cells, cells, int(w) // cells).mean(axis=(1, 3)).ravel() if usable else None)
+        return pd.Series(out, dtype=object)
+    return F.pandas_udf(means, "array<double>")
+
+
+def score_arrays(rows: DataFrame, baseline: DataFrame, column: str) -> DataFrame:
+    """``rows`` with the ``anomaly_score`` of an array of features against the arrays of ``baseline``, all of one length.
+
+    d/(1+d) with d the root mean square z-score over the positions whose baseline deviation is positive; NULL without any.
+    """
+    places = baseline.select(F.posexplode(column).alias("at", "x")).groupBy("at").agg(F.avg("x").alias("mean"), F.stddev_pop("x").alias("sd"))
+    moments = places.where("sd > 0").agg(F.collect_list(F.struct("at", "mean", "sd")).alias("_moments"))  # one row, an entry per position
+    squares = F.transform("_moments", lambda m: F.pow((F.get(F.col(column), m["at"]) - m["mean"]) / m["sd"], 2))
+    d = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, x: total + x) / F.size("_moments"))
+    return rows.crossJoin(F.broadcast(moments)).withColumn("anomaly_score", F.when(F.size("_moments") > 0, d / (1 + d))).drop("_moments")
+
+
 def baseline_edges_scalar(baseline: DataFrame, features: Sequence[str]) -> Column:
     """Scalar struct of lo_<f> and hi_<f> per feature over the baseline (NaN as NULL)."""
     clean = null_nan(baseline.select(*[F.col(f).cast("double").alias(f) for f in features]))

@@ -116,6 +116,8 @@ def explain_linear_text(doc_terms: DataFrame, coefficients: np.ndarray, intercep
     return doc_terms.select("inference_id", "idx", "tf").mapInPandas(run, EXPLANATION_SCHEMA)
 
 
+_BLOCK = 1 << 23  # pixels of image variants that are scored together
+
 IMAGE_EXPLANATION_SCHEMA = T.StructType([
     T.StructField("image_id", T.LongType()), T.StructField("region", T.IntegerType()),
     T.StructField("row0", T.IntegerType()), T.StructField("col0", T.IntegerType()),
@@ -130,8 +132,9 @@ def explain_image_regions(masks: DataFrame, make_model, grid: int = 4, n_samples
     ``masks`` has image_id, height, width and pixels (row-major codes).
     ``make_model()`` returns a function from a stack of images (n, h, w) to n
     scores; it is built once per task. Each image is explained on its own
-    executor with its variants in one array; results do not depend on
-    partitioning (the generator is seeded by the image ID).
+    executor. Its variants are made and scored in blocks of about
+    ``_BLOCK`` pixels, so memory does not grow with their number. Results do
+    not depend on partitioning (the generator is seeded by the image ID).
     """
     def run(batches):
         model = make_model()
@@ -147,11 +150,12 @@ def explain_image_regions(masks: DataFrame, make_model, grid: int = 4, n_samples
                     for c in range(grid):
                         region[rows[r]:rows[r + 1], cols[c]:cols[c + 1]] = r * grid + c
                 rng = np.random.default_rng(seed * 1_000_003 + int(image_id))
-                bits = rng.integers(0, 2, size=(n_samples, grid * grid)).astype(float)
-                bits[0] = 1.0
-                keep = bits[:, region]
-                variants = np.where(keep > 0, img[None], fill)
-                y = np.asarray(model(variants), dtype=float)
+                shown = rng.integers(0, 2, size=(n_samples, grid * grid)).astype(bool)
+                shown[0] = True
+                step = max(1, _BLOCK // max(1, h * w))
+                y = np.concatenate([np.asarray(model(np.where(shown[at:at + step, region], img, np.int32(fill))), dtype=float)
+                                    for at in range(0, n_samples, step)])
+                bits = shown.astype(float)
                 wgt = np.exp(-((1.0 - bits.mean(axis=1)) ** 2) / kernel_width ** 2)
                 xm = (wgt[:, None] * bits).sum(0) / wgt.sum()
                 ym = (wgt * y).sum() / wgt.sum()

@@ -50,11 +50,15 @@ def regression_pipeline(features: Sequence[str], label: str, max_iter: int = 10,
                          maxIter=max_iter, regParam=reg_param, elasticNetParam=elastic_net)])
 
 
-def classifier_pipeline(features: Sequence[str], label: str, kind: str = "forest", seed: int = 7) -> Pipeline:
-    """Median imputation fitted on the training rows, assembly, then a forest or a logistic model."""
+def classifier_pipeline(features: Sequence[str], label: str, kind: str = "forest", seed: int = 7,
+                        reg_param: float = 0.0) -> Pipeline:
+    """Median imputation fitted on the training rows, assembly, then a forest or a logistic model.
+
+    ``reg_param`` shrinks the logistic model's weights, which matters where few rows are there to train on.
+    """
     filled = [f"{c}__filled" for c in features]
     model = (RandomForestClassifier(featuresCol="features", labelCol=label, numTrees=60, maxDepth=6, seed=seed)
-             if kind == "forest" else LogisticRegression(featuresCol="features", labelCol=label, maxIter=50))
+             if kind == "forest" else LogisticRegression(featuresCol="features", labelCol=label, maxIter=50, regParam=reg_param))
     return Pipeline(stages=[
         Imputer(inputCols=list(features), outputCols=filled, strategy="median"),
         VectorAssembler(inputCols=filled, outputCol="features", handleInvalid="keep"),

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from modelwatch.functions.timecols import utc
 from modelwatch.operators import detection as D
+from modelwatch.operators.enrich import cell_means, score_arrays
 from modelwatch.operators.masks import masks_to_boxes as _masks_to_boxes
 from modelwatch.operators.sampling import split_column
 from modelwatch.session import new_output_dir
@@ -59,3 +61,29 @@ def detector_training_set(spark: SparkSession, root: str, seed: int = 23, test_f
     record = F.struct("class_id", "x", "y", "w", "h")
     stored.groupBy("image_id", "part").agg(F.array_sort(F.collect_list(record)).alias("boxes")).write.json(f"{out}/annotations")
     return stored.select("image_id", "class_id", "x", "y", "w", "h", "cx", "cy", "rw", "rh", "part")
+
+
+def image_anomaly_scores(spark: SparkSession, root: str, new_since: str = "2024-04-01", cells: int = 12) -> DataFrame:
+    """How unusual each image taken since a day looks beside those taken before it: 0 like their mean, towards 1 far from it.
+
+    Images are compared by the mean grey values of a grid of cells. Only images from before the day shape the baseline, so a
+    new image never changes the score of another. Images whose pixels do not fill their size count on neither side.
+    """
+    images, out = read_table(spark, root, "scan_images"), new_output_dir(spark, "image-cells")
+    features = images.select("image_id", "taken_at", F.coalesce(F.col("taken_at") < F.lit(utc(new_since)), F.lit(False)).alias("known"),
+                             cell_means(cells)("height", "width", "pixels").alias("means"))
+    features.where("means is not null").write.parquet(out)  # each image is read once, for both sides
+    stored = spark.read.schema(features.schema).parquet(out)
+    return score_arrays(stored.where("not known"), stored.where("known"), "means").select("image_id", "taken_at", "anomaly_score")
+
+
+IMAGE_ANOMALY_SCORES_SQL = """WITH usable AS (
+  SELECT *, coalesce(taken_at < TIMESTAMPTZ '2024-04-01 00:00:00+00', false) AS known FROM scan_images
+  WHERE len(pixels) = height * width AND height % 12 = 0 AND width % 12 = 0 AND list_count(pixels) = len(pixels)),
+dots AS (SELECT image_id, taken_at, known, height, width, unnest(pixels) AS grey, generate_subscripts(pixels, 1) - 1 AS i FROM usable),
+cells AS (SELECT image_id, taken_at, known, (i // width) // (height // 12) AS r, (i % width) // (width // 12) AS c, avg(grey) AS x
+          FROM dots GROUP BY ALL),
+moments AS (SELECT r, c, avg(x) AS mean, stddev_pop(x) AS sd FROM cells WHERE known GROUP BY r, c),
+far AS (SELECT image_id, taken_at, sqrt(avg(pow((x - mean) / sd, 2)) FILTER (WHERE sd > 0)) AS d
+        FROM cells LEFT JOIN moments USING (r, c) WHERE NOT known GROUP BY image_id, taken_at)
+SELECT image_id, taken_at, d / (1 + d) AS anomaly_score FROM far"""

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pandas as pd
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -13,7 +16,7 @@ from modelwatch.operators import models as M
 from modelwatch.operators.ingest import null_nan
 from modelwatch.operators.sampling import split_column
 from modelwatch.plans.common import accepted
-from modelwatch.session import new_output_dir
+from modelwatch.session import exists, new_output_dir
 from modelwatch.sources.tables import read_table
 from modelwatch.spec import CREDIT_FEATURES, PRICE_FEATURES
 
@@ -147,6 +150,18 @@ def score_table(spark: SparkSession, root: str) -> DataFrame:
     return scores.unionByName(log(read_table(spark, root, "transcript_inferences"), "transcripts", word_count_grader, ["transcription"], ["detail"]))
 
 
+def _limit_in_log(model: PipelineModel) -> Callable[[np.ndarray], np.ndarray]:
+    """The classifier's default probability of raw features; it was trained on the logarithm of the limit."""
+    probability, limit = M.logistic_scorer(model), CREDIT_FEATURES.index("limit_bal")
+
+    def score(copies: np.ndarray) -> np.ndarray:
+        # Limits without a logarithm are missing.
+        copies[:, limit] = np.log(copies[:, limit], out=np.full(len(copies), np.nan), where=copies[:, limit] > 0)
+        return probability(copies)
+
+    return score
+
+
 def explain_tabular(spark: SparkSession, root: str, n_samples: int = 1000, seed: int = 5) -> DataFrame:
     """LIME attributions of the saved credit classifier for every accepted inference.
 
@@ -156,11 +171,21 @@ def explain_tabular(spark: SparkSession, root: str, n_samples: int = 1000, seed:
     base = M.as_doubles(null_nan(read_table(spark, root, "reference_rows")), CREDIT_FEATURES)
     off = list(base.agg(*[F.percentile_approx(c, 0.5, 10_000) for c in CREDIT_FEATURES]).first())
     rows = M.as_doubles(accepted(spark, root, ["inference_id", *CREDIT_FEATURES]), CREDIT_FEATURES)
-    probability, limit = M.logistic_scorer(model), CREDIT_FEATURES.index("limit_bal")
+    return X.explain_rows(rows, CREDIT_FEATURES, _limit_in_log(model), off, n_samples, seed)
 
-    def score(copies: np.ndarray) -> np.ndarray:
-        # The classifier was trained on the logarithm of the limit; limits without one are missing.
-        copies[:, limit] = np.log(copies[:, limit], out=np.full(len(copies), np.nan), where=copies[:, limit] > 0)
-        return probability(copies)
 
-    return X.explain_rows(rows, CREDIT_FEATURES, score, off, n_samples, seed)
+def credit_explainer(reference: DataFrame, path: str) -> Callable[[DataFrame], DataFrame]:
+    """LIME of a fixed credit classifier, for use in a stream: accepted rows to one attribution per row and feature.
+
+    The classifier is loaded from ``path``; the first call trains it on all ``reference`` rows and saves it there, so a
+    restarted stream goes on with the same model. A score says how the row's own value moves its default probability from
+    where the feature's median in the reference rows would put it; a missing value scores as that median.
+    """
+    spark = reference.sparkSession
+    if not exists(spark, f"{path}/stages"):
+        rows = null_nan(M.as_doubles(M.load_with(reference, [M.log_feature("limit_bal")]), CREDIT_FEATURES))
+        M.classifier_pipeline(CREDIT_FEATURES, "default_next_month", "logistic", reg_param=0.1).fit(rows).write().overwrite().save(path)
+    model = PipelineModel.load(path)
+    medians = model.stages[0].surrogateDF.first().asDict()  # one row
+    off = [np.exp(medians[c]) if c == "limit_bal" else medians[c] for c in CREDIT_FEATURES]
+    return lambda rows: X.explain_rows(M.as_doubles(rows, CREDIT_FEATURES), CREDIT_FEATURES, _limit_in_log(model), off)

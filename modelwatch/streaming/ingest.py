@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from modelwatch.operators.ingest import DUPLICATE_ID, accepted_inferences, null_nan, reject_reason
+from modelwatch.session import exists
 from modelwatch.spec import CREDIT_INFERENCE_COLUMNS
 
 BUCKETS = 64
@@ -32,13 +33,6 @@ class Changes(NamedTuple):
     replaced: DataFrame | None
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether a path exists on the cluster's file system."""
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
-
-
 def bucket_of(id_col: str) -> Column:
     return F.pmod(F.xxhash64(id_col), F.lit(BUCKETS)).cast("int")
 

@@ -2,7 +2,7 @@
 
 Every stage runs inside ``foreachBatch`` after ingestion. Counts are kept as signed differences: each batch adds a small
 table of what it changed, per day, and the sum over all batches is the present state, so a late or backdated
-row costs no re-read of its day. Drift windows and alert rules read the accepted rows of the days that a batch touched.
+row costs no re-read of its day. Drift windows add up hourly histograms kept in the same way. Alert rules read the accepted rows of the days that a batch touched.
 Every table a batch writes carries its number and is overwritten when the batch is replayed. Labels are never
 dropped for lateness, and may arrive before their inference.
 """
@@ -14,13 +14,16 @@ from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from modelwatch.operators import drift as DR
 from modelwatch.operators.enrich import anomaly_score
+from modelwatch.operators.explain import EXPLANATION_SCHEMA
+from modelwatch.operators.histograms import SERIES, Baselines, hourly_histograms, window_drift, window_histograms
 from modelwatch.operators.ingest import accepted_inferences
 from modelwatch.operators.labels import ID, LABEL, TS, attach_labels, current_labels
 from modelwatch.operators.metrics import predicted_positive, ratio
-from modelwatch.streaming.ingest import Changes, arrivals_of, bucket_of, exists, ingest_micro_batch, read_accepted, write_partitions
+from modelwatch.session import exists
+from modelwatch.streaming.ingest import Changes, arrivals_of, bucket_of, ingest_micro_batch, read_accepted, write_partitions
 
 
 def _write_days(df: DataFrame, path: str, partitions: Sequence[str] = ("day",)) -> None:
@@ -107,28 +110,25 @@ def read_daily_accuracy(spark: SparkSession, out: str) -> DataFrame:
     return total.where("labelled > 0").select("day", F.col("labelled").cast("long").alias("n_labelled"), (F.col("hits") / F.col("labelled")).alias("accuracy"))
 
 
-def drift_micro_batch(batch: DataFrame, epoch: int, out: str, baseline: DataFrame, attributes: Sequence[str],
-                      categorical: Sequence[str], first_day: str, last_day: str, week: int = 7) -> None:
-    """Ingest the batch, then recompute PSI of the daily and trailing-week windows containing touched days."""
-    spark = batch.sparkSession
-    touched = touched_days(ingest_micro_batch(batch, epoch, out))
-    lo, hi = date.fromisoformat(first_day), date.fromisoformat(last_day)
-    ends = {("day", d) for d in touched} | {("week", d + timedelta(days=k)) for d in touched for k in range(week)}
-    ends = sorted((window, d) for window, d in ends if lo <= d <= hi)
-    if not ends:
-        return
-    windows = spark.createDataFrame(ends, "window string, day date")
-    need = {d - timedelta(days=k) for window, d in ends for k in range(week if window == "week" else 1)}
-    rows = accepted_for_days(spark, out, need, ["inference_id", "day", *attributes])
-    member = rows.withColumn("_w", F.explode(F.array(
-        F.struct(F.lit("day").alias("window"), F.col("day").alias("wday")),
-        *[F.struct(F.lit("week").alias("window"), F.date_add("day", k).alias("wday")) for k in range(week)])))
-    member = member.select("_w.window", F.col("_w.wday").alias("day_key"), *attributes)
-    member = member.join(F.broadcast(windows.withColumnRenamed("day", "day_key")), ["window", "day_key"],
-                         "left_semi").withColumnRenamed("day_key", "day")
-    psi = DR.drift(member, baseline, attributes, categorical, "psi", keys=["window", "day"])
-    _write_days(psi.select("window", "day", "attribute", F.col("value").alias("psi")), f"{out}/drift",
-                ("window", "day"))
+def drift_micro_batch(batch: DataFrame, epoch: int, out: str, known: Baselines, attributes: Sequence[str]) -> None:
+    """Ingest the batch and store what it changes in the hourly histograms: rows it accepted, less rows they replaced."""
+    changes = ingest_micro_batch(batch, epoch, out)
+    cols = ["inference_timestamp", "version_seq", *attributes]
+    rows = changes.accepted.select(*cols, F.lit(1).alias("sign"))
+    if changes.replaced is not None:
+        rows = rows.union(changes.replaced.select(*cols, F.lit(-1)))
+    hourly_histograms(rows, known.edges, attributes, F.col("sign")).write.mode("overwrite").parquet(f"{out}/histograms/epoch={epoch}")
+
+
+def read_drift(spark: SparkSession, out: str, known: Baselines, first_day: str, last_day: str, week: int = 7) -> DataFrame:
+    """PSI of each attribute by day and over the ``week`` days that end with it, from the histograms of all batches."""
+    hourly = spark.read.parquet(f"{out}/histograms").groupBy(*SERIES, "hour", "bin_key").agg(F.sum("count").alias("count")).where("count != 0")
+    days = known.edges.select(*SERIES, F.explode(F.sequence(F.lit(first_day).cast("date"), F.lit(last_day).cast("date"))).alias("day"))
+    kinds = F.array(F.struct(F.lit("day").alias("window"), F.lit(1).alias("days")), F.struct(F.lit("week").alias("window"), F.lit(week).alias("days")))
+    windows = days.withColumn("kind", F.explode(kinds)).select(
+        *SERIES, "day", "kind.window", F.lit("psi").alias("metric"), F.expr("(unix_date(day) + 1) * 86400L").alias("end"),
+        F.expr("(unix_date(day) + 1 - kind.days) * 86400L").alias("start"))
+    return window_drift(window_histograms(hourly, windows), known.counts).select("window", "day", "attribute", F.col("value").alias("psi"))
 
 
 def enrich_micro_batch(batch: DataFrame, epoch: int, out: str, moments: Column, features: Sequence[str],
@@ -148,6 +148,15 @@ def read_scores(spark: SparkSession, out: str) -> DataFrame:
     return accepted_inferences(scores, ["inference_id", "anomaly_score"], predictions=("prediction_1",))
 
 
+def read_explanations(spark: SparkSession, out: str) -> DataFrame:
+    """Attributions of each accepted inference, without those of rows that an earlier arrival took the place of."""
+    stored = spark.read.schema(T.StructType([*EXPLANATION_SCHEMA.fields]).add("epoch", "integer")).parquet(f"{out}/explanations")
+    if exists(spark, f"{out}/replaced"):
+        gone = spark.read.schema("inference_id string, epoch int").parquet(f"{out}/replaced/*")
+        stored = stored.join(gone, ["inference_id", "epoch"], "left_anti")
+    return stored.drop("epoch")
+
+
 def alerts_micro_batch(batch: DataFrame, epoch: int, out: str, label_events: DataFrame, base: DataFrame,
                        rules: DataFrame, first_day: date | None = None, last_day: date | None = None) -> None:
     """Ingest the batch, re-evaluate only what it can change, and log the alerts that it raised or withdrew.

@@ -12,7 +12,7 @@ import pytest
 from modelwatch.session import build_session
 
 TABLES = ("inferences", "ground_truths", "reference_rows", "explanations", "alert_rules", "llm_responses",
-          "box_annotations", "capture_events", "transcript_inferences", "terrain_masks", "price_inferences", "text_model")
+          "box_annotations", "capture_events", "transcript_inferences", "terrain_masks", "price_inferences", "text_model", "scan_images")
 
 
 def data_root(scale: str) -> str:
