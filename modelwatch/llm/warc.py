@@ -13,12 +13,15 @@ import hashlib
 import html
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 RECORDS_PER_FILE = 20_000
+_READ = 1 << 16  # compressed bytes looked at together
 SCHEMA = ("record_id string, warc_type string, refers_to string, target_uri string, warc_date string, content_type string, "
           "block_digest string, content_length long, block string")
 
@@ -82,29 +85,61 @@ def derived_records(responses: DataFrame) -> DataFrame:
     return responses.select("record_id", "target_uri", "warc_date", "payload_digest", "http_headers", "payload").mapInPandas(_derive, SCHEMA)
 
 
+def _member(data: bytes) -> bytes:
+    """A record as a gzip member of its own, without its last byte, a zero.
+
+    The member ends with the record's length in four bytes. The last of them is zero below 16 MB; a longer record is
+    followed by an empty member, which ends in zeros too.
+    """
+    packed = gzip.compress(data, mtime=0)
+    return (packed if packed[-1] == 0 else packed + gzip.compress(b"", mtime=0))[:-1]
+
+
 def write_warc(records: DataFrame, path: str) -> None:
-    """Write records as gzipped WARC 1.1 files of at most ``RECORDS_PER_FILE`` records each."""
+    """Write records as WARC 1.1 files, each record compressed by itself, at most ``RECORDS_PER_FILE`` to a file.
+
+    So a reader can start at any record whose place it knows, and needs memory for one record only. Files are named
+    ``*.warc.gz``. An empty table gives a folder without such files.
+    """
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            yield pd.DataFrame({"value": [
+            yield pd.DataFrame({"member": [_member((
                 f"WARC/1.1\r\nWARC-Type: {r.warc_type}\r\nWARC-Record-ID: {r.record_id}\r\n" + (f"WARC-Refers-To: {r.refers_to}\r\n" if r.refers_to else "")
                 + f"WARC-Target-URI: {r.target_uri}\r\nWARC-Date: {r.warc_date}\r\nWARC-Block-Digest: {r.block_digest}\r\n"
-                f"Content-Type: {r.content_type}\r\nContent-Length: {r.content_length}\r\n\r\n{r.block}" for r in frame.itertuples(index=False)]})
-
-    records.mapInPandas(run, "value string").write.options(
-        compression="gzip", lineSep="\r\n\r\n", maxRecordsPerFile=RECORDS_PER_FILE).text(path)
-
-
-def _parse(data: bytes) -> Iterator[tuple]:
-    at = 0
-    while at < len(data):
-        end = data.index(b"\r\n\r\n", at)
-        headers = dict(line.split(": ", 1) for line in data[at:end].decode().split("\r\n")[1:])
-        size = int(headers["Content-Length"])
-        block = data[end + 4:end + 4 + size]
-        yield (headers["WARC-Record-ID"], headers["WARC-Type"], headers.get("WARC-Refers-To"), headers["WARC-Target-URI"], headers["WARC-Date"],
-               headers["Content-Type"], headers["WARC-Block-Digest"], size, block.decode())
-        at = end + 4 + size + 4
+                f"Content-Type: {r.content_type}\r\nContent-Length: {r.content_length}\r\n\r\n{r.block}\r\n\r\n").encode()) for r in frame.itertuples(index=False)]})
+
+    # Spark's text writer puts out the bytes of a value as they are, then the separator: the zero that each member lacks.
+    members = records.mapInPandas(run, "member binary").select(F.col("member").cast("string"))
+    members.write.options(lineSep="\0", maxRecordsPerFile=RECORDS_PER_FILE).text(path)
+    folder = records.sparkSession._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(records.sparkSession._jsc.hadoopConfiguration())
+    for status in files.listStatus(folder):
+        name = status.getPath().getName()
+        if name.endswith(".txt") and status.getLen():
+            files.rename(status.getPath(), folder.suffix(f"/{name[:-4]}.warc.gz"))
+
+
+def _members(data: bytes) -> Iterator[bytes]:
+    """The records of a file, one after the other."""
+    rest = memoryview(data)
+    while len(rest):
+        member, record, at = zlib.decompressobj(wbits=31), [], 0
+        while not member.eof:
+            if at >= len(rest):
+                raise EOFError("a record breaks off at the end of its file")
+            record.append(member.decompress(rest[at:at + _READ]))
+            at += _READ
+        rest = rest[min(at, len(rest)) - len(member.unused_data):]
+        if any(record):
+            yield b"".join(record)
+
+
+def _parse(record: bytes) -> tuple:
+    end = record.index(b"\r\n\r\n")
+    headers = dict(line.split(": ", 1) for line in record[:end].decode().split("\r\n")[1:])
+    size = int(headers["Content-Length"])
+    return (headers["WARC-Record-ID"], headers["WARC-Type"], headers.get("WARC-Refers-To"), headers["WARC-Target-URI"], headers["WARC-Date"],
+            headers["Content-Type"], headers["WARC-Block-Digest"], size, record[end + 4:end + 4 + size].decode())
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
@@ -114,12 +149,12 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
         for frame in frames:
             for content in frame.content:
                 rows = []
-                for row in _parse(gzip.decompress(content)):
-                    rows.append(row)
+                for record in _members(content):
+                    rows.append(_parse(record))
                     if len(rows) == 1000:
                         yield pd.DataFrame(rows, columns=names)
                         rows = []
                 yield pd.DataFrame(rows, columns=names)
 
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(path)
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.gz").load(path)
     return files.select("content").mapInPandas(run, SCHEMA)

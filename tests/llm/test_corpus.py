@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import os
 import random
 import re
@@ -292,3 +293,24 @@ def test_derived_records_round_trip(spark, tmp_path):
     write_warc(records, str(tmp_path / "warc"))
     assert sorted(read_warc(spark, str(tmp_path / "warc")).collect(), key=str) == sorted(records.collect(), key=str)
     assert derived_records(spark.createDataFrame([], schema)).count() == 0
+
+
+def test_warc_records_can_be_read_from_their_own_place(spark, tmp_path):
+    schema = "record_id string, target_uri string, warc_date string, payload_digest string, http_headers string, payload string"
+    pages = ["<p>short</p>", "", "<p>" + "long " * 3_600_000 + "</p>", "<p>last \0 \u00e9</p>"]  # the third is over 16 MB
+    rows = [(f"<urn:uuid:{k}>", f"http://a.example/{k}", "2024-03-01T00:00:00Z", None, None, page) for k, page in enumerate(pages)]
+    records = derived_records(spark.createDataFrame(rows, schema).coalesce(1)).where("warc_type = 'conversion'")
+    write_warc(records, str(tmp_path / "warc"))
+    [file] = (tmp_path / "warc").glob("*.warc.gz")
+    data = file.read_bytes()
+    starts, at = [], 0
+    while at < len(data):
+        member = zlib.decompressobj(wbits=31)
+        record = member.decompress(data[at:])
+        assert member.eof
+        if record:
+            assert record.startswith(b"WARC/1.1\r\n") and record.endswith(b"\r\n\r\n")
+            starts.append(at)
+        at = len(data) - len(member.unused_data)
+    assert len(starts) == 4 and gzip.decompress(data).count(b"WARC/1.1") == 4
+    assert sorted(read_warc(spark, str(tmp_path / "warc")).collect()) == sorted(records.collect())
