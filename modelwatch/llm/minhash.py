@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelwatch.llm.components import connected_components
-from modelwatch.llm.tables import save
+from modelwatch.llm.tables import save, unused
 from modelwatch.llm.texthash import mix, shingle_set, words_by_row
 
 BANDS, ROWS = 40, 6
@@ -206,9 +206,10 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int =
     All columns pass through. Texts without words are no duplicates of each other, but rows equal in id and text
     stay once. Where several texts of a group share the smallest id, one of them stays.
     """
+    key, one_id, one_key = unused(docs, "_key", "_one_id", "_one_key")
     kept = near_duplicates(docs, shingle_words, percent).where("kept")
     one = kept.groupBy(F.coalesce("class_id", "text_key"), F.when(F.col("class_id").isNull(), F.col("doc_id"))).agg(
-        F.min(F.struct("doc_id", "text_key")).alias("_one")).select("_one")
-    keyed = docs.withColumn("_key", F.xxhash64("text"))
-    stay = keyed.join(one, F.col("doc_id").eqNullSafe(F.col("_one.doc_id")) & (F.col("_key") == F.col("_one.text_key")), "left_semi")
-    return stay.dropDuplicates(["doc_id", "_key"]).drop("_key")
+        F.min(F.struct("doc_id", "text_key")).alias("one")).select(F.col("one.doc_id").alias(one_id), F.col("one.text_key").alias(one_key))
+    keyed = docs.withColumn(key, F.xxhash64("text"))
+    stay = keyed.join(one, F.col("doc_id").eqNullSafe(F.col(one_id)) & (F.col(key) == F.col(one_key)), "left_semi")
+    return stay.dropDuplicates(["doc_id", key]).drop(key)

@@ -18,6 +18,8 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from modelwatch.llm.tables import unused
+
 CHUNK_WORDS = 22
 WINDOW = 8
 _GEAR = np.random.default_rng(5).integers(0, 2**32, 256, dtype=np.uint32)
@@ -145,21 +147,21 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     All columns pass through. Rows without repeats, and null and empty texts, stay as they are; a text that was
     nothing but repeats becomes short or empty, and its row stays.
     """
-    columns = docs.columns
+    columns, (cut_id, cut_key, cut_spans, own) = docs.columns, unused(docs, "_id", "_key", "_spans", "_own")
     spans = repeated_passages(docs).groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     schema = type(docs.schema)([*docs.schema.fields])
-    cuts = spans.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), F.col("spans").alias("_spans"))
+    cuts = spans.select(F.col("doc_id").alias(cut_id), F.col("text_key").alias(cut_key), F.col("spans").alias(cut_spans))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [t if s is None else _without(t, s) for t, s in zip(batch["text"].to_pylist(), batch["_spans"].to_pylist())]
+            texts = [t if s is None else _without(t, s) for t, s in zip(batch["text"].to_pylist(), batch[cut_spans].to_pylist())]
             yield pa.RecordBatch.from_arrays([pa.array(texts, pa.string()) if c == "text" else batch[c] for c in columns], columns)
 
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = [xxhash.xxh3_64_intdigest(t.as_buffer()) if t.is_valid else 0 for t in batch["text"]]
-            yield pa.RecordBatch.from_arrays([*(batch[c] for c in columns), pa.array(np.array(keys, np.uint64).view(np.int64))], [*columns, "_key"])
+            yield pa.RecordBatch.from_arrays([*(batch[c] for c in columns), pa.array(np.array(keys, np.uint64).view(np.int64))], [*columns, own])
 
-    texts = docs.mapInArrow(keyed, type(schema)([*schema.fields]).add("_key", "long")).withColumnRenamed("_key", "_own")
-    joined = texts.join(cuts, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_own") == F.col("_key")), "left")
-    return joined.select(*columns, "_spans").mapInArrow(run, schema)
+    texts = docs.mapInArrow(keyed, type(schema)([*schema.fields]).add(own, "long"))
+    joined = texts.join(cuts, F.col("doc_id").eqNullSafe(F.col(cut_id)) & (F.col(own) == F.col(cut_key)), "left")
+    return joined.select(*columns, cut_spans).mapInArrow(run, schema)

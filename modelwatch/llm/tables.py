@@ -1,4 +1,4 @@
-"""Intermediate tables in the cluster's shared folder."""
+"""Intermediate tables in the cluster's shared folder, and names for their columns."""
 
 from __future__ import annotations
 
@@ -15,3 +15,13 @@ def save(df: DataFrame, name: str, **options) -> DataFrame:
     path = new_output_dir(df.sparkSession, name)
     df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def unused(df: DataFrame, *names: str) -> list[str]:
+    """Each name, lengthened by underscores where ``df`` has a column of that name in any spelling."""
+    taken, free = {c.lower() for c in df.columns}, []
+    for name in names:
+        while name.lower() in taken:
+            name += "_"
+        free.append(name)
+    return free

@@ -131,9 +131,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``docs`` with ``toxicity``: the probability, from 0 to 1, that the whole ``text`` is toxic.
 
     A null text scores as an empty one. Rows are scored one by one: repeated rows get equal scores and an empty
-    table stays empty. A column already called ``toxicity`` is replaced, all others pass through.
+    table stays empty. A column already called ``toxicity``, in any spelling, is replaced, all others pass through.
     """
-    kept = [c for c in docs.columns if c != "toxicity"]
+    kept = [c for c in docs.columns if c.lower() != "toxicity"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         slots = _slots(model.buckets)

@@ -314,3 +314,22 @@ def test_warc_records_can_be_read_from_their_own_place(spark, tmp_path):
         at = len(data) - len(member.unused_data)
     assert len(starts) == 4 and gzip.decompress(data).count(b"WARC/1.1") == 4
     assert sorted(read_warc(spark, str(tmp_path / "warc")).collect()) == sorted(records.collect())
+
+
+def test_columns_named_like_intermediate_ones_pass_through(spark):
+    rng = random.Random(4)
+    passage = prose(rng, 80)
+    texts = [passage + " " + prose(rng, 90), prose(rng, 90) + " " + passage, prose(rng, 100), None]
+    names = ["_key", "_id", "_own", "_spans", "_one_id", "_one_key"]
+    docs = spark.createDataFrame([(k, t, *[f"{n}{k}" for n in names]) for k, t in enumerate([*texts, texts[2]])],
+                                 "doc_id long, text string, " + ", ".join(f"{n} string" for n in names))
+    kept = drop_near_duplicates(docs)
+    assert sorted(r.doc_id for r in kept.collect()) == [0, 1, 2, 3]
+    for out in (kept, drop_repeated_passages(docs)):
+        assert out.columns == docs.columns
+        assert all(r[n] == f"{n}{r.doc_id}" for r in out.collect() for n in names)
+    cut = {r.doc_id: r.text for r in drop_repeated_passages(docs).collect()}
+    assert cut[0] == texts[0] and len(cut[1]) < len(texts[1]) and cut[3] is None
+    labels = spark.createDataFrame([(0, 1)], "doc_id long, toxic int")
+    scored = score_toxicity(docs.withColumnRenamed("_key", "Toxicity"), train_toxicity(docs, labels))
+    assert scored.where("toxicity between 0 and 1").count() == 5
