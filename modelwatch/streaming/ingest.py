@@ -13,7 +13,7 @@ No watermark is used: backdated rows are never dropped for being late.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from typing import NamedTuple
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,11 +27,16 @@ BUCKETS = 64
 ARRIVALS = "inference_id string, received_at timestamp, prediction_1 double, day date, version_seq int, bucket int, epoch int"
 
 
-class Changes(NamedTuple):
+@dataclass(frozen=True)
+class Changes:
     """What one micro-batch changed: rows it accepted, and rows of earlier batches that they replaced (None if none)."""
     accepted: DataFrame
     replaced: DataFrame | None
 
+    def count(self) -> int:
+        """Number of rows that the batch accepted."""
+        return self.accepted.count()
+
 
 def bucket_of(id_col: str) -> Column:
     return F.pmod(F.xxhash64(id_col), F.lit(BUCKETS)).cast("int")
@@ -78,9 +83,10 @@ def ingest_micro_batch(batch: DataFrame, epoch: int, out: str, columns: Sequence
     clean = null_nan(batch).persist()
     winners = accepted_inferences(clean, cols).persist()
     stored = T.StructType([*winners.schema.fields]).add("epoch", "integer")
-    taken, replaced = winners, None
+    taken, replaced, kept = winners, None, [clean, winners]
     if exists(spark, f"{out}/arrivals"):
         met = winners.join(arrivals_of(spark, out, winners.select("inference_id"), before=epoch), "inference_id").persist()
+        kept.append(met)
         later = (F.col("held.received_at") < F.col("received_at")) | (
             (F.col("held.received_at") == F.col("received_at")) & (F.col("held.prediction_1") > F.col("prediction_1")))
         replaced = _challenge(spark, out, met.where(~later), cols, stored)
@@ -92,8 +98,6 @@ def ingest_micro_batch(batch: DataFrame, epoch: int, out: str, columns: Sequence
         taken = winners.join(beaten, "inference_id", "left_anti")
     write_partitions(taken.withColumn("epoch", F.lit(epoch)), f"{out}/accepted", "day", "epoch")
     accepted = spark.read.schema(stored).parquet(f"{out}/accepted").where(F.col("epoch") == epoch)
-    index = accepted.select("inference_id", "received_at", "prediction_1", "day", "version_seq", bucket_of("inference_id").alias("bucket"), "epoch")
-    write_partitions(index, f"{out}/arrivals", "bucket", "epoch")
 
     reason = reject_reason()
     valid = clean.where(reason.isNull()).select(*raw)
@@ -104,8 +108,11 @@ def ingest_micro_batch(batch: DataFrame, epoch: int, out: str, columns: Sequence
     lost = lost if replaced is None else lost.unionByName(replaced.select(*raw))
     clean.where(reason.isNotNull()).select(*raw, reason.alias("reason")).unionByName(
         lost.withColumn("reason", F.lit(DUPLICATE_ID))).write.mode("overwrite").parquet(f"{out}/quarantine/epoch={epoch}")
-    for held in (clean, winners):
+    for held in kept:
         held.unpersist()
+    # Last, as a write to a folder makes Spark compute anew whatever it keeps in memory from there.
+    index = accepted.select("inference_id", "received_at", "prediction_1", "day", "version_seq", bucket_of("inference_id").alias("bucket"), "epoch")
+    write_partitions(index, f"{out}/arrivals", "bucket", "epoch")
     return Changes(accepted.drop("epoch"), None if replaced is None else replaced.drop("epoch"))
 
 

@@ -42,3 +42,13 @@ def test_corrected_labels_move_a_days_counters(spark, small, tmp_path):
         labels_micro_batch(spark.createDataFrame(events, schema), epoch, f"{tmp_path}/out", f"{tmp_path}/in")
         seen.append([(r.n_labelled, r.accuracy) for r in read_daily_accuracy(spark, f"{tmp_path}/out").collect()])
     assert seen == [[(1, 0.0)], [(1, 0.0)], [(1, 1.0)], [(1, 1.0)], [(1, 1.0)]]
+
+
+def test_ingest_keeps_no_batch_in_memory(spark, small, tmp_path):
+    rows = read_table(spark, small, "inferences").limit(50)
+    rows.write.parquet(f"{tmp_path}/rows")
+    held = lambda: set(spark.sparkContext._jsc.getPersistentRDDs().keySet())
+    before = held()
+    for epoch in range(2):
+        ingest_micro_batch(spark.read.parquet(f"{tmp_path}/rows"), epoch, f"{tmp_path}/out")
+    assert held() <= before
