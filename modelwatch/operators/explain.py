@@ -53,15 +53,17 @@ def explain_rows(rows: DataFrame, features: Sequence[str], score: Callable[[np.n
         solve = np.linalg.solve(weighted.T @ centred + alpha * np.eye(k), weighted.T)
         for pdf in batches:
             values = pdf[names].to_numpy(dtype=float)
+            beta = np.empty((len(values), k))
             for at in range(0, len(values), _ROWS):
                 part = values[at:at + _ROWS]
                 copies = np.where(bits, part[:, None, :], np.asarray(off_values, dtype=float))
                 y = score(copies.reshape(-1, k)).reshape(len(part), n_samples)
-                beta = (y - np.average(y, axis=1, weights=w)[:, None]) @ solve.T
-                yield pd.DataFrame({
-                    "inference_id": np.repeat(pdf[id_col].to_numpy()[at:at + _ROWS], k), "explainer_algo": "lime",
-                    "explainer_attribute": np.tile(names, len(part)), "explainer_score": beta.reshape(-1),
-                    "explainer_predicted_attribute": predicted_attribute})
+                beta[at:at + _ROWS] = (y - np.average(y, axis=1, weights=w)[:, None]) @ solve.T
+            # One table for a whole batch: handing one back costs more than scoring a few rows.
+            yield pd.DataFrame({
+                "inference_id": np.repeat(pdf[id_col].to_numpy(), k), "explainer_algo": "lime",
+                "explainer_attribute": np.tile(names, len(values)), "explainer_score": beta.reshape(-1),
+                "explainer_predicted_attribute": predicted_attribute})
 
     return rows.select(id_col, *names).mapInPandas(run, EXPLANATION_SCHEMA)
 

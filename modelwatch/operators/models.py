@@ -102,4 +102,12 @@ def logistic_scorer(model: PipelineModel) -> Callable[[np.ndarray], np.ndarray]:
     found = imputer.surrogateDF.first().asDict()  # one row: a median per feature
     medians = np.array([found[c] for c in imputer.getInputCols()])
     weights, intercept = logistic.coefficients.toArray(), float(logistic.intercept)
-    return lambda x: 1.0 / (1.0 + np.exp(-(np.where(np.isnan(x), medians, x) @ weights + intercept)))
+
+    def score(x: np.ndarray) -> np.ndarray:
+        z = x @ weights
+        gaps = np.isnan(z)  # only rows with a missing value need medians
+        if gaps.any():
+            z[gaps] = np.where(np.isnan(x[gaps]), medians, x[gaps]) @ weights
+        return 1.0 / (1.0 + np.exp(-(z + intercept)))
+
+    return score

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -86,3 +88,15 @@ def test_text_classifier_beats_majority_class(spark, medium):
 
     majority = pdf.medical_specialty.value_counts().idxmax()
     assert weighted_f1(pdf.predicted_specialty) > weighted_f1(pdf.medical_specialty.map(lambda _: majority))
+
+
+def test_attributions_come_back_once_per_batch():
+    class Rows:
+        """Hands the function over each batch back, instead of running it."""
+        select = lambda self, *columns: self
+        mapInPandas = lambda self, run, schema: run
+
+    batch = pd.DataFrame({"inference_id": [str(i) for i in range(50)], "a": np.arange(50.0), "b": 1.0})
+    got = list(X.explain_rows(Rows(), ["a", "b"], lambda x: x[:, 0] / 100, [0.0, 0.0], 100)([batch]))
+    assert len(got) == 1 and list(got[0].inference_id[::2]) == list(batch.inference_id)
+    assert got[0].explainer_score[::2].is_monotonic_increasing
