@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from modelwatch.sources.tables import in_few_tasks, many_folders
+
 SIDECAR_SCHEMA = T.StructType([T.StructField("id", T.LongType()), T.StructField("img_src", T.StringType()),
                                T.StructField("earth_date", T.StringType()), T.StructField("sol", T.IntegerType())])
 SIDECAR_OUTPUT = "image_id bigint, image string, date timestamp, martian_sol int"
@@ -17,7 +19,7 @@ def _has_files(spark: SparkSession, folder: str) -> bool:
     jvm = spark._jvm
     path = jvm.org.apache.hadoop.fs.Path(folder)
     fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.exists(path) and fs.getContentSummary(path).getFileCount() > 0
+    return fs.exists(path) and fs.listFiles(path, True).hasNext()
 
 
 def _parent(path: F.Column) -> F.Column:
@@ -33,9 +35,9 @@ def read_sidecars(spark: SparkSession, folder: str, image_ids: DataFrame | None
     """
     if not _has_files(spark, folder):
         return spark.createDataFrame([], SIDECAR_OUTPUT)
-    rows = (spark.read.schema(SIDECAR_SCHEMA).option("recursiveFileLookup", "true")
-            .option("pathGlobFilter", "*.json").json(folder)
-            .withColumn("_dir", _parent(F.col("_metadata.file_path"))))
+    with many_folders(spark):
+        files = spark.read.schema(SIDECAR_SCHEMA).option("recursiveFileLookup", "true").option("pathGlobFilter", "*.json").json(folder)
+    rows = in_few_tasks(files.withColumn("_dir", _parent(F.col("_metadata.file_path"))))
     noon = F.timestamp_seconds(F.unix_date(F.to_date("earth_date")).cast("long") * 86400 + 43200)
     out = rows.select(F.regexp_extract("_dir", r"(\d+)$", 1).cast("long").alias("image_id"),
                       F.concat(F.col("_dir"), F.lit("/image.jpg")).alias("image"), noon.alias("date"),

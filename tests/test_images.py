@@ -19,3 +19,25 @@ def test_cells_of_odd_images(spark):
     df = spark.createDataFrame(rows, "height int, width int, pixels array<smallint>").coalesce(1)
     got = [r.m for r in df.select(cell_means(2)("height", "width", "pixels").alias("m")).collect()]
     assert got == [[1.0, 5.0, 8.0, 8.0], [1.0] * 4] + [None] * 5
+
+
+def _tasks(spark, group, run):
+    """The result of ``run()`` and the number of tasks of its largest stage."""
+    spark.sparkContext.setJobGroup(group, group)
+    try:
+        result = run()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    status = spark.sparkContext.statusTracker()
+    stages = [status.getStageInfo(s) for j in status.getJobIdsForGroup(group) for s in status.getJobInfo(j).stageIds]
+    return result, max([s.numTasks for s in stages if s], default=0)
+
+
+def test_many_sidecar_folders_are_read_in_few_tasks(spark, tmp_path):
+    from modelwatch.sources.images import read_sidecars
+    for i in range(90):
+        (tmp_path / str(i)).mkdir()
+        (tmp_path / str(i) / "metadata.json").write_text('{"id": %d, "img_src": "", "earth_date": "2024-03-01", "sol": %d}' % (i, i))
+    rows, tasks = _tasks(spark, "sidecars", lambda: read_sidecars(spark, str(tmp_path)).collect())
+    assert sorted((r.image_id, r.martian_sol) for r in rows) == [(i, i) for i in range(90)]
+    assert tasks <= 4 * spark.sparkContext.defaultParallelism
