@@ -80,15 +80,15 @@ def read_voc(spark: SparkSession, folder: str) -> DataFrame:
     Coordinates are rounded half to even. Returns filename, kind ('object' or
     'part'), name, object_index, xmin, ymin, xmax, ymax.
     """
-    docs = (spark.read.format("xml").option("rowTag", "annotation").option("mode", "DROPMALFORMED")
-            .schema(VOC_SCHEMA).load(folder).where(F.col("filename").isNotNull()))
+    docs = in_few_tasks(spark.read.format("xml").option("rowTag", "annotation").option("mode", "DROPMALFORMED")
+                        .schema(VOC_SCHEMA).load(folder).where(F.col("filename").isNotNull()))
     objs = docs.select("filename", F.posexplode("object").alias("object_index", "o"))
 
-    def box(kind: str, name: F.Column, b: F.Column, idx: F.Column) -> list:
-        return [F.lit(kind).alias("kind"), name.alias("name"), idx.alias("object_index"),
-                *[F.bround(b[c], 0).cast("int").alias(c) for c in ("xmin", "ymin", "xmax", "ymax")]]
+    def box(kind: str, of: F.Column) -> F.Column:
+        return F.struct(F.lit(kind).alias("kind"), of["name"].alias("name"), of["bndbox"].alias("b"))
 
-    objects = objs.select("filename", *box("object", F.col("o.name"), F.col("o.bndbox"), F.col("object_index")))
-    parts = (objs.select("filename", "object_index", F.explode_outer("o.part").alias("p")).where(F.col("p").isNotNull())
-             .select("filename", *box("part", F.col("p.name"), F.col("p.bndbox"), F.col("object_index"))))
-    return objects.unionByName(parts).where(F.col("xmin").isNotNull())
+    # An object and its parts come from one pass over the files.
+    parts = F.transform(F.filter(F.coalesce("o.part", F.array()), lambda p: p.isNotNull()), lambda p: box("part", p))
+    boxes = objs.select("filename", "object_index", F.explode(F.concat(F.array(box("object", F.col("o"))), parts)).alias("x"))
+    return boxes.select("filename", "x.kind", "x.name", "object_index", *[
+        F.bround(F.col("x.b")[c], 0).cast("int").alias(c) for c in ("xmin", "ymin", "xmax", "ymax")]).where(F.col("xmin").isNotNull())

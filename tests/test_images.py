@@ -41,3 +41,14 @@ def test_many_sidecar_folders_are_read_in_few_tasks(spark, tmp_path):
     rows, tasks = _tasks(spark, "sidecars", lambda: read_sidecars(spark, str(tmp_path)).collect())
     assert sorted((r.image_id, r.martian_sol) for r in rows) == [(i, i) for i in range(90)]
     assert tasks <= 4 * spark.sparkContext.defaultParallelism
+
+
+def test_many_annotation_files_are_read_once_in_few_tasks(spark, tmp_path):
+    from modelwatch.sources.images import read_voc
+    box = "<bndbox><xmin>1</xmin><ymin>2</ymin><xmax>3</xmax><ymax>4</ymax></bndbox>"
+    for i in range(700):
+        (tmp_path / f"{i}.xml").write_text(f"<annotation><filename>{i}</filename><object><name>a</name>{box}<part><name>b</name>{box}</part></object></annotation>")
+    (tmp_path / "broken.xml").write_text("<annotation><filename>x</filename><object>")  # broken on purpose
+    rows, tasks = _tasks(spark, "annotations", lambda: read_voc(spark, str(tmp_path)).collect())
+    assert len(rows) == 1400 and {(r.kind, r.name, r.object_index, r.xmin, r.ymax) for r in rows} == {("object", "a", 0, 1, 4), ("part", "b", 0, 1, 4)}
+    assert tasks <= 4 * spark.sparkContext.defaultParallelism
