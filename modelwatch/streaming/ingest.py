@@ -1,11 +1,12 @@
 """Streaming ingestion of logged inferences, exactly once across restarts.
 
 Each micro-batch (``foreachBatch``) writes under one folder
-    accepted/day=<day>/epoch=<batch id>/      rows accepted by this batch
-    arrivals/bucket=<hash>/epoch=<batch id>/  when each accepted ID arrived, and where its row is
-    replaced/epoch=<batch id>/                rows of earlier batches that an earlier arrival took the place of
-    quarantine/epoch=<batch id>/              every other row received, with its reason, and the replaced rows
-A batch compares its IDs with the buckets of ``arrivals`` that they fall in, and reads no other history. All folders
+    accepted/epoch=<batch id>/day=<day>/  rows accepted by this batch
+    arrivals/epoch=<batch id>/            when each accepted ID arrived, and where its row is, in order of the ID's bucket
+    replaced/epoch=<batch id>/            rows of earlier batches that an earlier arrival took the place of
+    quarantine/epoch=<batch id>/          every other row received, with its reason, and the replaced rows
+A batch compares its IDs with the buckets of ``arrivals`` that they fall in, and reads no other history. A bucket is a
+stretch of few files, not a folder, so the number of files follows the rows and not the buckets. All folders
 carry the batch's number and are overwritten when a batch is replayed after a failure, so nothing is doubled.
 No watermark is used: backdated rows are never dropped for being late.
 """
@@ -21,6 +22,7 @@ from pyspark.sql import types as T
 
 from modelwatch.operators.ingest import DUPLICATE_ID, accepted_inferences, null_nan, reject_reason
 from modelwatch.session import exists
+from modelwatch.sources.tables import many_folders
 from modelwatch.spec import CREDIT_INFERENCE_COLUMNS
 
 BUCKETS = 64
@@ -42,10 +44,9 @@ def bucket_of(id_col: str) -> Column:
     return F.pmod(F.xxhash64(id_col), F.lit(BUCKETS)).cast("int")
 
 
-def write_partitions(df: DataFrame, path: str, *partitions: str) -> None:
-    """Overwrite the partitions that ``df`` has rows for, each with few files, and leave the others."""
-    (df.hint("rebalance", partitions[0]).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partitions).parquet(path))
+def write_index(rows: DataFrame, path: str, epoch: int) -> None:
+    """Write a batch's part of an index with a column ``bucket``, in files sorted by it: a reader skips other buckets."""
+    rows.hint("rebalance", "bucket").sortWithinPartitions("bucket").write.mode("overwrite").parquet(f"{path}/epoch={epoch}")
 
 
 def arrivals_of(spark: SparkSession, out: str, ids: DataFrame, before: int | None = None) -> DataFrame:
@@ -67,7 +68,9 @@ def _challenge(spark: SparkSession, out: str, rivals: DataFrame, cols: list[str]
     days = [r.day for r in rivals.select("held.day").distinct().collect()]
     if not days:
         return None
-    old = spark.read.schema(stored).parquet(f"{out}/accepted").where(F.col("day").isin(days)).join(
+    with many_folders(spark):
+        rows = spark.read.schema(stored).parquet(f"{out}/accepted")
+    old = rows.where(F.col("day").isin(days)).join(
         rivals.select("inference_id", F.col("held.epoch").alias("epoch")), ["inference_id", "epoch"])
     raw = [c for c in cols if c != "day"]
     best = accepted_inferences(old.select(*raw).unionByName(rivals.select(*raw)), cols)
@@ -81,9 +84,11 @@ def ingest_micro_batch(batch: DataFrame, epoch: int, out: str, columns: Sequence
     cols = list(dict.fromkeys([*(columns or CREDIT_INFERENCE_COLUMNS), "received_at"]))
     raw = [c for c in cols if c != "day"]
     clean = null_nan(batch).persist()
-    winners = accepted_inferences(clean, cols).persist()
-    stored = T.StructType([*winners.schema.fields]).add("epoch", "integer")
+    winners = accepted_inferences(clean, cols, copies="copies").persist()
+    stored = T.StructType([f for f in winners.schema.fields if f.name != "copies"]).add("epoch", "integer")
     taken, replaced, kept = winners, None, [clean, winners]
+    # Only rows whose ID came more than once in the batch, or was known before it, can be duplicates.
+    doubtful = winners.where("copies > 1").select("inference_id")
     if exists(spark, f"{out}/arrivals"):
         met = winners.join(arrivals_of(spark, out, winners.select("inference_id"), before=epoch), "inference_id").persist()
         kept.append(met)
@@ -96,29 +101,29 @@ def ingest_micro_batch(batch: DataFrame, epoch: int, out: str, columns: Sequence
             replaced = spark.read.schema(stored).parquet(f"{out}/replaced/epoch={epoch}")
             beaten = beaten.join(replaced, "inference_id", "left_anti")
         taken = winners.join(beaten, "inference_id", "left_anti")
-    write_partitions(taken.withColumn("epoch", F.lit(epoch)), f"{out}/accepted", "day", "epoch")
-    accepted = spark.read.schema(stored).parquet(f"{out}/accepted").where(F.col("epoch") == epoch)
+        doubtful = doubtful.union(beaten).distinct()
+    taken.drop("copies").hint("rebalance", "day").write.mode("overwrite").partitionBy("day").parquet(f"{out}/accepted/epoch={epoch}")
 
     reason = reject_reason()
     valid = clean.where(reason.isNull()).select(*raw)
-    # Only rows whose ID came more than once in the batch, or was known before it, can be duplicates.
-    several = valid.groupBy("inference_id").agg(F.count("*").alias("n")).where("n > 1").select("inference_id")
-    doubtful = several if taken is winners else several.union(beaten).distinct()
-    lost = valid.join(doubtful, "inference_id", "left_semi").exceptAll(accepted.join(doubtful, "inference_id", "left_semi").select(*raw))
+    lost = valid.join(doubtful, "inference_id", "left_semi").exceptAll(taken.where("copies > 1").select(*raw))
     lost = lost if replaced is None else lost.unionByName(replaced.select(*raw))
     clean.where(reason.isNotNull()).select(*raw, reason.alias("reason")).unionByName(
         lost.withColumn("reason", F.lit(DUPLICATE_ID))).write.mode("overwrite").parquet(f"{out}/quarantine/epoch={epoch}")
+    # Last, as a write to a folder makes Spark compute anew whatever it keeps in memory from there.
+    write_index(taken.select("inference_id", "received_at", "prediction_1", "day", "version_seq", bucket_of("inference_id").alias("bucket")),
+                f"{out}/arrivals", epoch)
     for held in kept:
         held.unpersist()
-    # Last, as a write to a folder makes Spark compute anew whatever it keeps in memory from there.
-    index = accepted.select("inference_id", "received_at", "prediction_1", "day", "version_seq", bucket_of("inference_id").alias("bucket"), "epoch")
-    write_partitions(index, f"{out}/arrivals", "bucket", "epoch")
+    with many_folders(spark):
+        accepted = spark.read.schema(stored).option("basePath", f"{out}/accepted").parquet(f"{out}/accepted/epoch={epoch}")
     return Changes(accepted.drop("epoch"), None if replaced is None else replaced.drop("epoch"))
 
 
 def read_accepted(spark: SparkSession, out: str, columns: Sequence[str] | None = None) -> DataFrame:
     """The accepted table: one row per ID. A filter on ``day`` reads the folders of those days alone."""
-    rows = spark.read.parquet(f"{out}/accepted")
+    with many_folders(spark):
+        rows = spark.read.parquet(f"{out}/accepted")
     if exists(spark, f"{out}/replaced"):
         gone = spark.read.schema("inference_id string, epoch int").parquet(f"{out}/replaced/*")
         rows = rows.join(gone, ["inference_id", "epoch"], "left_anti")

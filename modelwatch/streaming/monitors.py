@@ -23,7 +23,7 @@ from modelwatch.operators.ingest import accepted_inferences
 from modelwatch.operators.labels import ID, LABEL, TS, attach_labels, current_labels
 from modelwatch.operators.metrics import predicted_positive, ratio
 from modelwatch.session import exists
-from modelwatch.streaming.ingest import Changes, arrivals_of, bucket_of, ingest_micro_batch, read_accepted, write_partitions
+from modelwatch.streaming.ingest import Changes, arrivals_of, bucket_of, ingest_micro_batch, read_accepted, write_index
 
 
 def _write_days(df: DataFrame, path: str, partitions: Sequence[str] = ("day",)) -> None:
@@ -93,7 +93,7 @@ def labels_micro_batch(batch: DataFrame, epoch: int, out: str, ingested: str) ->
         known = spark.read.schema(LABEL_INDEX).parquet(f"{out}/labels").where(F.col("bucket").isin(buckets) & (F.col("epoch") < epoch))
         old = new.select(ID).join(known, ID).groupBy(ID).agg(F.max(order).alias("old"))
     changed = new.join(old, ID, "left").where(F.col("old").isNull() | (order > F.col("old")))
-    write_partitions(changed.select(ID, LABEL, TS, "bucket", F.lit(epoch).alias("epoch")), f"{out}/labels", "bucket", "epoch")
+    write_index(changed.select(ID, LABEL, TS, "bucket"), f"{out}/labels", epoch)
 
     moved = changed.select(F.col(ID).alias("inference_id"), F.col(LABEL).alias("label"), F.col("old.label").alias("was"))
     held = arrivals_of(spark, ingested, moved.select("inference_id")).select("inference_id", "held.day", predicted_positive("held.prediction_1").alias("predicted"))

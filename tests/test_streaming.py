@@ -52,3 +52,11 @@ def test_ingest_keeps_no_batch_in_memory(spark, small, tmp_path):
     for epoch in range(2):
         ingest_micro_batch(spark.read.parquet(f"{tmp_path}/rows"), epoch, f"{tmp_path}/out")
     assert held() <= before
+
+
+def test_a_batch_adds_few_files_to_the_index_of_arrivals(spark, small, tmp_path):
+    rows = read_table(spark, small, "inferences").where("inference_id is not null").limit(200)
+    rows.write.parquet(f"{tmp_path}/rows")
+    for epoch in range(2):
+        ingest_micro_batch(spark.read.parquet(f"{tmp_path}/rows"), epoch, f"{tmp_path}/out")
+    assert len(list((tmp_path / "out" / "arrivals").rglob("*.parquet"))) <= 2 * spark.sparkContext.defaultParallelism
