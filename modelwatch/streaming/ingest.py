@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ from modelwatch.sources.tables import many_folders
 from modelwatch.spec import CREDIT_INFERENCE_COLUMNS
 
 BUCKETS = 64
-ARRIVALS = "inference_id string, received_at timestamp, prediction_1 double, day date, version_seq int, bucket int, epoch int"
+ARRIVALS = "inference_id string, received_at timestamp, prediction_1 double, day date, version_seq int, digest long, bucket int, epoch int"
 
 
 @dataclass(frozen=True)
@@ -52,22 +53,19 @@ def write_index(rows: DataFrame, path: str, epoch: int) -> None:
 def arrivals_of(spark: SparkSession, out: str, ids: DataFrame, before: int | None = None) -> DataFrame:
     """The accepted arrival of each ID in ``ids`` (``inference_id``) that has one, from the buckets these IDs fall in.
 
-    Returns ``inference_id`` and ``held`` (epoch, received_at, prediction_1, day, version_seq). With ``before``, only
-    batches of a smaller number count.
+    Returns ``inference_id`` and ``held`` (epoch, received_at, prediction_1, day, version_seq, digest). With ``before``,
+    only batches of a smaller number count.
     """
     buckets = [r.bucket for r in ids.select(bucket_of("inference_id").alias("bucket")).distinct().collect()]  # BUCKETS at most
     known = spark.read.schema(ARRIVALS).parquet(f"{out}/arrivals").where(F.col("bucket").isin(buckets))
     if before is not None:
         known = known.where(F.col("epoch") < before)
-    held = F.struct("epoch", "received_at", "prediction_1", "day", "version_seq")
-    return ids.join(known.select("inference_id", held.alias("held")), "inference_id").groupBy("inference_id").agg(F.max("held").alias("held"))
+    held = F.expr("max(struct(epoch, received_at, prediction_1, day, version_seq, digest))").alias("held")
+    return known.join(ids.select("inference_id").distinct(), "inference_id", "left_semi").groupBy("inference_id").agg(held)
 
 
-def _challenge(spark: SparkSession, out: str, rivals: DataFrame, cols: list[str], stored: T.StructType) -> DataFrame | None:
-    """Stored rows that lose their place to ``rivals`` (new rows with ``held``) by the full order of arrivals."""
-    days = [r.day for r in rivals.select("held.day").distinct().collect()]
-    if not days:
-        return None
+def _challenge(spark: SparkSession, out: str, rivals: DataFrame, days: list[date], cols: list[str], stored: T.StructType) -> DataFrame:
+    """Stored rows, of ``days``, that lose their place to ``rivals`` (new rows with ``held``) by the full order of arrivals."""
     with many_folders(spark):
         rows = spark.read.schema(stored).parquet(f"{out}/accepted")
     old = rows.where(F.col("day").isin(days)).join(
@@ -83,35 +81,37 @@ def ingest_micro_batch(batch: DataFrame, epoch: int, out: str, columns: Sequence
     spark = batch.sparkSession
     cols = list(dict.fromkeys([*(columns or CREDIT_INFERENCE_COLUMNS), "received_at"]))
     raw = [c for c in cols if c != "day"]
-    clean = null_nan(batch).persist()
-    winners = accepted_inferences(clean, cols, copies="copies").persist()
-    stored = T.StructType([f for f in winners.schema.fields if f.name != "copies"]).add("epoch", "integer")
-    taken, replaced, kept = winners, None, [clean, winners]
-    # Only rows whose ID came more than once in the batch, or was known before it, can be duplicates.
-    doubtful = winners.where("copies > 1").select("inference_id")
+    # The row's number tells identical copies apart: one of them is accepted, the others are duplicates.
+    clean = null_nan(batch).select("*", reject_reason().alias("_reason"), F.monotonically_increasing_id().alias("_row")).persist()
+    winners = accepted_inferences(clean, [*cols, "_row"], copies="copies").withColumn("digest", F.xxhash64(*raw))
+    stored = T.StructType([f for f in winners.schema.fields if f.name in cols]).add("epoch", "integer")
+    free, replaced = F.lit(True), None
     if exists(spark, f"{out}/arrivals"):
-        met = winners.join(arrivals_of(spark, out, winners.select("inference_id"), before=epoch), "inference_id").persist()
-        kept.append(met)
-        later = (F.col("held.received_at") < F.col("received_at")) | (
-            (F.col("held.received_at") == F.col("received_at")) & (F.col("held.prediction_1") > F.col("prediction_1")))
-        replaced = _challenge(spark, out, met.where(~later), cols, stored)
-        beaten = met.select("inference_id")
-        if replaced is not None:
-            replaced.write.mode("overwrite").parquet(f"{out}/replaced/epoch={epoch}")
+        winners, free = winners.join(arrivals_of(spark, out, clean, before=epoch), "inference_id", "left"), F.col("held").isNull()
+    settled = winners.withColumn("taken", free).persist()
+    kept = [clean, settled]
+    if "held" in winners.columns:
+        # A row sent again changes nothing. Another one that came no later than the row held may take its place.
+        rivals = settled.where("held.received_at > received_at or "
+                               "held.received_at = received_at and held.prediction_1 <= prediction_1 and held.digest != digest")
+        days = [r.day for r in rivals.select("held.day").distinct().collect()]
+        if days:
+            _challenge(spark, out, rivals, days, cols, stored).write.mode("overwrite").parquet(f"{out}/replaced/epoch={epoch}")
             replaced = spark.read.schema(stored).parquet(f"{out}/replaced/epoch={epoch}")
-            beaten = beaten.join(replaced, "inference_id", "left_anti")
-        taken = winners.join(beaten, "inference_id", "left_anti")
-        doubtful = doubtful.union(beaten).distinct()
-    taken.drop("copies").hint("rebalance", "day").write.mode("overwrite").partitionBy("day").parquet(f"{out}/accepted/epoch={epoch}")
-
-    reason = reject_reason()
-    valid = clean.where(reason.isNull()).select(*raw)
-    lost = valid.join(doubtful, "inference_id", "left_semi").exceptAll(taken.where("copies > 1").select(*raw))
-    lost = lost if replaced is None else lost.unionByName(replaced.select(*raw))
-    clean.where(reason.isNotNull()).select(*raw, reason.alias("reason")).unionByName(
-        lost.withColumn("reason", F.lit(DUPLICATE_ID))).write.mode("overwrite").parquet(f"{out}/quarantine/epoch={epoch}")
+            won = replaced.select("inference_id", F.lit(True).alias("won"))
+            settled = settled.join(won, "inference_id", "left").withColumn("taken", F.col("taken") | F.col("won").isNotNull())
+    taken = settled.where("taken")
+    taken.select(*cols).hint("rebalance", "day").write.mode("overwrite").partitionBy("day").parquet(f"{out}/accepted/epoch={epoch}")
+
+    # Only rows whose ID came more than once in the batch, or lost to an earlier batch, can be duplicates.
+    doubtful = settled.where("copies > 1 or not taken").select("inference_id", F.expr("if(taken, _row, -1)").alias("kept"))
+    lost = clean.join(doubtful, "inference_id", "left").where("_reason is not null or kept != _row").select(
+        *raw, F.coalesce("_reason", F.lit(DUPLICATE_ID)).alias("reason"))
+    if replaced is not None:
+        lost = lost.unionByName(replaced.select(*raw, F.lit(DUPLICATE_ID).alias("reason")))
+    lost.write.mode("overwrite").parquet(f"{out}/quarantine/epoch={epoch}")
     # Last, as a write to a folder makes Spark compute anew whatever it keeps in memory from there.
-    write_index(taken.select("inference_id", "received_at", "prediction_1", "day", "version_seq", bucket_of("inference_id").alias("bucket")),
+    write_index(taken.select("inference_id", "received_at", "prediction_1", "day", "version_seq", "digest", bucket_of("inference_id").alias("bucket")),
                 f"{out}/arrivals", epoch)
     for held in kept:
         held.unpersist()

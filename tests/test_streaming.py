@@ -60,3 +60,12 @@ def test_a_batch_adds_few_files_to_the_index_of_arrivals(spark, small, tmp_path)
     for epoch in range(2):
         ingest_micro_batch(spark.read.parquet(f"{tmp_path}/rows"), epoch, f"{tmp_path}/out")
     assert len(list((tmp_path / "out" / "arrivals").rglob("*.parquet"))) <= 2 * spark.sparkContext.defaultParallelism
+
+
+def test_rows_sent_again_are_not_compared_with_stored_ones(spark, small, tmp_path):
+    rows = read_table(spark, small, "inferences").where("inference_id is not null").limit(50)
+    rows.write.parquet(f"{tmp_path}/rows")
+    for epoch in range(2):
+        ingest_micro_batch(spark.read.parquet(f"{tmp_path}/rows"), epoch, f"{tmp_path}/out")
+    assert not (tmp_path / "out" / "replaced").exists()
+    assert spark.read.parquet(f"{tmp_path}/out/quarantine").where("epoch = 1").count() == 50
