@@ -178,8 +178,9 @@ def alerts_micro_batch(batch: DataFrame, epoch: int, out: str, label_events: Dat
     if touched:
         cols = ["inference_id", "day", "version_seq", "inference_timestamp", *DRIFT_ATTRIBUTES]
         days = spark.createDataFrame([(d,) for d in touched], "day date")
-        rows = accepted_for_days(spark, out, touched, cols)
-        lab = attach_labels(rows, _current(label_events, rows)).withColumn("predicted", predicted_positive("prediction_1"))
+        # Each rule metric reads these rows anew, so they are settled and labelled once.
+        rows = accepted_for_days(spark, out, touched, cols).persist()
+        lab = attach_labels(rows, _current(label_events, rows)).withColumn("predicted", predicted_positive("prediction_1")).persist()
         thr = alert_threshold_of(lab, rules).select("rule_id", "day", "severity", "value")
         markers = days.select(F.lit(None).cast("long").alias("rule_id"), "day",
                               F.lit(None).cast("string").alias("severity"), F.lit(None).cast("double").alias("value"))
@@ -192,7 +193,9 @@ def alerts_micro_batch(batch: DataFrame, epoch: int, out: str, label_events: Dat
         if eval_days:
             lo, hi = eval_days[0], eval_days[-1]
             need = {d - timedelta(days=k) for d in eval_days for k in range(reach + 2)}
-            window_rows = accepted_for_days(spark, out, need, cols)
+            before = need.difference(touched)
+            window_rows = rows.where(F.col("day").isin(list(need)))
+            window_rows = window_rows.union(accepted_for_days(spark, out, before, cols)) if before else window_rows
             look = alert_lookback_of(window_rows, base, rules, f"{lo} 01:00:00",
                                      f"{hi + timedelta(days=1)} 00:00:00")
             eval_day = F.date_from_unix_date(F.floor((F.unix_seconds("evaluated_at") - 3600) / 86400).cast("int"))
@@ -200,6 +203,8 @@ def alerts_micro_batch(batch: DataFrame, epoch: int, out: str, label_events: Dat
             marks = spark.createDataFrame([(d,) for d in eval_days], "day date").select(
                 F.lit(None).cast("long").alias("rule_id"), F.lit(None).cast("timestamp").alias("evaluated_at"), "day")
             _write_days(fired.unionByName(marks), f"{out}/breaches_lookback")
+        lab.unpersist()
+        rows.unpersist()
     breaches = spark.createDataFrame([], "rule_id long, alert_time timestamp")
     if exists(spark, f"{out}/breaches_threshold"):
         daily = spark.read.parquet(f"{out}/breaches_threshold").where(F.col("rule_id").isNotNull())

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from conftest import assert_same_rows
 from modelwatch.operators.ingest import accepted_inferences
 from modelwatch.sources.tables import read_table
+from modelwatch.streaming import monitors
 from modelwatch.streaming.ingest import ingest_micro_batch, read_accepted
 from modelwatch.streaming.monitors import labels_micro_batch, read_daily_accuracy
 
@@ -69,3 +70,15 @@ def test_rows_sent_again_are_not_compared_with_stored_ones(spark, small, tmp_pat
         ingest_micro_batch(spark.read.parquet(f"{tmp_path}/rows"), epoch, f"{tmp_path}/out")
     assert not (tmp_path / "out" / "replaced").exists()
     assert spark.read.parquet(f"{tmp_path}/out/quarantine").where("epoch = 1").count() == 50
+
+
+def test_alert_rules_of_a_batch_read_each_day_once(spark, small, tmp_path, monkeypatch):
+    read, seen = monitors.accepted_for_days, []
+    monkeypatch.setattr(monitors, "accepted_for_days", lambda s, out, days, cols: (seen.extend(days), read(s, out, days, cols))[1])
+    held = lambda: set(spark.sparkContext._jsc.getPersistentRDDs().keySet())
+    before = held()
+    read_table(spark, small, "inferences").where("inference_id is not null").limit(50).write.parquet(f"{tmp_path}/rows")
+    monitors.alerts_micro_batch(spark.read.parquet(f"{tmp_path}/rows"), 0, f"{tmp_path}/out", *(
+        read_table(spark, small, t) for t in ("ground_truths", "reference_rows", "alert_rules")))
+    assert seen and len(seen) == len(set(seen))
+    assert held() <= before
