@@ -70,50 +70,60 @@ def explain_rows(rows: DataFrame, features: Sequence[str], score: Callable[[np.n
 
 def explain_linear_text(doc_terms: DataFrame, coefficients: np.ndarray, intercepts: np.ndarray,
                         idf: np.ndarray, terms: Sequence[str], classes: Sequence[str], n_samples: int = 1000,
-                        seed: int = 5, kernel_width: float = 0.25, alpha: float = 1.0) -> DataFrame:
+                        seed: int = 5, kernel_width: float = 0.25, alpha: float = 1e-6) -> DataFrame:
     """LIME over the vocabulary terms of each document, scored by a linear TF-IDF classifier.
 
     ``doc_terms`` has inference_id, idx (array of vocabulary indices present)
     and tf (their counts). Each masked variant drops a random subset of the
     document's terms; its TF-IDF vector is L2-normalised and scored with
     softmax(W x + b); the probability of the document's own predicted class is
-    fitted on the mask bits by a weighted ridge. Masks come from a generator
-    seeded by the document ID, so partitioning does not change results.
+    fitted on the mask bits by weighted least squares. A variant weighs less the
+    larger its cosine distance from the whole document is. Documents with equally
+    many terms share their masks, so the regression is solved once for them, and
+    results depend neither on partitioning nor on other documents.
     """
-    import zlib
-    W, b, w_idf = np.asarray(coefficients), np.asarray(intercepts), np.asarray(idf)
-    vocab, labels = list(terms), list(classes)
-
-    def softmax(z):
-        z = z - z.max(axis=-1, keepdims=True)
-        e = np.exp(z)
-        return e / e.sum(axis=-1, keepdims=True)
+    weights, b, w_idf = np.asarray(coefficients), np.asarray(intercepts), np.asarray(idf)
+    vocab, labels = np.asarray(terms, dtype=object), np.asarray(classes, dtype=object)
+
+    def masks(n: int) -> tuple[np.ndarray, np.ndarray]:
+        """Distinct masks of ``n`` terms, that of the whole document last, and the fit's matrix from their scores to a coefficient per term."""
+        drawn = np.random.default_rng([seed, n]).integers(0, 2, size=(n_samples, n))
+        drawn[0] = 1
+        bits, times = np.unique(drawn, axis=0, return_counts=True)
+        bits = bits.astype(float)
+        w = times * np.exp(-(1.0 - np.sqrt(bits.mean(axis=1))) ** 2 / (2 * kernel_width ** 2))
+        centred = bits - np.average(bits, axis=0, weights=w)
+        weighted = centred * w[:, None]
+        # The centred columns take care of the intercept.
+        return bits, np.linalg.solve(weighted.T @ centred + alpha * np.eye(n), weighted.T)
 
     def run(batches):
+        known = {}
         for pdf in batches:
-            out = []
+            ids, places, scores, targets = [], [], [], []
             for doc, idx, tf in zip(pdf["inference_id"], pdf["idx"], pdf["tf"]):
-                idx = np.asarray(idx, dtype=int)
-                if idx.size == 0:
+                n = len(idx)
+                if n == 0:
                     continue
+                if n not in known:
+                    known[n] = masks(n)
+                bits, solve = known[n]
                 base = np.asarray(tf, dtype=float) * w_idf[idx]
-                rng = np.random.default_rng(zlib.crc32(f"{seed}:{doc}".encode()))
-                bits = rng.integers(0, 2, size=(n_samples, idx.size)).astype(float)
-                bits[0] = 1.0
-                x = bits * base
-                norm = np.linalg.norm(x, axis=1, keepdims=True)
-                x = np.divide(x, norm, out=np.zeros_like(x), where=norm > 0)
-                p = softmax(x @ W[:, idx].T + b)
-                target = int(np.argmax(p[0]))
-                y = p[:, target]
-                w = np.exp(-((1.0 - bits.mean(axis=1)) ** 2) / kernel_width ** 2)
-                xm = (w[:, None] * bits).sum(0) / w.sum()
-                ym = (w * y).sum() / w.sum()
-                xc = bits - xm
-                A = (xc * w[:, None]).T @ xc + alpha * np.eye(idx.size)
-                beta = np.linalg.solve(A, (xc * w[:, None]).T @ (y - ym))
-                out.extend((doc, "lime", vocab[i], float(s), labels[target]) for i, s in zip(idx, beta))
-            yield pd.DataFrame(out, columns=[f.name for f in EXPLANATION_SCHEMA.fields])
+                norm = np.sqrt(bits @ (base * base))
+                z = (weights[:, idx] * base) @ bits.T / np.where(norm > 0, norm, 1.0) + b[:, None]
+                target = int(np.argmax(z[:, -1]))
+                z -= z.max(axis=0)
+                np.exp(z, out=z)
+                ids.append(doc)
+                places.append(idx)
+                scores.append(solve @ (z[target] / z.sum(axis=0)))
+                targets.append(target)
+            sizes = [len(p) for p in places]
+            yield pd.DataFrame({
+                "inference_id": np.repeat(np.asarray(ids, dtype=object), sizes), "explainer_algo": "lime",
+                "explainer_attribute": vocab[np.concatenate([np.empty(0, dtype=int), *places])],
+                "explainer_score": np.concatenate([np.empty(0), *scores]),
+                "explainer_predicted_attribute": np.repeat(labels[np.asarray(targets, dtype=int)], sizes)})
 
     return doc_terms.select("inference_id", "idx", "tf").mapInPandas(run, EXPLANATION_SCHEMA)
 

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from modelwatch.functions.codes import sanitize_class_name
 from modelwatch.operators.explain import explain_linear_text
+from modelwatch.sources.tables import in_all_tasks
 
 _NO_WORD = r"[^\p{L}\p{Nd}_]+"
 
@@ -78,7 +79,7 @@ def score_texts(texts: DataFrame, model: TextModel, text_col: str = "transcripti
 
 def explain_texts(texts: DataFrame, model: TextModel, text_col: str = "transcription", n_samples: int = 1000) -> DataFrame:
     """Attribution of each known term of each text to the probability of its top class; see ``explain_linear_text``."""
-    counted = term_counts(texts, model, text_col, ["inference_id"])
+    counted = term_counts(in_all_tasks(texts.select("inference_id", text_col)), model, text_col, ["inference_id"])
     return explain_linear_text(counted, model.weights.T, np.zeros(len(model.classes)), np.ones(len(model.terms)),
                                model.terms, [f"p_{c}" for c in model.classes], n_samples)
 

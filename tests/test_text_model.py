@@ -37,6 +37,25 @@ def test_explanations_name_the_words_behind_the_top_class(texts, model):
     assert got["5", "eye"].explainer_predicted_attribute == "p_B"
 
 
+def test_explanations_are_close_to_the_fit_of_all_variants(texts, model):
+    import numpy as np
+    got = {r.explainer_attribute: r.explainer_score for r in TM.explain_texts(texts.where("inference_id = '1'"), model).collect()}
+    shown = np.array([[1, 1], [1, 0], [0, 1], [0, 0]])  # heart twice, eye once
+    a, b = 6 * shown[:, 0], 4 * shown[:, 1]
+    norm = np.maximum(np.sqrt(4 * shown[:, 0] + shown[:, 1]), 1)
+    p = 1 / (1 + np.exp((b - a) / norm))
+    root = np.exp(-4 * (1 - np.sqrt(shown.mean(axis=1))) ** 2)  # of a variant's weight
+    fit = np.linalg.lstsq(np.column_stack([np.ones(4), shown]) * root[:, None], p * root, rcond=None)[0]
+    assert got["heart"] == pytest.approx(fit[1], abs=0.01) and got["eye"] == pytest.approx(fit[2], abs=0.01)
+
+
+def test_long_work_is_dealt_to_every_core(spark, tmp_path):
+    from modelwatch.sources.tables import in_all_tasks
+    spark.range(1000).coalesce(1).write.parquet(f"{tmp_path}/rows")
+    rows = in_all_tasks(spark.read.parquet(f"{tmp_path}/rows"))
+    assert rows.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism and rows.distinct().count() == 1000
+
+
 def test_a_rerun_logs_nothing_twice(texts, model, tmp_path):
     path = str(tmp_path / "log")
     scored = TM.score_texts(texts, model)
