@@ -10,6 +10,7 @@ only within an Arrow batch, so explaining a table moves no rows.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -33,14 +34,41 @@ def positive_class_rows(explanations: DataFrame, predicted_attribute: str = "pre
 _ROWS = 8  # rows whose copies are scored together: few enough for a processor's cache
 
 
+@dataclass(frozen=True)
+class AdditiveScore:
+    """A score that is ``link`` of a sum with one part for each feature, as that of a linear or logistic model.
+
+    ``parts`` maps a matrix of rows to their parts, of the same shape.
+    """
+    parts: Callable[[np.ndarray], np.ndarray]
+    link: Callable[[np.ndarray], np.ndarray]
+
+    def __call__(self, rows: np.ndarray) -> np.ndarray:
+        return self.link(self.parts(rows).sum(axis=1))
+
+    def of_copies(self, rows: np.ndarray, off_values: np.ndarray, bits: np.ndarray) -> np.ndarray:
+        """Scores (rows x masks) of the copies of each row that have the features of a mask on and the others off.
+
+        A feature has two parts, on and off, so the sums of all copies are one matrix product.
+        """
+        off = self.parts(off_values[None, :].copy())
+        return self.link((self.parts(rows.copy()) - off) @ bits.T + off.sum())
+
+
+def _scores_of_copies(score: Callable[[np.ndarray], np.ndarray], rows: np.ndarray, off_values: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    if isinstance(score, AdditiveScore):
+        return score.of_copies(rows, off_values, bits.astype(float))
+    return score(np.where(bits, rows[:, None, :], off_values).reshape(-1, rows.shape[1])).reshape(len(rows), len(bits))
+
+
 def explain_rows(rows: DataFrame, features: Sequence[str], score: Callable[[np.ndarray], np.ndarray],
                  off_values: Sequence[float], n_samples: int = 1000, seed: int = 5, id_col: str = "inference_id",
                  predicted_attribute: str = "prediction_1", kernel_width: float = 0.75, alpha: float = 1.0) -> DataFrame:
     """LIME for every row: one attribution per feature from ``n_samples`` perturbed copies.
 
     ``score`` maps a matrix of copies (NaN for NULL) to one score each; a switched-off feature takes its value in
-    ``off_values``. Copies are made, scored and fitted within an Arrow batch and never become rows. All rows share
-    one set of masks, so the ridge regression is solved once per task and results do not depend on partitioning.
+    ``off_values``. Copies are scored and fitted within an Arrow batch and never become rows; an ``AdditiveScore`` spares
+    making them. All rows share one set of masks, so the ridge regression is solved once per task and results do not depend on partitioning.
     """
     names, k = list(features), len(features)
 
@@ -55,9 +83,7 @@ def explain_rows(rows: DataFrame, features: Sequence[str], score: Callable[[np.n
             values = pdf[names].to_numpy(dtype=float)
             beta = np.empty((len(values), k))
             for at in range(0, len(values), _ROWS):
-                part = values[at:at + _ROWS]
-                copies = np.where(bits, part[:, None, :], np.asarray(off_values, dtype=float))
-                y = score(copies.reshape(-1, k)).reshape(len(part), n_samples)
+                y = _scores_of_copies(score, values[at:at + _ROWS], np.asarray(off_values, dtype=float), bits)
                 beta[at:at + _ROWS] = (y - np.average(y, axis=1, weights=w)[:, None]) @ solve.T
             # One table for a whole batch: handing one back costs more than scoring a few rows.
             yield pd.DataFrame({

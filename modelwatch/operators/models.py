@@ -20,6 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from modelwatch.operators.explain import AdditiveScore
+
 Transformation = Callable[[DataFrame], DataFrame]
 
 
@@ -92,7 +94,7 @@ def score_with(df: DataFrame, make_model: Callable[[], Callable[[pd.DataFrame],
     return df.select(*cols).mapInPandas(run, schema)
 
 
-def logistic_scorer(model: PipelineModel) -> Callable[[np.ndarray], np.ndarray]:
+def logistic_scorer(model: PipelineModel) -> AdditiveScore:
     """The positive-class probability of a fitted imputer + assembler + logistic pipeline as a function of a matrix.
 
     Columns follow the pipeline's features; NaN takes the imputer's median. It gives what the pipeline gives and
@@ -102,12 +104,4 @@ def logistic_scorer(model: PipelineModel) -> Callable[[np.ndarray], np.ndarray]:
     found = imputer.surrogateDF.first().asDict()  # one row: a median per feature
     medians = np.array([found[c] for c in imputer.getInputCols()])
     weights, intercept = logistic.coefficients.toArray(), float(logistic.intercept)
-
-    def score(x: np.ndarray) -> np.ndarray:
-        z = x @ weights
-        gaps = np.isnan(z)  # only rows with a missing value need medians
-        if gaps.any():
-            z[gaps] = np.where(np.isnan(x[gaps]), medians, x[gaps]) @ weights
-        return 1.0 / (1.0 + np.exp(-(z + intercept)))
-
-    return score
+    return AdditiveScore(lambda x: np.where(np.isnan(x), medians, x) * weights, lambda z: 1.0 / (1.0 + np.exp(-(z + intercept))))

@@ -17,7 +17,7 @@ from modelwatch.operators.ingest import null_nan
 from modelwatch.operators.sampling import split_column
 from modelwatch.plans.common import accepted
 from modelwatch.session import exists, new_output_dir
-from modelwatch.sources.tables import read_table
+from modelwatch.sources.tables import in_all_tasks, read_table
 from modelwatch.spec import CREDIT_FEATURES, PRICE_FEATURES
 
 
@@ -150,16 +150,16 @@ def score_table(spark: SparkSession, root: str) -> DataFrame:
     return scores.unionByName(log(read_table(spark, root, "transcript_inferences"), "transcripts", word_count_grader, ["transcription"], ["detail"]))
 
 
-def _limit_in_log(model: PipelineModel) -> Callable[[np.ndarray], np.ndarray]:
+def _limit_in_log(model: PipelineModel) -> X.AdditiveScore:
     """The classifier's default probability of raw features; it was trained on the logarithm of the limit."""
     probability, limit = M.logistic_scorer(model), CREDIT_FEATURES.index("limit_bal")
 
-    def score(copies: np.ndarray) -> np.ndarray:
+    def parts(rows: np.ndarray) -> np.ndarray:
         # Limits without a logarithm are missing.
-        copies[:, limit] = np.log(copies[:, limit], out=np.full(len(copies), np.nan), where=copies[:, limit] > 0)
-        return probability(copies)
+        rows[:, limit] = np.log(rows[:, limit], out=np.full(len(rows), np.nan), where=rows[:, limit] > 0)
+        return probability.parts(rows)
 
-    return score
+    return X.AdditiveScore(parts, probability.link)
 
 
 def explain_tabular(spark: SparkSession, root: str, n_samples: int = 1000, seed: int = 5) -> DataFrame:
@@ -171,7 +171,7 @@ def explain_tabular(spark: SparkSession, root: str, n_samples: int = 1000, seed:
     base = M.as_doubles(null_nan(read_table(spark, root, "reference_rows")), CREDIT_FEATURES)
     off = list(base.agg(*[F.percentile_approx(c, 0.5, 10_000) for c in CREDIT_FEATURES]).first())
     rows = M.as_doubles(accepted(spark, root, ["inference_id", *CREDIT_FEATURES]), CREDIT_FEATURES)
-    return X.explain_rows(rows, CREDIT_FEATURES, _limit_in_log(model), off, n_samples, seed)
+    return X.explain_rows(in_all_tasks(rows), CREDIT_FEATURES, _limit_in_log(model), off, n_samples, seed)
 
 
 def credit_explainer(reference: DataFrame, path: str) -> Callable[[DataFrame], DataFrame]:
@@ -188,4 +188,5 @@ def credit_explainer(reference: DataFrame, path: str) -> Callable[[DataFrame], D
     model = PipelineModel.load(path)
     medians = model.stages[0].surrogateDF.first().asDict()  # one row
     off = [np.exp(medians[c]) if c == "limit_bal" else medians[c] for c in CREDIT_FEATURES]
-    return lambda rows: X.explain_rows(M.as_doubles(rows, CREDIT_FEATURES), CREDIT_FEATURES, _limit_in_log(model), off)
+    score = _limit_in_log(model)
+    return lambda rows: X.explain_rows(in_all_tasks(M.as_doubles(rows, CREDIT_FEATURES).select("inference_id", *CREDIT_FEATURES)), CREDIT_FEATURES, score, off)

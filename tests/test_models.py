@@ -49,6 +49,15 @@ def test_credit_scorer_gives_what_the_pipeline_gives(spark, small):
     assert np.allclose(got, pdf["p"])
 
 
+def test_credit_scorer_scores_copies_without_making_them():
+    # Values made up for the test; the third row has a missing one.
+    rows, off = np.array([[1.0, 2.0], [3.0, -1.0], [np.nan, 4.0]]), np.array([0.5, 0.25])
+    score = X.AdditiveScore(lambda x: np.where(np.isnan(x), 7.0, x) * [2.0, -1.0], np.tanh)
+    bits = np.array([[True, True], [True, False], [False, True], [False, False]])
+    copies = np.where(bits, rows[:, None, :], off)
+    assert np.allclose(score.of_copies(rows, off, bits), score(copies.reshape(-1, 2)).reshape(3, 4))
+
+
 def test_every_accepted_inference_is_explained(spark, odd):
     rows = models.explain_tabular(spark, odd, 50)
     ids = models.accepted(spark, odd, ["inference_id"]).count()
