@@ -26,6 +26,12 @@ def baseline_moments(baseline: DataFrame, features: Sequence[str]) -> Column:
     return stats.select(F.struct(*stats.columns).alias("m")).scalar()
 
 
+def fixed_moments(baseline: DataFrame, features: Sequence[str]) -> Column:
+    """``baseline_moments`` computed now, as constants: a stream that scores batch after batch reads the baseline once."""
+    found = baseline.sparkSession.range(1).select(baseline_moments(baseline, features).alias("m")).first().m  # one row
+    return F.struct(*[F.lit(v).cast("double").alias(k) for k, v in found.asDict().items()])
+
+
 def anomaly_score(moments: Column, features: Sequence[str]) -> Column:
     """d/(1+d) with d the root mean square z-score over usable features; NULL when none is usable.
 

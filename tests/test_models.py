@@ -58,6 +58,15 @@ def test_credit_scorer_scores_copies_without_making_them():
     assert np.allclose(score.of_copies(rows, off, bits), score(copies.reshape(-1, 2)).reshape(3, 4))
 
 
+def test_fixed_moments_read_the_baseline_once(spark):
+    from modelwatch.operators import enrich
+    base = spark.createDataFrame([(1.0, None), (3.0, None)], "a double, b double")
+    rows = spark.createDataFrame([("x", 4.0, 1.0)], "inference_id string, a double, b double")
+    scored = [rows.select(enrich.anomaly_score(moments(base, ["a", "b"]), ["a", "b"]).alias("s")) for moments in (enrich.fixed_moments, enrich.baseline_moments)]
+    assert [r.first().s for r in scored] == [pytest.approx(2 / 3)] * 2
+    assert "ubquery" not in scored[0]._jdf.queryExecution().toString() and "ubquery" in scored[1]._jdf.queryExecution().toString()
+
+
 def test_every_accepted_inference_is_explained(spark, odd):
     rows = models.explain_tabular(spark, odd, 50)
     ids = models.accepted(spark, odd, ["inference_id"]).count()
