@@ -11,9 +11,11 @@ from modelwatch.operators.enrich import cell_means, score_arrays
 from modelwatch.operators.masks import masks_to_boxes as _masks_to_boxes
 from modelwatch.operators.sampling import split_column
 from modelwatch.session import new_output_dir
-from modelwatch.sources.tables import read_table
+from modelwatch.sources.tables import in_all_tasks, read_table
 from modelwatch.sources.yolo import to_yolo, write_yolo
 
+_MASK = ("image_id", "height", "width", "pixels")
+
 
 def pending_assets(spark: SparkSession, root: str) -> DataFrame:
     """Catalogued images still missing their image file, their sidecar, or both."""
@@ -31,7 +33,7 @@ FROM terrain_masks WHERE image_path IS NULL OR sidecar_path IS NULL"""
 
 def masks_to_boxes(spark: SparkSession, root: str) -> DataFrame:
     """Every 8-connected same-class region of each terrain mask as a box; also written as JSON by image."""
-    boxes = _masks_to_boxes(read_table(spark, root, "terrain_masks"))
+    boxes = _masks_to_boxes(in_all_tasks(read_table(spark, root, "terrain_masks").select(*_MASK)))
     out = new_output_dir(spark, "mask-boxes")
     boxes.write.mode("overwrite").parquet(out)
     stored = spark.read.schema(boxes.schema).parquet(out)
@@ -48,7 +50,7 @@ def detector_training_set(spark: SparkSession, root: str, seed: int = 23, test_f
     """
     masks, out = read_table(spark, root, "terrain_masks"), new_output_dir(spark, "detector-training")
     place = Window.partitionBy("image_id").orderBy("class_id", "x", "y", "w", "h")  # the regions of one image
-    regions = _masks_to_boxes(masks).withColumn("box_index", F.row_number().over(place)).drop("n_pixels")
+    regions = _masks_to_boxes(in_all_tasks(masks.select(*_MASK))).withColumn("box_index", F.row_number().over(place)).drop("n_pixels")
     regions.write.parquet(f"{out}/regions")
     kept, rejected = D.clean_annotations(spark.read.schema(regions.schema).parquet(f"{out}/regions"), masks.select("image_id", "width", "height"))
     rejected.groupBy("reason").agg(F.count(F.lit(1)).alias("n_images")).write.json(f"{out}/rejected")

@@ -52,3 +52,8 @@ def test_many_annotation_files_are_read_once_in_few_tasks(spark, tmp_path):
     rows, tasks = _tasks(spark, "annotations", lambda: read_voc(spark, str(tmp_path)).collect())
     assert len(rows) == 1400 and {(r.kind, r.name, r.object_index, r.xmin, r.ymax) for r in rows} == {("object", "a", 0, 1, 4), ("part", "b", 0, 1, 4)}
     assert tasks <= 4 * spark.sparkContext.defaultParallelism
+
+
+def test_masks_of_one_file_are_the_work_of_many_tasks(spark, medium):
+    boxes = imagery.masks_to_boxes(spark, medium)
+    assert len(boxes.inputFiles()) > 1  # one for each task that found a box
