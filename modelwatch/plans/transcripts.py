@@ -12,7 +12,7 @@ from modelwatch.operators import text as TX
 from modelwatch.operators import text_model as TM
 from modelwatch.operators.metrics import ratio
 from modelwatch.session import new_output_dir
-from modelwatch.sources.tables import read_table
+from modelwatch.sources.tables import read_table, together_by_key
 from modelwatch.spec import TRANSCRIPT_CLASS_COLUMNS, TRANSCRIPT_CLASS_NAMES
 
 
@@ -212,7 +212,10 @@ def text_classifier_training(spark: SparkSession, root: str, folds: int = 3, see
     weights = encode_labels(spark, root).select("medical_specialty", F.col("weight").alias("class_weight"))
     rows = (TX.tfidf_vectors(docs, "transcription", vocab).join(docs, "inference_id")
             # One weight per kept specialty: at most the ten listed classes.
-            .join(F.broadcast(weights), "medical_specialty"))
+            .join(F.broadcast(weights), "medical_specialty").drop("transcription"))
+    # Every fold and setting reads the features again, so they are stored once, in files enough for every core.
+    together_by_key(rows, "inference_id").write.parquet(f"{out}/features")
+    rows = spark.read.schema(rows.schema).parquet(f"{out}/features")
     indexer = StringIndexer(inputCol="medical_specialty", outputCol="label", stringOrderType="alphabetAsc").fit(rows)
     indexer.write().overwrite().save(f"{out}/model/labels")
     forest = RandomForestClassifier(featuresCol="features", labelCol="label", weightCol="class_weight", seed=seed)

@@ -67,6 +67,13 @@ def test_fixed_moments_read_the_baseline_once(spark):
     assert "ubquery" not in scored[0]._jdf.queryExecution().toString() and "ubquery" in scored[1]._jdf.queryExecution().toString()
 
 
+def test_text_classifier_stores_its_features_once(spark, small):
+    from modelwatch.plans import transcripts
+    scored = transcripts.text_classifier_training(spark, small)
+    assert scored.count() == transcripts.cleaned(spark, small).count()
+    assert all("/features/" in f for f in scored.inputFiles())
+
+
 def test_every_accepted_inference_is_explained(spark, odd):
     rows = models.explain_tabular(spark, odd, 50)
     ids = models.accepted(spark, odd, ["inference_id"]).count()
