@@ -92,15 +92,16 @@ def labels_micro_batch(batch: DataFrame, epoch: int, out: str, ingested: str) ->
         buckets = [r.bucket for r in new.select("bucket").distinct().collect()]
         known = spark.read.schema(LABEL_INDEX).parquet(f"{out}/labels").where(F.col("bucket").isin(buckets) & (F.col("epoch") < epoch))
         old = new.select(ID).join(known, ID).groupBy(ID).agg(F.max(order).alias("old"))
-    changed = new.join(old, ID, "left").where(F.col("old").isNull() | (order > F.col("old")))
-    write_index(changed.select(ID, LABEL, TS, "bucket"), f"{out}/labels", epoch)
-
+    changed = new.join(old, ID, "left").where(F.col("old").isNull() | (order > F.col("old"))).persist()
     moved = changed.select(F.col(ID).alias("inference_id"), F.col(LABEL).alias("label"), F.col("old.label").alias("was"))
     held = arrivals_of(spark, ingested, moved.select("inference_id")).select("inference_id", "held.day", predicted_positive("held.prediction_1").alias("predicted"))
     hit = lambda label: F.coalesce((F.col("predicted") == F.col(label)).cast("int"), F.lit(0))
     moved.join(held, "inference_id").groupBy("day").agg(
         F.sum(F.col("was").isNull().cast("int")).alias("labelled"), F.sum(hit("label") - hit("was")).alias("hits")
     ).write.mode("overwrite").parquet(f"{out}/accuracy/epoch={epoch}")
+    # Last, as a write to a folder makes Spark compute anew whatever it keeps in memory from there.
+    write_index(changed.select(ID, LABEL, TS, "bucket"), f"{out}/labels", epoch)
+    changed.unpersist()
     new.unpersist()
 
 

@@ -82,3 +82,17 @@ def test_alert_rules_of_a_batch_read_each_day_once(spark, small, tmp_path, monke
         read_table(spark, small, t) for t in ("ground_truths", "reference_rows", "alert_rules")))
     assert seen and len(seen) == len(set(seen))
     assert held() <= before
+
+
+def test_changed_labels_are_worked_out_once(spark, small, tmp_path, monkeypatch):
+    from modelwatch.sources.tables import read_table
+    from modelwatch.streaming import monitors
+    from modelwatch.streaming.ingest import ingest_micro_batch
+    ingest_micro_batch(read_table(spark, small, "inferences"), 0, f"{tmp_path}/ingested")
+    leaves = []
+    monkeypatch.setattr(monitors, "write_index", lambda rows, path, epoch: leaves.append(
+        rows._jdf.queryExecution().withCachedData().collectLeaves().size()) or write(rows, path, epoch))
+    from modelwatch.streaming.ingest import write_index as write
+    for epoch in (0, 1):
+        monitors.labels_micro_batch(read_table(spark, small, "ground_truths"), epoch, f"{tmp_path}/labels", f"{tmp_path}/ingested")
+    assert leaves == [1, 1]  # what is in memory, not the stored labels and the batch again
